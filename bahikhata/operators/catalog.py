@@ -83,21 +83,24 @@ def stored_barcode_scans(products: DataFrame) -> DataFrame:
         "tenant_id", F.col("barcode").alias("scan")).distinct()
 
 
-def import_match_index(products: DataFrame, suppliers: DataFrame, customers: DataFrame) -> DataFrame:
-    """One existing row per (shop, kind, trimmed lower-cased name).
+def name_index(masters: DataFrame) -> DataFrame:
+    """One existing row per (shop, trimmed lower-cased name).
 
     Among rows sharing a key the greatest name wins, then the greatest id;
     a struct max is a plain aggregate, so the index partially aggregates.
     """
-    def keyed(df, kind):
-        return df.select("tenant_id", F.lit(kind).alias("kind"), match_key("name").alias("match_key"),
-                         F.struct("name", "id").alias("w"))
-    rows = keyed(products, "product").unionByName(keyed(suppliers, "supplier")) \
-        .unionByName(keyed(customers, "customer"))
-    return rows.groupBy("tenant_id", "kind", "match_key").agg(
+    rows = masters.select("tenant_id", match_key("name").alias("match_key"), F.struct("name", "id").alias("w"))
+    return rows.groupBy("tenant_id", "match_key").agg(
         F.max("w").getField("id").alias("entity_id"), F.count(F.lit(1)).alias("candidates"))
 
 
+def import_match_index(products: DataFrame, suppliers: DataFrame, customers: DataFrame) -> DataFrame:
+    """The name indexes imports match against, for all three masters."""
+    parts = [name_index(df).select("tenant_id", F.lit(kind).alias("kind"), "match_key", "entity_id", "candidates")
+             for df, kind in ((products, "product"), (suppliers, "supplier"), (customers, "customer"))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def _retire(entities: DataFrame, used: DataFrame, id_name: str) -> DataFrame:
     u = used.distinct().withColumn("_used", F.lit(True))
     j = entities.select(F.col("id").alias(id_name), "tenant_id").join(u, ["tenant_id", id_name], "left")
