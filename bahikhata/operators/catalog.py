@@ -77,12 +77,6 @@ def barcode_resolve(scans: DataFrame, products: DataFrame) -> DataFrame:
                     F.when(F.col("code") != "", F.col("product_id")).alias("product_id"))
 
 
-def stored_barcode_scans(products: DataFrame) -> DataFrame:
-    """One scan per distinct stored (shop, barcode), the code as stored."""
-    return products.where(F.col("barcode").isNotNull()).select(
-        "tenant_id", F.col("barcode").alias("scan")).distinct()
-
-
 def name_index(masters: DataFrame) -> DataFrame:
     """One existing row per (shop, trimmed lower-cased name).
 
@@ -101,36 +95,44 @@ def import_match_index(products: DataFrame, suppliers: DataFrame, customers: Dat
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _retire(entities: DataFrame, used: DataFrame, id_name: str) -> DataFrame:
+def _retire(requests: DataFrame, entities: DataFrame, used: DataFrame, id_name: str) -> DataFrame:
+    """Outcome per retirement request: not_found, deactivated (in use) or deleted."""
+    known = entities.select(F.col("id").alias(id_name), "tenant_id", F.lit(True).alias("_known")).distinct()
     u = used.distinct().withColumn("_used", F.lit(True))
-    j = entities.select(F.col("id").alias(id_name), "tenant_id").join(u, ["tenant_id", id_name], "left")
-    return j.select(id_name, "tenant_id",
-                    F.when(F.col("_used"), "deactivated").otherwise("deleted").alias("action"))
+    j = requests.select(id_name, "tenant_id").join(known, ["tenant_id", id_name], "left") \
+        .join(u, ["tenant_id", id_name], "left")
+    action = (F.when(F.col("_known").isNull(), "not_found").when(F.col("_used"), "deactivated")
+              .otherwise("deleted"))
+    return j.select(id_name, "tenant_id", action.alias("action"))
+
 
+def retire_products(requests, products, bill_lines, purchases) -> DataFrame:
+    """Retire products: deactivate those used by sales or purchases, delete the rest.
 
-def retire_products(products, bill_lines, purchases) -> DataFrame:
-    """Deactivate products used by sales or purchases; delete the rest."""
+    ``requests`` has (tenant_id, product_id).
+    """
     used = (bill_lines.where(F.col("product_id").isNotNull()).select("tenant_id", "product_id")
             .unionByName(purchases.where(F.col("product_id").isNotNull()).select("tenant_id", "product_id")))
-    return _retire(products, used, "product_id")
+    return _retire(requests, products, used, "product_id")
 
 
-def retire_suppliers(suppliers, purchases) -> DataFrame:
-    """Deactivate suppliers with purchases (opening balances count); delete the rest."""
+def retire_suppliers(requests, suppliers, purchases) -> DataFrame:
+    """Retire suppliers: deactivate those with purchases (opening balances
+    count; payments alone do not), delete the rest. ``requests`` has
+    (tenant_id, supplier_id)."""
     used = purchases.where(F.col("supplier_id").isNotNull()).select("tenant_id", "supplier_id")
-    return _retire(suppliers, used, "supplier_id")
+    return _retire(requests, suppliers, used, "supplier_id")
 
 
-def retire_customers(customers, bills) -> DataFrame:
-    """Deactivate customers whose stored mobile appears on a bill of the shop."""
-    used = (bills.where(F.col("customer_mobile").isNotNull())
-            .select("tenant_id", F.col("customer_mobile").alias("mobile")).distinct()
-            .withColumn("_used", F.lit(True)))
-    c = customers.select(F.col("id").alias("customer_id"), "tenant_id", "mobile")
-    j = c.join(used, ["tenant_id", "mobile"], "left")
-    in_use = F.coalesce(F.col("_used"), F.lit(False)) & (ustrip("mobile") != "")
-    return j.select("customer_id", "tenant_id",
-                    F.when(in_use, "deactivated").otherwise("deleted").alias("action"))
+def retire_customers(requests, customers, bills) -> DataFrame:
+    """Retire customers: deactivate those whose stored mobile appears on a
+    bill of the shop, delete the rest. ``requests`` has (tenant_id, customer_id)."""
+    mobiles = (bills.where(F.col("customer_mobile").isNotNull())
+               .select("tenant_id", F.col("customer_mobile").alias("mobile")).distinct())
+    used = (customers.where(ustrip("mobile") != "")
+            .select("tenant_id", F.col("id").alias("customer_id"), "mobile")
+            .join(mobiles, ["tenant_id", "mobile"], "left_semi").select("tenant_id", "customer_id"))
+    return _retire(requests, customers, used, "customer_id")
 
 
 def apply_retirement(entities: DataFrame, decisions: DataFrame, id_name: str) -> DataFrame:
@@ -142,18 +144,14 @@ def apply_retirement(entities: DataFrame, decisions: DataFrame, id_name: str) ->
                         .otherwise(F.col("is_active"))).select(*entities.columns)
 
 
-def purge_shops(tenants: DataFrame) -> DataFrame:
-    """The shops whose business data a purge removes: every demo shop."""
-    return tenants.where(F.col("is_demo")).select(F.col("id").alias("tenant_id")).distinct()
-
-
-def tenant_purge(tenants: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows removed and kept per business table when demo shops are purged.
+def tenant_purge(purge: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows removed and kept per business table when the shops of ``purge``
+    (a ``tenant_id`` column) are wiped.
 
     Each table is counted per shop first, so the join with the purge list
     sees one row per shop and table.
     """
-    purged = purge_shops(tenants).withColumn("_purged", F.lit(True))
+    purged = purge.select("tenant_id").distinct().withColumn("_purged", F.lit(True))
     parts = []
     for name in BUSINESS_TABLES:
         per_shop = tables[name].groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n"))
@@ -166,15 +164,15 @@ def tenant_purge(tenants: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         u = u.unionByName(p)
     out = u.groupBy("table_name").agg(F.sum("removed").cast("bigint").alias("removed"),
                                       F.sum("kept").cast("bigint").alias("kept"))
-    names = tenants.sparkSession.createDataFrame([(n,) for n in BUSINESS_TABLES], "table_name string")
+    names = purge.sparkSession.createDataFrame([(n,) for n in BUSINESS_TABLES], "table_name string")
     return names.join(out, "table_name", "left").select(
         "table_name", F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
         F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"))
 
 
-def without_purged(table: DataFrame, tenants: DataFrame) -> DataFrame:
+def without_purged(table: DataFrame, purge: DataFrame) -> DataFrame:
     """A business table without the purged shops' rows."""
-    return table.join(purge_shops(tenants), "tenant_id", "left_anti")
+    return table.join(purge.select("tenant_id").distinct(), "tenant_id", "left_anti")
 
 
 def distinct_requests(carts: DataFrame) -> DataFrame:

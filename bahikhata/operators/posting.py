@@ -319,8 +319,11 @@ aggregate(
 """
 
 
-def replay_supplier_payments(payments: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Replay the payment log against purchase balances from zero.
+def replay_supplier_payments(requests: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Replay payment requests against purchase balances from zero.
+
+    ``requests`` has (payment_id, tenant_id, purchase_id, supplier_id,
+    payment_date, amount).
 
     Payments of one purchase apply in (payment_date, id) order; a rejected
     payment changes nothing. Each purchase's payments are folded in one
@@ -330,8 +333,8 @@ def replay_supplier_payments(payments: DataFrame, purchases: DataFrame) -> DataF
     pur = purchases.select("tenant_id", F.col("id").alias("purchase_id"),
                            F.col("supplier_id").alias("p_supplier"),
                            nz("total_amount").alias("start"), F.lit(True).alias("_found"))
-    y = payments.select(F.col("id").alias("payment_id"), "tenant_id", "purchase_id", "supplier_id",
-                        "payment_date", (nz("cash_amount") + nz("upi_amount")).alias("amount"))
+    y = requests.select("payment_id", "tenant_id", "purchase_id", "supplier_id", "payment_date",
+                        nz("amount").alias("amount"))
     j = y.join(pur, ["tenant_id", "purchase_id"], "left")
     unknown = j.where(F.col("_found").isNull()).select(
         "payment_id", "tenant_id", "purchase_id", F.lit("rejected").alias("status"),

@@ -71,24 +71,6 @@ FROM products WHERE coalesce({sql_ustrip('barcode')}, '') = ''
 """
 
 
-def barcode_resolve(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolve every stored (shop, barcode) as if scanned at the till."""
-    p = Tables(spark, folder).products
-    return catalog.barcode_resolve(catalog.stored_barcode_scans(p), p)
-
-
-BARCODE_RESOLVE_SQL = f"""
-WITH s AS (SELECT DISTINCT tenant_id, barcode AS scan FROM products WHERE barcode IS NOT NULL),
-i AS (SELECT tenant_id, barcode, min(id) AS product_id FROM products
-      WHERE is_active AND barcode IS NOT NULL GROUP BY 1, 2)
-SELECT s.tenant_id, s.scan,
-  CASE WHEN {sql_ustrip('s.scan')} = '' THEN 'blank' WHEN i.product_id IS NOT NULL THEN 'found'
-       ELSE 'unknown' END AS result,
-  CASE WHEN {sql_ustrip('s.scan')} <> '' THEN i.product_id END AS product_id
-FROM s LEFT JOIN i ON i.tenant_id = s.tenant_id AND i.barcode = {sql_ustrip('s.scan')}
-"""
-
-
 def import_match_index(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return catalog.import_match_index(t.products, t.suppliers, t.customers)
@@ -104,59 +86,6 @@ FROM r GROUP BY 1, 2, 3
 """
 
 
-def retire_products(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return catalog.retire_products(t.products, t.bill_lines, t.purchases)
-
-
-RETIRE_PRODUCTS_SQL = """
-SELECT p.id AS product_id, p.tenant_id,
-  CASE WHEN EXISTS (SELECT 1 FROM bill_lines l WHERE l.tenant_id = p.tenant_id AND l.product_id = p.id)
-         OR EXISTS (SELECT 1 FROM purchases u WHERE u.tenant_id = p.tenant_id AND u.product_id = p.id)
-       THEN 'deactivated' ELSE 'deleted' END AS action
-FROM products p
-"""
-
-
-def retire_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return catalog.retire_suppliers(t.suppliers, t.purchases)
-
-
-RETIRE_SUPPLIERS_SQL = """
-SELECT s.id AS supplier_id, s.tenant_id,
-  CASE WHEN EXISTS (SELECT 1 FROM purchases u WHERE u.tenant_id = s.tenant_id AND u.supplier_id = s.id)
-       THEN 'deactivated' ELSE 'deleted' END AS action
-FROM suppliers s
-"""
-
-
-def retire_customers(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return catalog.retire_customers(t.customers, t.bills)
-
-
-RETIRE_CUSTOMERS_SQL = f"""
-SELECT c.id AS customer_id, c.tenant_id,
-  CASE WHEN coalesce({sql_ustrip('c.mobile')}, '') <> '' AND EXISTS (
-         SELECT 1 FROM bills b WHERE b.tenant_id = c.tenant_id AND b.customer_mobile = c.mobile)
-       THEN 'deactivated' ELSE 'deleted' END AS action
-FROM customers c
-"""
-
-
-def tenant_purge(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return catalog.tenant_purge(t.tenants, {n: getattr(t, n) for n in catalog.BUSINESS_TABLES})
-
-
-TENANT_PURGE_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{n}' AS table_name, "
-    f"count(*) FILTER (WHERE tenant_id IN (SELECT id FROM tenants WHERE is_demo)) AS removed, "
-    f"count(*) FILTER (WHERE tenant_id NOT IN (SELECT id FROM tenants WHERE is_demo)) AS kept FROM {n}"
-    for n in catalog.BUSINESS_TABLES)
-
-
 def name_resolve(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return catalog.name_resolve(t.carts, t.products)

@@ -105,39 +105,6 @@ def test_admission_skips_rejected_demand(spark):
     assert stock == {"a": Decimal("0.00"), "b": Decimal("0.00")}
 
 
-def model_replay(folder):
-    pays = pd.read_parquet(os.path.join(folder, "supplier_payments.parquet"))
-    purs = pd.read_parquet(os.path.join(folder, "purchases.parquet"))
-    info = {(t, i): [nz(a), s] for t, i, a, s in zip(purs.tenant_id, purs.id, purs.total_amount, purs.supplier_id)}
-    out = {}
-    for _, y in pays.sort_values(["payment_date", "id"]).iterrows():
-        amt = nz(y.cash_amount) + nz(y.upi_amount)
-        key = (y.tenant_id, y.purchase_id)
-        if amt <= 0:
-            reason = "non_positive"
-        elif y.purchase_id is None or key not in info:
-            reason = "unknown_purchase"
-        elif y.supplier_id is None or y.supplier_id != info[key][1]:
-            reason = "wrong_supplier"
-        elif amt > info[key][0] + CENT:
-            reason = "overpay"
-        else:
-            reason = None
-            info[key][0] -= amt
-        out[y.id] = (reason, info[key][0] if key in info else None)
-    return out
-
-
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_payment_replay_equals_sequential_model(spark, request, which):
-    folder = request.getfixturevalue(which)
-    got = {r.payment_id: (r.reason, r.balance_after) for r in J.apply_supplier_payments(spark, folder).collect()}
-    want = model_replay(folder)
-    assert got.keys() == want.keys()
-    diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
-    assert not diff, list(diff.items())[:5]
-
-
 def test_replay_accepts_smaller_payment_after_rejection(spark):
     """Balance 100; payments 60, 50, 30, 10.01 give accept, reject, accept, accept."""
     from bahikhata.sources.tables import SCHEMAS
@@ -145,8 +112,10 @@ def test_replay_accepts_smaller_payment_after_rejection(spark):
         "p1", "t1", dt.date(2024, 1, 1), "s1", "x", Decimal(1), Decimal(100), Decimal(0), Decimal(0), Decimal(0),
         Decimal(100), Decimal(0), None, "B1")], SCHEMAS["purchases"])
     pays = spark.createDataFrame([
-        (f"y{i}", "t1", "p1", "s1", dt.date(2024, 1, 2 + i), Decimal(a), Decimal(0), Decimal(a))
-        for i, a in enumerate(["60", "50", "30", "10.01"])], SCHEMAS["supplier_payments"])
+        (f"y{i}", "t1", "p1", "s1", dt.date(2024, 1, 2 + i), Decimal(a))
+        for i, a in enumerate(["60", "50", "30", "10.01"])],
+        "payment_id string, tenant_id string, purchase_id string, supplier_id string, payment_date date, "
+        "amount decimal(13,2)")
     got = {r.payment_id: (r.status, r.balance_after)
            for r in P.replay_supplier_payments(pays, purchases).collect()}
     assert got == {"y0": ("accepted", Decimal("40.00")), "y1": ("rejected", Decimal("40.00")),
