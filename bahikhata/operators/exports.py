@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,9 +125,11 @@ def write_shop_workbooks(rows: DataFrame, out_dir: str, headers: dict[str, list[
                 d = dict(cells) if not isinstance(cells, dict) else cells
                 body.append([d["Info"]] if set(d) == {"Info"} else [d.get(c, "") for c in cols])
             sheets.append((name, [cols] + body))
-        os.makedirs(out_dir, exist_ok=True)
-        path = os.path.join(out_dir, f"{tenant}.xlsx")
-        with open(path, "wb") as fh:
+        fs, root = pafs.FileSystem.from_uri(out_dir if "://" in out_dir or out_dir.startswith("file:")
+                                            else "file://" + os.path.abspath(out_dir))
+        fs.create_dir(root, recursive=True)
+        path = f"{root.rstrip('/')}/{tenant}.xlsx"
+        with fs.open_output_stream(path) as fh:
             fh.write(xlsx_bytes(sheets))
         return pd.DataFrame({"tenant_id": [tenant], "path": [path], "sheets": [len(sheets)],
                              "rows": [int(len(pdf))]})
