@@ -102,17 +102,25 @@ def daily_summary_export(tenants, bills, purchases, suppliers, products, expense
     return out.select("tenant_id", "sheet", F.col("row_no").cast("int").alias("row_no"), "cells")
 
 
-WRITE_SCHEMA = "tenant_id string, path string, sheets int, rows long"
+WRITE_SCHEMA = "tenant_id string, format string, path string, sheets int, rows long"
 
 
-def write_shop_workbooks(rows: DataFrame, out_dir: str, headers: dict[str, list[str]]) -> DataFrame:
+def write_shop_workbooks(rows: DataFrame, out_dir: str, headers: dict[str, list[str]],
+                         row_limit: int = SHEET_ROW_LIMIT - 1) -> DataFrame:
     """Write one workbook per shop from (tenant_id, sheet, row_no, cells).
 
     ``headers`` gives each sheet's columns in order (and the sheet order);
     cells missing from a row are empty, an ``Info`` cell is written alone.
-    Returns one row per written file.
+    A shop whose largest sheet has more rows than a sheet holds is written as
+    delimited text instead, one folder per sheet, by Spark's own writer, so
+    the task building a workbook never holds more than a sheet's rows.
+    Returns one row per shop written: path, sheets and rows.
     """
     order = list(headers)
+    sizes = rows.groupBy("tenant_id", "sheet").agg(F.count(F.lit(1)).alias("_n")).groupBy("tenant_id").agg(
+        F.max("_n").alias("_max"), F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_sheets"))
+    big = sizes.where(F.col("_max") > row_limit)
+    fits = rows.join(big.select("tenant_id"), "tenant_id", "left_anti")
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         tenant = pdf["tenant_id"].iloc[0]
@@ -131,36 +139,36 @@ def write_shop_workbooks(rows: DataFrame, out_dir: str, headers: dict[str, list[
         path = f"{root.rstrip('/')}/{tenant}.xlsx"
         with fs.open_output_stream(path) as fh:
             fh.write(xlsx_bytes(sheets))
-        return pd.DataFrame({"tenant_id": [tenant], "path": [path], "sheets": [len(sheets)],
-                             "rows": [int(len(pdf))]})
-
-    return rows.groupBy("tenant_id").applyInPandas(write, WRITE_SCHEMA)
+        return pd.DataFrame({"tenant_id": [tenant], "format": ["xlsx"], "path": [path],
+                             "sheets": [len(sheets)], "rows": [int(len(pdf))]})
+
+    books = fits.groupBy("tenant_id").applyInPandas(write, WRITE_SCHEMA)
+    text_dir = out_dir.rstrip("/") + "/text"
+    if not big.limit(1).count():
+        return books
+    for name, cols in headers.items():
+        part = rows.join(big.select("tenant_id"), "tenant_id", "left_semi").where(F.col("sheet") == name)
+        part.select("tenant_id", "row_no", *[F.col("cells").getItem(c).alias(c) for c in cols]).write.mode(
+            "append").partitionBy("tenant_id").option("header", True).csv(f"{text_dir}/{name}")
+    text = big.select("tenant_id", F.lit("csv").alias("format"),
+                      F.concat(F.lit(text_dir + "/<sheet>/tenant_id="), F.col("tenant_id")).alias("path"),
+                      F.col("_sheets").cast("int").alias("sheets"), F.col("_rows").alias("rows"))
+    return books.unionByName(text)
 
 
 def export_report(report: DataFrame, out_dir: str, sheet: str, columns: list[str],
                   row_limit: int = SHEET_ROW_LIMIT - 1, order_col: str = "position") -> DataFrame:
     """Write a report as one workbook per shop; shops with more rows than a
-    sheet holds are written as CSV by Spark's writer, partitioned by shop.
+    sheet holds are written as CSV by Spark's writer, partitioned by shop
+    (``<out_dir>/text/<sheet>/tenant_id=...``).
 
     Returns (tenant_id, format, path, rows) per shop written.
     """
-    counts = report.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = report.join(counts, "tenant_id", "inner")
-    fits = tagged.where(F.col("_n") <= row_limit).drop("_n")
-    big = tagged.where(F.col("_n") > row_limit).drop("_n")
     text_cells = F.create_map(*[x for c in columns for x in (F.lit(c), text_or_empty(c))])
     row_no = F.col(order_col) if order_col in report.columns else F.monotonically_increasing_id()
-    long = fits.select("tenant_id", F.lit(sheet).alias("sheet"), row_no.alias("row_no"),
-                       text_cells.alias("cells"))
-    books = write_shop_workbooks(long, os.path.join(out_dir, "xlsx"), {sheet: columns}).select(
-        "tenant_id", F.lit("xlsx").alias("format"), "path", "rows")
-    csv_dir = os.path.join(out_dir, "csv")
-    big.select("tenant_id", *columns).write.mode("overwrite").partitionBy("tenant_id").option(
-        "header", True).csv(csv_dir)
-    csv = counts.where(F.col("_n") > row_limit).select(
-        "tenant_id", F.lit("csv").alias("format"), F.concat(F.lit(csv_dir + "/tenant_id="), F.col("tenant_id"))
-        .alias("path"), F.col("_n").alias("rows"))
-    return books.unionByName(csv)
+    long = report.select("tenant_id", F.lit(sheet).alias("sheet"), row_no.alias("row_no"), text_cells.alias("cells"))
+    return write_shop_workbooks(long, out_dir, {sheet: columns}, row_limit).select(
+        "tenant_id", "format", "path", "rows")
 
 
 def publish_snapshot(feed: DataFrame, out_dir: str) -> None:

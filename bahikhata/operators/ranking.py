@@ -10,10 +10,10 @@ and each row's position is offset plus its index inside the partition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
 
 
 def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "position",
@@ -30,12 +30,12 @@ def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "
               .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
-    # The range bounds come from sampling, so two evaluations of the plan can
-    # cut partitions differently. Materialise the numbered rows once in the
-    # shared checkpoint folder; both the counts and the final join read it,
-    # and a lost executor re-reads it instead of re-sampling.
-    checkpoint_root(spark)
-    ranged = ranged.checkpoint(eager=True)
+    # The range bounds come from sampling seeded by the shuffle, so two
+    # separate evaluations of the plan could cut partitions differently.
+    # Persisting makes the counts and the final join read one evaluation; a
+    # block lost with an executor is recomputed from the same lineage, whose
+    # range partitioner already holds its bounds, so it comes back identical.
+    ranged = ranged.persist(StorageLevel.DISK_ONLY)
     # One row per (group, partition): at most groups + partitions rows,
     # because each partition holds a contiguous key range.
     counts = ranged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_n"),

@@ -60,7 +60,7 @@ def test_report_export_falls_back_to_text(spark, small_dir):
                                      order_col="name").collect()
     got = {r.tenant_id: (r.format, r.rows) for r in manifest}
     assert got == {t: ("xlsx" if n <= limit else "csv", n) for t, n in counts.items()}
-    text = spark.read.option("header", True).csv(os.path.join(out, "csv"))
+    text = spark.read.option("header", True).csv(os.path.join(out, "text", "Low Stock"))
     assert text.count() == sum(n for n in counts.values() if n > limit)
 
 
