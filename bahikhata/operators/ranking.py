@@ -1,11 +1,18 @@
 """Numbering rows within a group at any group size.
 
-Reports number each shop's rows in report order. A window partitioned by shop
-would put a whole shop into one task, and one chain shop can hold a large share
-of all rows. Instead the rows are range-partitioned on (group, order), so a
-hot shop spreads over many tasks; each task counts its rows per group, a small
-table of (group, partition, count) gives every partition its starting offset,
-and each row's position is offset plus its index inside the partition.
+Reports number each shop's rows in report order. A window partitioned by
+shop puts a whole shop into one task, which is right for ordinary shops but
+not for a chain shop holding a large share of all rows. So groups are sized
+first (a partial aggregate):
+
+* Groups up to ``hot_rows`` rows are numbered by a window per group.
+* Larger groups are range-partitioned on (group, order) so they spread over
+  many tasks; each task counts its rows per group, a small table of
+  (group, partition, count) gives every partition its starting offset, and a
+  row's number is offset plus its index inside the partition.
+
+There are at most (total rows / hot_rows) large groups, which bounds the key
+list that splits the two paths.
 """
 
 from __future__ import annotations
@@ -14,19 +21,19 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows one task numbers comfortably with a window; larger groups are split.
+HOT_GROUP_ROWS = 2_000_000
 
 
-def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "position",
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, ... within each ``by`` group following ``order``.
+def _window_numbering(df: DataFrame, by: list[str], order: list[Column], name: str) -> DataFrame:
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w).cast("int"))
 
-    ``order`` must be a total order within the group (end it with a unique key),
-    so the numbering is deterministic and task retries agree.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+def _range_numbering(df: DataFrame, by: list[str], order: list[Column], name: str,
+                     partitions: int) -> DataFrame:
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    ranged = (df.repartitionByRange(n, *keys)
+    ranged = (df.repartitionByRange(partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
@@ -38,14 +45,30 @@ def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "
     ranged = ranged.persist(StorageLevel.DISK_ONLY)
     # One row per (group, partition): at most groups + partitions rows,
     # because each partition holds a contiguous key range.
-    counts = ranged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_n"),
-                                              F.min("_row").alias("_first"))
-    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # Group keys are never null (shop and kind), so a plain equi-join applies.
     joined = ranged.join(offsets.drop("_n"), on=[*by, "_part"], how="inner")
     return (joined
             .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int"))
             .select(*df.columns, name))
 
+
+def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "position",
+                partitions: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Add ``name``: 1, 2, ... within each ``by`` group following ``order``.
+
+    ``order`` must be a total order within the group (end it with a unique
+    key), so the numbering is deterministic and task retries agree. Group
+    keys are never null (shop, kind).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > hot_rows).select(*by)
+    if not hot.limit(1).count():
+        return _window_numbering(df, by, order, name)
+    hot_keys = F.broadcast(hot)
+    cold = _window_numbering(df.join(hot_keys, by, "left_anti"), by, order, name)
+    warm = _range_numbering(df.join(hot_keys, by, "left_semi"), by, order, name, n)
+    return cold.unionByName(warm)

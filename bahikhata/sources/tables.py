@@ -112,16 +112,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+_VERIFIED: set[str] = set()
+
+
 def read_table(spark: SparkSession, folder: str, name: str, verify: bool = True) -> DataFrame:
     """Read one table of ``folder`` with its declared schema.
 
-    The footer check reads only file metadata; the scan itself uses the
-    declared schema so Parquet column pruning and filter pushdown apply.
+    The stored types are checked once per path and process (the check reads
+    only file metadata); the scan itself uses the declared schema so Parquet
+    column pruning and filter pushdown apply.
     """
     declared = SCHEMAS[name]
     path = table_path(folder, name)
-    if verify:
+    if verify and path not in _VERIFIED:
         check_stored_types(spark.read.parquet(path).schema, declared, path)
+        _VERIFIED.add(path)
     return spark.read.schema(declared).parquet(path)
 
 
