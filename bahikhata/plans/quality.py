@@ -215,8 +215,8 @@ r AS (SELECT *, CASE WHEN ac > 0 AND sc > 0 THEN
 s AS (SELECT *, sum(CASE WHEN id <> last_id THEN raw ELSE 0 END) OVER (
           PARTITION BY tenant_id, bill_number, last_id) AS others FROM r)
 SELECT id AS purchase_id, tenant_id, bill_number,
-  CAST(CASE WHEN ac > 0 AND sc > 0 THEN (CASE WHEN id = last_id THEN ac - others ELSE raw END) ELSE 0 END
-       / 100.0 AS DECIMAL(18,2)) AS share
+  CAST(CAST(CASE WHEN ac > 0 AND sc > 0 THEN (CASE WHEN id = last_id THEN ac - others ELSE raw END) ELSE 0 END
+       AS DECIMAL(20,0)) * 0.01 AS DECIMAL(18,2)) AS share
 FROM s
 """
 
