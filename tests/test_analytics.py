@@ -18,6 +18,8 @@ CASES = [
     (A.monthly_sales_growth, A.MONTHLY_SALES_GROWTH_SQL),
     (A.category_margin, A.CATEGORY_MARGIN_SQL),
     (A.running_cash_position, A.RUNNING_CASH_POSITION_SQL),
+    (A.gst_by_rate, A.GST_BY_RATE_SQL),
+    (A.dead_stock, A.DEAD_STOCK_SQL),
 ]
 
 
