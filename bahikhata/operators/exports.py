@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fmt import date_text, money_text, text_or_empty
+from ..session import ship_package
 from ..sources.workbook import SHEET_ROW_LIMIT, xlsx_bytes
 from .feeds import FEED_COLUMNS
 from .ranking import number_rows
@@ -116,6 +117,7 @@ def write_shop_workbooks(rows: DataFrame, out_dir: str, headers: dict[str, list[
     the task building a workbook never holds more than a sheet's rows.
     Returns one row per shop written: path, sheets and rows.
     """
+    ship_package(rows.sparkSession)
     order = list(headers)
     sizes = rows.groupBy("tenant_id", "sheet").agg(F.count(F.lit(1)).alias("_n")).groupBy("tenant_id").agg(
         F.max("_n").alias("_max"), F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_sheets"))

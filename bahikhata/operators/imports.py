@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import dec
+from ..session import ship_package
 from ..functions.text import match_key, nonblank_or_null, ustrip
 from ..sources import tally
 from .catalog import name_index
@@ -153,6 +154,7 @@ def import_customer_ledgers(ledgers: DataFrame, customers: DataFrame) -> DataFra
     per shop sees the shop's ledger rows plus the customers holding one of
     those mobiles or being updated, never the whole customer table.
     """
+    ship_package(ledgers.sparkSession)
     rows = ledgers.where(F.col("kind") == tally.CUSTOMER_KIND)
     idx = _index(customers, "customer")
     j = rows.withColumn("match_key", match_key("name")).join(idx, ["tenant_id", "match_key"], "left").select(

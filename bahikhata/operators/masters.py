@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import dec
+from ..session import ship_package
 from ..functions.text import nonblank_or_null, ustrip
 from .posting import sale_id
 
@@ -112,6 +113,7 @@ def customer_changes(requests: DataFrame, customers: DataFrame) -> tuple[DataFra
     mobile some request asks for, so the ordered fold per shop sees those
     rows and nothing else.
     """
+    ship_package(requests.sparkSession)
     add = F.col("op") == "add"
     cleaned = {"name": nonblank_or_null(F.col("name")), "mobile": nonblank_or_null(F.col("mobile")),
                "address": ustrip(F.col("address")),

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import dec, nz, round2, sale_line_total
+from ..session import ship_package
 from ..functions.text import ustrip
 from .catalog import distinct_requests
 from .reports import PAYMENT_MODES
@@ -187,6 +188,7 @@ def _admit_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
 def admit_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Outcome per distinct request: accepted, or rejected with the first
     failing reason, admitting in ``seq`` order per shop against live stock."""
+    ship_package(carts.sparkSession)
     req = priced_requests(carts, products)
     demand = _demand(carts)
     stock = products.select("tenant_id", F.col("id").alias("product_id"),

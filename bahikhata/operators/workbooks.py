@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import dec
+from ..session import ship_package
 from ..functions.text import nonblank_or_null, ustrip
 from ..sources.workbook import read_first_sheet
 from .catalog import clean_barcode
@@ -50,6 +51,7 @@ def workbook_rows(files: DataFrame) -> DataFrame:
     cells, error). ``files`` is a ``binaryFile`` read (path, content) with the
     uploading shop's ``tenant_id``; row_no is the sheet row, so the first
     data row is 2."""
+    ship_package(files.sparkSession)
     rows = files.select("path", "content").mapInPandas(_workbook_rows, ROWS_SCHEMA)
     return rows.join(files.select("path", "tenant_id"), "path", "inner")
 

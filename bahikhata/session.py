@@ -40,8 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Taken from ``SparkContext.setCheckpointDir`` or the ``spark.checkpoint.dir``
-    setting. Jobs that cut lineage or keep stream state write below it, so the
-    folder must be on storage every executor sees.
+    setting. When neither is set, a ``_checkpoints`` folder below the
+    session's warehouse directory (shared storage on a cluster) is used and
+    registered as the checkpoint folder. Jobs that cut lineage, write files
+    or keep stream state write below it.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -53,11 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             found = None
     if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        found = warehouse.rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(found)
-    return found
+    return sc.getCheckpointDir() or found
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -68,9 +70,47 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
         os.makedirs(fallback, exist_ok=True)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
+        sc.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Operators that run Python inside tasks (Arrow-batched helpers, grouped
+    folds, stream state) pickle functions by module, so executors need the
+    package. It is zipped once per application into the shared checkpoint
+    folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import io
+    import zipfile
+
+    import pyarrow.fs as pafs
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.join("bahikhata", os.path.relpath(full, pkg)))
+    root = checkpoint_root(spark).rstrip("/")
+    uri = root if "://" in root or root.startswith("file:") else "file://" + os.path.abspath(root)
+    fs, base = pafs.FileSystem.from_uri(uri)
+    fs.create_dir(base, recursive=True)
+    name = f"bahikhata-{uuid.uuid4().hex[:12]}.zip"
+    with fs.open_output_stream(f"{base}/{name}") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(f"{root}/{name}")
+    _SHIPPED.add(app)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import nonblank_or_null, ustrip
+from ..session import ship_package
 
 STOCK_KIND = "stock_items"
 SUPPLIER_KIND = "supplier_ledgers"
@@ -77,6 +78,7 @@ def xml_items(content: pd.Series, tag: pd.Series) -> pd.DataFrame:
 
 def parse_uploads(files: DataFrame) -> DataFrame:
     """Every upload with ``error`` (malformed, no_items or null) and its items."""
+    ship_package(files.sparkSession)
     tag = F.coalesce(*[F.when(F.col("kind") == k, F.lit(v)) for k, v in ITEM_TAG.items()], F.lit("LEDGER"))
     p = files.select("file_id", "tenant_id", "uploaded_at", "kind", xml_items(F.col("content"), tag).alias("x"))
     error = F.when(F.col("x.malformed"), "malformed").when(F.size("x.items") == 0, "no_items")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.money import dec, nz
+from ..session import ship_package
 from ..operators.reports import PAYMENT_MODES
 from .common import latest_by_key, run, table_stream
 
@@ -102,6 +103,7 @@ def _admit_batch(key, pdfs, state):
 
 def admitted_quantities(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Streaming sold quantity per touched product (update mode)."""
+    ship_package(carts.sparkSession)
     lines = carts.select("request_id", "tenant_id", "seq", "received_at", "payment_mode", "discount",
                          "cash_amount", "upi_amount", F.explode_outer("lines").alias("l")).select(
         "request_id", "tenant_id", "seq", "received_at", "payment_mode", "discount", "cash_amount", "upi_amount",
