@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import dec, nz, round2, sale_line_total
-from ..session import ship_package
+from ..session import checkpoint_root, ship_package
 from ..functions.text import ustrip
 from .catalog import distinct_requests
 from .reports import PAYMENT_MODES
@@ -159,7 +159,7 @@ FOLD_SCHEMA = "request_id string, reason string"
 
 
 def _admit_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ordered admission of one shop's carts over its short products.
+    """Ordered admission of one group of a shop's carts over its short products.
 
     Rows are (request_id, seq, mode_ok, product_id, in_cart, stock); a cart is
     rejected when any of its short lines exceeds the stock left, else when
@@ -185,6 +185,54 @@ def _admit_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"request_id": out_ids, "reason": out_reasons})
 
 
+# A shop folds its contested carts in one task up to this many lines; above
+# it the carts are split into independent groups first.
+FOLD_GROUP_LINES = 200_000
+# Rounds of label propagation tried before a shop falls back to one fold.
+PROPAGATION_ROUNDS = 8
+
+
+def _propagate(edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One round of min-label propagation over cart-product edges."""
+    per_cart = edges.join(labels, ["tenant_id", "product_id"]).groupBy("tenant_id", "request_id").agg(
+        F.min("label").alias("label"))
+    per_product = edges.join(per_cart, ["tenant_id", "request_id"]).groupBy("tenant_id", "product_id").agg(
+        F.min("label").alias("label"))
+    return per_cart, per_product
+
+
+def _with_fold_groups(short_lines: DataFrame) -> DataFrame:
+    """Add ``_group``: the independent fold group of each contested line.
+
+    Carts that share no short product, directly or through other carts,
+    cannot affect each other, so each connected component of the graph of
+    carts and short products can be folded on its own. Components are found
+    by min-label propagation, and only for shops with more than
+    ``FOLD_GROUP_LINES`` contested lines; a shop whose labels have not
+    settled after ``PROPAGATION_ROUNDS`` rounds keeps a single group, which
+    is always correct.
+    """
+    sizes = short_lines.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("_n"))
+    big = sizes.where(F.col("_n") > FOLD_GROUP_LINES).select("tenant_id")
+    if not big.limit(1).count():
+        return short_lines.withColumn("_group", F.lit(""))
+    checkpoint_root(short_lines.sparkSession)
+    big_keys = F.broadcast(big)
+    edges = short_lines.join(big_keys, "tenant_id", "left_semi").select("tenant_id", "request_id",
+                                                                        "product_id").distinct()
+    labels = edges.select("tenant_id", "product_id", F.col("product_id").alias("label")).distinct()
+    for i in range(PROPAGATION_ROUNDS):
+        per_cart, labels = _propagate(edges, labels)
+        if i % 3 == 2:
+            labels = labels.checkpoint()
+    per_cart, again = _propagate(edges, labels)
+    unsettled = (labels.join(again.withColumnRenamed("label", "next"), ["tenant_id", "product_id"])
+                 .where(F.col("label") != F.col("next")).select("tenant_id").distinct())
+    groups = per_cart.join(unsettled, "tenant_id", "left_anti").withColumnRenamed("label", "_group")
+    return short_lines.join(groups, ["tenant_id", "request_id"], "left").withColumn(
+        "_group", F.coalesce(F.col("_group"), F.lit("")))
+
+
 def admit_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Outcome per distinct request: accepted, or rejected with the first
     failing reason, admitting in ``seq`` order per shop against live stock."""
@@ -200,10 +248,10 @@ def admit_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
     total_demand = cdemand.groupBy("tenant_id", "product_id").agg(F.sum("in_cart").alias("want"))
     short = (total_demand.join(stock, ["tenant_id", "product_id"], "inner")
              .where(F.col("want") > F.col("stock")).select("tenant_id", "product_id", "stock"))
-    short_lines = cdemand.join(short, ["tenant_id", "product_id"], "inner")
-    folded = short_lines.select("tenant_id", "request_id", "seq", "mode_ok", "product_id",
-                                dec(F.col("in_cart"), 14).alias("in_cart"), "stock") \
-        .groupBy("tenant_id").applyInPandas(_admit_in_order, FOLD_SCHEMA) \
+    short_lines = cdemand.join(short, ["tenant_id", "product_id"], "inner").select(
+        "tenant_id", "request_id", "seq", "mode_ok", "product_id", dec(F.col("in_cart"), 14).alias("in_cart"), "stock")
+    folded = _with_fold_groups(short_lines) \
+        .groupBy("tenant_id", "_group").applyInPandas(_admit_in_order, FOLD_SCHEMA) \
         .withColumn("_folded", F.lit(True))
     j = req.join(folded, "request_id", "left")
     reason = F.coalesce(F.col("static_reason"),
