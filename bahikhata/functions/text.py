@@ -50,10 +50,6 @@ def identified_buyer(mobile: Column | str) -> Column:
     return F.when((t != "") & (t != WALK_IN_MOBILE), t)
 
 
-def empty_if_null(c: Column | str) -> Column:
-    return F.coalesce(_col(c), F.lit(""))
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

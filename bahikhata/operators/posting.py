@@ -30,6 +30,7 @@ from .reports import PAYMENT_MODES
 
 SPLIT_TOLERANCE = "0.01"
 CASH, UPI, CARD, MIXED = PAYMENT_MODES
+# Rejection reasons of a till request, in the order the rules are checked.
 REASONS = ["empty_cart", "bad_split", "bad_line", "insufficient_stock", "bad_mode"]
 OUTCOME_COLUMNS = ["request_id", "tenant_id", "status", "reason", "subtotal", "discount", "gst", "grand_total",
                    "cash_amount", "upi_amount"]
