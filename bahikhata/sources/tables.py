@@ -144,3 +144,42 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Shape rows to a table's declared schema before they are stored.
+
+    Columns come in declared order; a missing column is filled with its
+    default (0 for money and rates, true for ``is_active``, null otherwise);
+    decimals are cast to their declared scale, which rounds half up.
+    """
+    from pyspark.sql import functions as F
+    cols = []
+    for f in SCHEMAS[name].fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.DecimalType):
+            cols.append(F.lit(0).cast(f.dataType).alias(f.name))
+        elif f.name == "is_active":
+            cols.append(F.lit(True).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def append_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> None:
+    """Append rows to a stored table after conforming them to its schema.
+
+    Stored tables are never rewritten in place: jobs that change rows write
+    the next version of a table to a new folder instead.
+    """
+    w = conform(df, name).write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(table_path(folder, name))
+
+
+def write_table(df: DataFrame, folder: str, name: str) -> None:
+    """Write a new version of a table into ``folder``, which must not be a
+    folder the job is reading from."""
+    conform(df, name).write.mode("errorifexists").parquet(table_path(folder, name))

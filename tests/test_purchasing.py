@@ -88,3 +88,20 @@ def test_amend_then_reverse(spark):
     assert [r.status for r in out.collect()] == ["reversed"]
     assert next_p.count() == 0 and next_pay.count() == 0
     assert {r.id: r.opening_stock for r in next_prod.collect()}["a"] == D("0.00")
+
+
+def test_opening_balance_once_per_supplier(spark):
+    purchases = spark.createDataFrame([("p1", "t1", dt.date(2024, 1, 1), "s2", None, D(0), D(0), D(0), D(0), D(0),
+                                        D(50), D(0), None, None)], SCHEMAS["purchases"])
+    req = spark.createDataFrame([("t1", "r1", 1, "s1", D(0), dt.date(2024, 12, 31)),
+                                 ("t1", "r2", 2, "s1", D(100), dt.date(2024, 12, 31)),
+                                 ("t1", "r3", 3, "s1", D(70), dt.date(2024, 12, 31)),
+                                 ("t1", "r4", 4, "s2", D(10), dt.date(2024, 12, 31))],
+                                "tenant_id string, request_id string, seq long, supplier_id string, "
+                                "amount decimal(12,2), as_of date")
+    out, rows = P.post_opening_balances(req, purchases)
+    assert {r.request_id: r.status for r in out.collect()} == {"r1": "not_positive", "r2": "recorded",
+                                                               "r3": "repeat", "r4": "already_recorded"}
+    assert [(r.supplier_id, r.total_amount, r.product_id) for r in rows.collect()] == [("s1", D("100.00"), None)]
+    again, rows2 = P.post_opening_balances(req, purchases.unionByName(rows))
+    assert rows2.count() == 0
