@@ -71,3 +71,18 @@ def test_label_grid_copies_and_columns(spark):
     got = [(r.label_no, r.sheet_row, r.sheet_col, r.code, r.disclaimer)
            for r in documents.label_grid(req, products, tenants, 50).orderBy("label_no").collect()]
     assert got == [(1, 1, 1, "77", None), (2, 1, 2, "INABCDEF1234", None), (3, 1, 3, "INABCDEF1234", None)]
+
+
+def test_label_pages_hold_a_bounded_number_of_labels(spark):
+    rows = [("t1", n, (n - 1) // 2 + 1, (n - 1) % 2 + 1, f"p{n}", f"C{n}", f"<P{n}>", Decimal(5), "Shop & Co", None)
+            for n in range(1, 31)]
+    grid = spark.createDataFrame(rows, "tenant_id string, label_no int, sheet_row int, sheet_col int, "
+                                       "product_id string, code string, name string, selling_price decimal(12,2), "
+                                       "shop_name string, disclaimer string")
+    per_page = documents.label_rows_per_page(75) * 2
+    pages = {r.page: (r.labels, r.html) for r in documents.label_sheet_html(grid, 75).collect()}
+    assert sum(n for n, _ in pages.values()) == 30
+    assert all(n <= per_page for n, _ in pages.values())
+    first = pages[1][1]
+    assert "&lt;P1&gt;" in first and "Shop &amp; Co" in first and "<P1>" not in first
+    assert first.index("C1<") < first.index("C2<")
