@@ -20,6 +20,7 @@ CASES = [
     (A.running_cash_position, A.RUNNING_CASH_POSITION_SQL),
     (A.gst_by_rate, A.GST_BY_RATE_SQL),
     (A.dead_stock, A.DEAD_STOCK_SQL),
+    (A.supplier_price_history, A.SUPPLIER_PRICE_HISTORY_SQL),
 ]
 
 
