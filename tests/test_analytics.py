@@ -21,6 +21,7 @@ CASES = [
     (A.gst_by_rate, A.GST_BY_RATE_SQL),
     (A.dead_stock, A.DEAD_STOCK_SQL),
     (A.supplier_price_history, A.SUPPLIER_PRICE_HISTORY_SQL),
+    (A.stock_movements, A.STOCK_MOVEMENTS_SQL),
 ]
 
 
