@@ -19,6 +19,7 @@ from __future__ import annotations
 import decimal
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -238,7 +239,10 @@ def admit_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Outcome per distinct request: accepted, or rejected with the first
     failing reason, admitting in ``seq`` order per shop against live stock."""
     ship_package(carts.sparkSession)
-    req = priced_requests(carts, products)
+    # Priced requests and contested lines feed both the size check of the
+    # fold groups and the final plan; persisting them evaluates each once (a
+    # lost block is recomputed from the same deterministic lineage).
+    req = priced_requests(carts, products).persist(StorageLevel.MEMORY_AND_DISK)
     demand = _demand(carts)
     stock = products.select("tenant_id", F.col("id").alias("product_id"),
                             dec(nz("opening_stock"), 14).alias("stock"))
@@ -250,7 +254,8 @@ def admit_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
     short = (total_demand.join(stock, ["tenant_id", "product_id"], "inner")
              .where(F.col("want") > F.col("stock")).select("tenant_id", "product_id", "stock"))
     short_lines = cdemand.join(short, ["tenant_id", "product_id"], "inner").select(
-        "tenant_id", "request_id", "seq", "mode_ok", "product_id", dec(F.col("in_cart"), 14).alias("in_cart"), "stock")
+        "tenant_id", "request_id", "seq", "mode_ok", "product_id", dec(F.col("in_cart"), 14).alias("in_cart"), "stock"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     folded = _with_fold_groups(short_lines) \
         .groupBy("tenant_id", "_group").applyInPandas(_admit_in_order, FOLD_SCHEMA) \
         .withColumn("_folded", F.lit(True))
