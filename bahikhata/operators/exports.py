@@ -13,6 +13,7 @@ import os
 
 import pandas as pd
 import pyarrow.fs as pafs
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +119,8 @@ def write_shop_workbooks(rows: DataFrame, out_dir: str, headers: dict[str, list[
     Returns one row per shop written: path, sheets and rows.
     """
     ship_package(rows.sparkSession)
+    # The rows feed the size check, the workbooks and the text fallback.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     order = list(headers)
     sizes = rows.groupBy("tenant_id", "sheet").agg(F.count(F.lit(1)).alias("_n")).groupBy("tenant_id").agg(
         F.max("_n").alias("_max"), F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_sheets"))
