@@ -3,8 +3,12 @@ checkpoint folder the cluster names."""
 
 from __future__ import annotations
 
+import io
 import os
 import uuid
+import zipfile
+
+import pyarrow.fs as pafs
 
 from pyspark.sql import SparkSession
 
@@ -92,11 +96,6 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import io
-    import zipfile
-
-    import pyarrow.fs as pafs
-
     pkg = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:

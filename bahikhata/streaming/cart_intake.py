@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import table_stream
+from .common import compact, read_log, table_stream
 
 # A request counts as late when it reaches the server more than this after it was rung up.
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -33,8 +33,7 @@ def partials(carts: DataFrame) -> DataFrame:
 
 def hourly(parts: DataFrame) -> DataFrame:
     """Combine partial rows into the per-hour figures."""
-    per_request = parts.groupBy("tenant_id", "hour", "request_id").agg(
-        F.sum("n").alias("n"), F.max("late").alias("late"))
+    per_request = combined_partials(parts)
     out = per_request.groupBy("tenant_id", "hour").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("late"), 1)).alias("late"))
@@ -52,5 +51,15 @@ def start(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, max_f
     return w.start()
 
 
-def result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return hourly(spark.read.parquet(out_dir).drop("batch_id"))
+def combined_partials(log: DataFrame) -> DataFrame:
+    """One partial row per (shop, hour, request) for a whole log."""
+    return log.groupBy("tenant_id", "hour", "request_id").agg(F.sum("n").alias("n"), F.max("late").alias("late"))
+
+
+def result(spark: SparkSession, out_dir: str, snapshot_root: str | None = None) -> DataFrame:
+    return hourly(read_log(spark, out_dir, snapshot_root).drop("batch_id"))
+
+
+def compact_log(spark: SparkSession, out_dir: str, snapshot_root: str) -> int:
+    """Snapshot the combined partials of every batch written so far."""
+    return compact(spark, out_dir, snapshot_root, combined_partials)

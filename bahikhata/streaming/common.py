@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,12 +49,52 @@ def run(query_builder, checkpoint: str, out_dir: str, available_now: bool = True
     return w.start()
 
 
-def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest emitted row per key over all batches of the log.
+def newest_rows(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The newest row per key of a batch log, keeping ``batch_id``.
 
-    A max over (batch_id, values) is an ordinary aggregate, so the read-back
-    partially aggregates per task.
+    A max over (batch_id, values) is an ordinary aggregate, so it partially
+    aggregates per task.
     """
-    log = spark.read.parquet(out_dir)
     newest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_n"))
-    return newest.select(*keys, *[F.col(f"_n.{v}").alias(v) for v in values])
+    return newest.select(*keys, F.col("_n.batch_id").alias("batch_id"), *[F.col(f"_n.{v}").alias(v) for v in values])
+
+
+def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str], values: list[str],
+                  snapshot_root: str | None = None) -> DataFrame:
+    """The newest emitted row per key over the log (from its newest snapshot on)."""
+    return newest_rows(read_log(spark, out_dir, snapshot_root), keys, values).drop("batch_id")
+
+
+def _snapshots(spark: SparkSession, snapshot_root: str) -> list[int]:
+    """Batch ids covered by the snapshots written so far under ``snapshot_root``."""
+    uri = snapshot_root if "://" in snapshot_root or snapshot_root.startswith("file:") else "file://" + snapshot_root
+    fs, base = pafs.FileSystem.from_uri(uri)
+    infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    return sorted(int(i.base_name.split("=", 1)[1]) for i in infos
+                  if i.type == pafs.FileType.Directory and i.base_name.startswith("upto="))
+
+
+def read_log(spark: SparkSession, log_dir: str, snapshot_root: str | None = None) -> DataFrame:
+    """The batch log as the newest snapshot plus the batches written after it."""
+    log = spark.read.parquet(log_dir)
+    covered = _snapshots(spark, snapshot_root) if snapshot_root else []
+    if not covered:
+        return log
+    upto = covered[-1]
+    snap = spark.read.parquet(f"{snapshot_root.rstrip('/')}/upto={upto}")
+    return snap.unionByName(log.where(F.col("batch_id") > upto))
+
+
+def compact(spark: SparkSession, log_dir: str, snapshot_root: str,
+            reduce: Callable[[DataFrame], DataFrame]) -> int:
+    """Write the reduced state of the log into ``snapshot_root/upto=N``.
+
+    ``reduce`` maps log rows (with ``batch_id``) to rows of the same shape
+    that say the same thing, such as the newest row per key; later reads
+    start from the newest snapshot. Returns N, the last batch covered.
+    """
+    log = read_log(spark, log_dir, snapshot_root)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    reduce(log).withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType)).write.mode(
+        "errorifexists").parquet(f"{snapshot_root.rstrip('/')}/upto={upto}")
+    return upto

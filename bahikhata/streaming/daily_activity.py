@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import dec, nz
-from .common import latest_by_key, run, table_stream
+from .common import compact, latest_by_key, newest_rows, run, table_stream
 
 KEYS = ["tenant_id", "day"]
 VALUES = ["sales", "purchases", "expenses", "net"]
@@ -43,5 +43,10 @@ def start(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, max_f
     return run(totals, checkpoint, out_dir, available_now)
 
 
-def result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_by_key(spark, out_dir, KEYS, VALUES)
+def result(spark: SparkSession, out_dir: str, snapshot_root: str | None = None) -> DataFrame:
+    return latest_by_key(spark, out_dir, KEYS, VALUES, snapshot_root)
+
+
+def compact_log(spark: SparkSession, out_dir: str, snapshot_root: str) -> int:
+    """Snapshot the newest totals of every (shop, day) emitted so far."""
+    return compact(spark, out_dir, snapshot_root, lambda log: newest_rows(log, KEYS, VALUES))

@@ -58,22 +58,26 @@ def test_daily_activity_restart(spark, small_dir):
     all_dir, live = os.path.join(root, "all"), os.path.join(root, "live")
     _split(small_dir, all_dir, names, 4)
     out, ck = os.path.join(root, "log"), os.path.join(root, "ck")
+    snaps = os.path.join(root, "snapshots")
     _stage(all_dir, live, names, 2)
     daily_activity.start(spark, live, out, ck, max_files=1).awaitTermination()
+    daily_activity.compact_log(spark, out, snaps)
     _stage(all_dir, live, names, 10)
     daily_activity.start(spark, live, out, ck, max_files=1).awaitTermination()
-    assert_matches_sql(daily_activity.result(spark, out), small_dir, streams.STREAM_DAILY_ACTIVITY_SQL)
+    assert_matches_sql(daily_activity.result(spark, out, snaps), small_dir, streams.STREAM_DAILY_ACTIVITY_SQL)
 
 
 def test_cart_intake_restart(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="stream-")
     all_dir, live = os.path.join(root, "all"), os.path.join(root, "live")
     _split(odd_dir, all_dir, ["carts"], 5)
-    out, ck = os.path.join(root, "log"), os.path.join(root, "ck")
+    out, ck, snaps = os.path.join(root, "log"), os.path.join(root, "ck"), os.path.join(root, "snapshots")
     _stage(all_dir, live, ["carts"], 2)
     cart_intake.start(spark, live, out, ck, max_files=1).awaitTermination()
+    cart_intake.compact_log(spark, out, snaps)
     _stage(all_dir, live, ["carts"], 10)
     cart_intake.start(spark, live, out, ck, max_files=1).awaitTermination()
+    assert_matches_sql(cart_intake.result(spark, out, snaps), odd_dir, streams.STREAM_CART_INTAKE_SQL)
     assert_matches_sql(cart_intake.result(spark, out), odd_dir, streams.STREAM_CART_INTAKE_SQL)
 
 
