@@ -65,3 +65,54 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     c = reports.sales_report(t.bills, "2024-01-01", "2024-03-31")
     d = reports.sales_report(t.bills.repartition(11, "customer_mobile"), "2024-01-01", "2024-03-31")
     assert spark_rows(c) == spark_rows(d)
+
+
+def _model_admission(stock, carts):
+    """Sequential model of admission: per shop, in seq order."""
+    stock = dict(stock)
+    out = {}
+    for rid, tenant, seq, mode, lines in sorted(carts, key=lambda c: (c[1], c[2])):
+        want = {}
+        for pid, q in lines:
+            want[pid] = want.get(pid, 0) + q
+        if not lines:
+            out[rid] = "empty_cart"
+        elif any(q <= 0 or (tenant, pid) not in stock for pid, q in lines):
+            out[rid] = "bad_line"
+        elif any(q > stock[(tenant, pid)] for pid, q in want.items()):
+            out[rid] = "insufficient_stock"
+        elif mode not in ("Cash", "UPI", "Card", "Mixed"):
+            out[rid] = "bad_mode"
+        else:
+            out[rid] = None
+            for pid, q in want.items():
+                stock[(tenant, pid)] -= q
+    return out
+
+
+cart_st = st.tuples(st.sampled_from(["t1", "t2"]), st.sampled_from(["Cash", "UPI", "Card", "Bad"]),
+                    st.lists(st.tuples(st.sampled_from(["a", "b", "c", "zz"]), st.integers(-1, 4)), max_size=3))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(stocks=st.lists(st.integers(0, 6), min_size=6, max_size=6), carts=st.lists(cart_st, max_size=12))
+def test_admission_equals_sequential_model(spark, stocks, carts):
+    from bahikhata.operators import posting
+    keys = [(t, p) for t in ("t1", "t2") for p in ("a", "b", "c")]
+    stock = {k: Decimal(s) for k, s in zip(keys, stocks)}
+    products = spark.createDataFrame(
+        [(p, t, p, None, None, None, "Pcs", Decimal(1), Decimal(10), Decimal(0), s, Decimal(1), Decimal(0), True)
+         for (t, p), s in stock.items()], SCHEMAS["products"])
+    # Made-up till requests for the test.
+    rows, model_in = [], []
+    for i, (tenant, mode, lines) in enumerate(carts):
+        rid = f"r{i}"
+        rows.append((rid, tenant, i, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), "", "", mode, Decimal(0),
+                     None, None, False, [(j + 1, p, p, Decimal(q), Decimal(10), Decimal(0), Decimal(0))
+                                         for j, (p, q) in enumerate(lines)]))
+        model_in.append((rid, tenant, i, mode, [(p, Decimal(q)) for p, q in lines]))
+    if not rows:
+        return
+    got = {r.request_id: r.reason for r in posting.post_sales(
+        spark.createDataFrame(rows, SCHEMAS["carts"]), products).collect()}
+    assert got == _model_admission(stock, model_in)
