@@ -116,3 +116,40 @@ def test_admission_equals_sequential_model(spark, stocks, carts):
     got = {r.request_id: r.reason for r in posting.post_sales(
         spark.createDataFrame(rows, SCHEMAS["carts"]), products).collect()}
     assert got == _model_admission(stock, model_in)
+
+
+pay_st = st.tuples(st.sampled_from(["p1", "p2", "p9", None]), st.sampled_from(["s1", "s2", None]),
+                   st.integers(0, 5), st.integers(-2000, 8000))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(totals=st.tuples(st.integers(0, 9000), st.integers(0, 9000)), pays=st.lists(pay_st, max_size=10))
+def test_payment_replay_equals_sequential_model(spark, totals, pays):
+    from bahikhata.operators import posting
+    purchases = spark.createDataFrame(
+        [(pid, "t1", dt.date(2024, 1, 1), "s1", "x", Decimal(1), Decimal(1), Decimal(0), Decimal(0), Decimal(0),
+          Decimal(tot) / 100, Decimal(0), None, None) for pid, tot in zip(("p1", "p2"), totals)],
+        SCHEMAS["purchases"])
+    if not pays:
+        return
+    reqs = [(f"y{i}", "t1", pid, sup, dt.date(2024, 1, 2 + day), Decimal(cents) / 100)
+            for i, (pid, sup, day, cents) in enumerate(pays)]
+    got = {r.payment_id: (r.reason, r.balance_after) for r in posting.replay_supplier_payments(
+        spark.createDataFrame(reqs, "payment_id string, tenant_id string, purchase_id string, supplier_id string, "
+                                    "payment_date date, amount decimal(13,2)"), purchases).collect()}
+    balance = {"p1": Decimal(totals[0]) / 100, "p2": Decimal(totals[1]) / 100}
+    want = {}
+    for pay_id, _, pid, sup, day, amt in sorted(reqs, key=lambda r: (r[4], r[0])):
+        if amt <= 0:
+            reason = "non_positive"
+        elif pid not in balance:
+            reason = "unknown_purchase"
+        elif sup != "s1":
+            reason = "wrong_supplier"
+        elif amt > balance[pid] + Decimal("0.01"):
+            reason = "overpay"
+        else:
+            reason = None
+            balance[pid] -= amt
+        want[pay_id] = (reason, balance.get(pid))
+    assert got == want
