@@ -24,14 +24,17 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_stock_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows of every stock-item export: parsed quantity, cost, price, tax rate and warnings."""
     return tally.stock_items(_parsed(spark, folder)).select(*STOCK_COLUMNS)
 
 
 def parse_ledgers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows of every supplier and customer ledger export: mobile, address, tax id, balance."""
     return tally.ledgers(_parsed(spark, folder)).select(*LEDGER_COLUMNS)
 
 
 def import_file_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads that cannot be imported: malformed XML or no items of their kind."""
     return tally.file_errors(_parsed(spark, folder))
 
 

@@ -34,6 +34,7 @@ TABLE_SCAN_SQL = "\nUNION ALL\n".join(
 
 
 def barcode_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's barcode normalised to the text the till compares."""
     return catalog.barcode_clean(Tables(spark, folder).products)
 
 

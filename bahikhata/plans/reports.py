@@ -134,6 +134,7 @@ FROM (SELECT DISTINCT id FROM tenants) t LEFT JOIN a ON a.tenant_id = t.id
 
 def sales_by_period(spark: SparkSession, folder: str, sd=PERIODS_START, ed=PERIODS_END,
                     view: str = "month") -> DataFrame:
+    """Sales per shop and month (or day): cash and UPI received, total, bills."""
     return reports.sales_by_period(Tables(spark, folder).bills, sd, ed, view)
 
 
@@ -148,6 +149,7 @@ FROM bills WHERE bill_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31' GROUP
 
 def purchases_by_period(spark: SparkSession, folder: str, sd=PERIODS_START, ed=PERIODS_END,
                         view: str = "month") -> DataFrame:
+    """Purchases per shop and month (or day): purchased, paid, balance, entries."""
     return reports.purchases_by_period(Tables(spark, folder).purchases, sd, ed, view)
 
 
@@ -163,6 +165,7 @@ FROM purchases WHERE purchase_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-3
 
 def payments_by_period(spark: SparkSession, folder: str, sd=PERIODS_START, ed=PERIODS_END,
                        view: str = "month") -> DataFrame:
+    """Supplier payments per shop and month (or day): cash, UPI, total, count."""
     return reports.payments_by_period(Tables(spark, folder).supplier_payments, sd, ed, view)
 
 
@@ -177,6 +180,7 @@ FROM supplier_payments WHERE payment_date BETWEEN DATE '2023-01-01' AND DATE '20
 
 
 def purchase_totals(spark: SparkSession, folder: str, sd=Q1_START, ed=Q1_END) -> DataFrame:
+    """Purchased, paid and due per shop over a range."""
     t = Tables(spark, folder)
     return reports.purchase_totals(t.tenants, t.purchases, sd, ed)
 
@@ -207,6 +211,7 @@ SELECT tenant_id, NULL, true, CAST(sum(coalesce(amount,0)) AS DECIMAL(18,2)), NU
 
 
 def sales_report(spark: SparkSession, folder: str, sd=Q1_START, ed=Q1_END) -> DataFrame:
+    """Bills in a range with buyer, mode and money columns, newest first."""
     return reports.sales_report(Tables(spark, folder).bills, sd, ed)
 
 
@@ -220,6 +225,7 @@ FROM bills WHERE bill_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
 
 
 def sales_for_date(spark: SparkSession, folder: str, day=DAY) -> DataFrame:
+    """One day's bills per shop, newest bill number first."""
     return reports.sales_for_date(Tables(spark, folder).bills, day)
 
 
@@ -232,6 +238,7 @@ FROM bills WHERE bill_date = DATE '2024-03-15'
 
 
 def expense_report(spark: SparkSession, folder: str, sd=Q1_START, ed=Q1_END) -> DataFrame:
+    """Every shop's expenses in a range, newest first."""
     return reports.expense_report(Tables(spark, folder).expenses, sd, ed)
 
 
@@ -256,6 +263,7 @@ WHERE c.mobile IS NOT NULL AND c.mobile <> ''
 
 
 def purchase_report(spark: SparkSession, folder: str, sd=Q1_START, ed=Q1_END) -> DataFrame:
+    """Purchase lines in a range with supplier and product names, newest first."""
     t = Tables(spark, folder)
     return reports.purchase_report(t.purchases, t.suppliers, t.products, sd, ed)
 
@@ -273,6 +281,7 @@ WHERE p.purchase_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
 
 def purchase_history(spark: SparkSession, folder: str, sd=Q1_START, ed=Q1_END,
                      supplier_id: str | None = None) -> DataFrame:
+    """Purchase lines in a range with all stored columns and supplier and product names."""
     t = Tables(spark, folder)
     return reports.purchase_history(t.purchases, t.suppliers, t.products, sd, ed, supplier_id)
 
@@ -305,6 +314,7 @@ WHERE p.supplier_id IS NOT NULL
 
 
 def pending_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase lines that still owe money to their supplier."""
     t = Tables(spark, folder)
     return reports.pending_purchases(t.purchases, t.products)
 
@@ -319,6 +329,7 @@ WHERE p.supplier_id IS NOT NULL AND coalesce(p.total_amount,0) - coalesce(p.paid
 
 
 def supplier_payment_report(spark: SparkSession, folder: str, sd=Q1_START, ed=Q1_END) -> DataFrame:
+    """Supplier payments in a range with supplier names and tender split."""
     t = Tables(spark, folder)
     return reports.supplier_payment_report(t.supplier_payments, t.suppliers, sd, ed)
 
@@ -382,6 +393,7 @@ FROM (SELECT DISTINCT id FROM tenants) t LEFT JOIN a ON a.tenant_id = t.id
 
 
 def low_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shop's active products at or below their minimum stock."""
     return reports.low_stock(Tables(spark, folder).products)
 
 

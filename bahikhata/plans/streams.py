@@ -16,6 +16,7 @@ from ..streaming import cart_intake, daily_activity, live_stock
 
 
 def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Live day totals per shop: sales, purchases, expenses and net."""
     base = scratch_path(spark, "stream-daily-activity")
     daily_activity.start(spark, folder, f"{base}/log", f"{base}/checkpoint").awaitTermination()
     return daily_activity.result(spark, f"{base}/log")
@@ -33,6 +34,7 @@ FROM f GROUP BY 1, 2
 
 
 def stream_cart_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Till requests per shop and hour: rows, distinct requests, repeats, late arrivals."""
     base = scratch_path(spark, "stream-cart-intake")
     cart_intake.start(spark, folder, f"{base}/log", f"{base}/checkpoint").awaitTermination()
     return cart_intake.result(spark, f"{base}/log")
@@ -49,6 +51,7 @@ FROM r GROUP BY 1, 2
 
 
 def stream_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Live stock of every product as till requests are admitted in order."""
     products = Tables(spark, folder).products
     base = scratch_path(spark, "stream-stock")
     live_stock.start(spark, folder, products, f"{base}/log", f"{base}/checkpoint").awaitTermination()
