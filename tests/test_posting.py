@@ -149,3 +149,22 @@ def test_capture_customers_follows_accepted_sales(spark, request, which):
     got = {(r.tenant_id, r.mobile): (r.name, r.source_request_id)
            for r in J.capture_customers(spark, folder).collect()}
     assert got == want
+
+
+def test_posted_bills_store_and_reconcile(spark, odd_dir):
+    """Accepted sales written as bill tables read back typed and reconcile."""
+    import tempfile
+
+    from bahikhata.operators import quality
+    from bahikhata.sources.tables import Tables, append_table, read_table
+    t = Tables(spark, odd_dir)
+    outcomes = P.admit_sales(t.carts, t.products)
+    out = tempfile.mkdtemp(prefix="posted-")
+    append_table(P.accepted_bills(outcomes), out, "bills")
+    append_table(P.accepted_lines(outcomes, t.carts), out, "bill_lines")
+    bills, lines = read_table(spark, out, "bills"), read_table(spark, out, "bill_lines")
+    accepted = outcomes.where("status = 'accepted'").count()
+    assert bills.count() == accepted and bills.select("id").distinct().count() == accepted
+    issues = quality.bill_reconciliation(bills, lines).collect()
+    assert [r.issues for r in issues if set(r.issues) & {"subtotal", "tender", "mode", "no_lines"}] == []
+    assert bills.where("bill_number NOT RLIKE '^BILL-[0-9]{14}-[0-9A-F]{4}$'").count() == 0
