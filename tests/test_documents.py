@@ -71,3 +71,20 @@ def test_invoices_escape_and_layouts(spark, odd_dir):
     per = {r.layout: r["count"] for r in inv.groupBy("layout").count().collect()}
     assert per == {"80mm": bills, "A4": bills, "A5": bills}
     assert inv.where(F.col("html").contains("<script")).count() == 0
+
+
+def test_low_stock_and_day_workbooks_round_trip(spark, small_dir):
+    low = D.low_stock_export(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="low-")
+    written = {r.tenant_id: r.path for r in D.write_low_stock_workbooks(low, out).collect()}
+    counts = {r.tenant_id: r.shop_count for r in low.select("tenant_id", "shop_count").distinct().collect()}
+    assert set(written) == set(counts)
+    for tenant, path in written.items():
+        with open(path, "rb") as fh:
+            sheet, rows = read_first_sheet(fh.read())
+        assert sheet == exports.LOW_STOCK_SHEET and rows[0] == exports.LOW_STOCK_HEADERS
+        assert len(rows) - 1 == counts[tenant]
+    day = D.daily_summary_export(spark, small_dir)
+    books = D.write_daily_summary_workbooks(day, tempfile.mkdtemp(prefix="day-")).collect()
+    shops = spark.read.parquet(os.path.join(small_dir, "tenants.parquet")).count()
+    assert len(books) == shops and all(b.sheets == 4 for b in books)

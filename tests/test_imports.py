@@ -176,3 +176,18 @@ def test_import_summary_counts(spark, request, which):
         assert r.imported + r.updated + r.errors - r.skipped == named
         assert r.total == named + r.skipped
         assert r.no_mobile == sum(1 for k, v in ledgers.items() if k[0] == fid and v[2] == "")
+
+
+def test_next_master_tables_after_ledger_imports(spark):
+    doc_s = "<E>" + _ledger("Om Traders", "99", "10") + _ledger("New Co", "98", "0") + "</E>"
+    doc_c = "<E>" + _ledger("asha", " 111 ") + _ledger("Ravi", "") + "</E>"
+    files = _files(spark, [("supplier_ledgers", doc_s), ("customer_ledgers", doc_c)])
+    staged = tally.ledgers(tally.parse_uploads(files))
+    suppliers = spark.createDataFrame([("s1", "t1", "om traders", "1", "a", "g", False)], SCHEMAS["suppliers"])
+    out = I.import_supplier_ledgers(staged, suppliers, spark.createDataFrame([], SCHEMAS["purchases"]))
+    nxt = {r.name: (r.mobile, r.is_active) for r in I.suppliers_after_ledger_import(suppliers, out).collect()}
+    assert nxt == {"Om Traders": ("99", False), "New Co": ("98", True)}
+    customers = spark.createDataFrame([("c1", "t1", "Asha", "222", None, True)], SCHEMAS["customers"])
+    cout = I.import_customer_ledgers(staged, customers)
+    cnxt = {r.name: r.mobile for r in I.customers_after_ledger_import(customers, cout, staged).collect()}
+    assert cnxt == {"asha": "111", "Ravi": None}

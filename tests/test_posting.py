@@ -168,3 +168,19 @@ def test_posted_bills_store_and_reconcile(spark, odd_dir):
     issues = quality.bill_reconciliation(bills, lines).collect()
     assert [r.issues for r in issues if set(r.issues) & {"subtotal", "tender", "mode", "no_lines"}] == []
     assert bills.where("bill_number NOT RLIKE '^BILL-[0-9]{14}-[0-9A-F]{4}$'").count() == 0
+
+
+def test_replay_rebuilds_paid_and_log(spark):
+    from bahikhata.sources.tables import SCHEMAS
+    purchases = spark.createDataFrame([(
+        "p1", "t1", dt.date(2024, 1, 1), "s1", "x", Decimal(1), Decimal(100), Decimal(0), Decimal(0), Decimal(0),
+        Decimal(100), Decimal(77), None, "B1")], SCHEMAS["purchases"])
+    log = spark.createDataFrame([
+        (f"y{i}", "t1", "p1", "s1", dt.date(2024, 1, 2 + i), Decimal(a), Decimal(0), Decimal(a))
+        for i, a in enumerate(["60", "50", "30"])], SCHEMAS["supplier_payments"])
+    reqs = log.selectExpr("id AS payment_id", "tenant_id", "purchase_id", "supplier_id", "payment_date",
+                          "cash_amount + upi_amount AS amount")
+    outcomes = P.replay_supplier_payments(reqs, purchases)
+    paid = P.purchases_with_replayed_paid(purchases, outcomes, log).collect()
+    assert [r.paid_amount for r in paid] == [Decimal("90.00")]
+    assert sorted(r.id for r in P.accepted_payment_log(log, outcomes).collect()) == ["y0", "y2"]
