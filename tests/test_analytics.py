@@ -84,6 +84,15 @@ def test_pairs_pruning_keeps_ties_exact(spark):
                                   "id string, tenant_id string, sale_id string, product_id string")
     from bahikhata.operators.analytics import frequent_product_pairs
     got = [(r["rank"], r.product_a, r.product_b, r.bills)
-           for r in frequent_product_pairs(lines, 10, seed_items=3).orderBy("rank").collect()]
+           for r in frequent_product_pairs(lines, 10, seed_items=3, prune_items=0).orderBy("rank").collect()]
     want = [(i + 1, "p00", f"p{i + 1:02d}", 2) for i in range(10)]
     assert got == want
+
+
+def test_pruned_pairs_equal_unpruned(spark, odd_dir):
+    from bahikhata.operators.analytics import frequent_product_pairs
+    from bahikhata.sources.tables import Tables
+    lines = Tables(spark, odd_dir).bill_lines
+    a = frequent_product_pairs(lines, 10, seed_items=5, prune_items=0).collect()
+    b = frequent_product_pairs(lines, 10).collect()
+    assert sorted(a, key=lambda r: (r.tenant_id, r["rank"])) == sorted(b, key=lambda r: (r.tenant_id, r["rank"]))
