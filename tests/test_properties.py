@@ -153,3 +153,40 @@ def test_payment_replay_equals_sequential_model(spark, totals, pays):
             balance[pid] -= amt
         want[pay_id] = (reason, balance.get(pid))
     assert got == want
+
+
+change_st = st.tuples(st.sampled_from(["add", "edit"]), st.sampled_from(["c1", "c2", "c3", "c9"]),
+                      st.sampled_from(["111", "222", "333", " 222", "", None]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(changes=st.lists(change_st, max_size=8))
+def test_customer_changes_keep_mobiles_unique_in_order(spark, changes):
+    from bahikhata.operators import masters
+    customers = spark.createDataFrame([("c1", "t1", "A", "111", None, True), ("c2", "t1", "B", "222", None, True),
+                                       ("c3", "t1", "C", None, None, True)], SCHEMAS["customers"])
+    if not changes:
+        return
+    # Made-up change requests for the test.
+    rows = [("t1", f"r{i}", i, op, None if op == "add" else cid, f"N{i}", mobile, "", True)
+            for i, (op, cid, mobile) in enumerate(changes)]
+    req = spark.createDataFrame(rows, "tenant_id string, request_id string, seq long, op string, "
+                                      "customer_id string, name string, mobile string, address string, "
+                                      "is_active boolean")
+    out, nxt = masters.customer_changes(req, customers)
+    got = {r.request_id: r.reason for r in out.collect()}
+    holder = {"c1": "111", "c2": "222", "c3": None}
+    want = {}
+    for _, rid, _, op, cid, _, mobile, _, _ in rows:
+        target = f"new-{rid}" if op == "add" else cid
+        m = (mobile or "").strip() or None
+        if op == "edit" and cid not in holder:
+            want[rid] = "not_found"
+        elif m is not None and any(v == m and k != target for k, v in holder.items()):
+            want[rid] = "mobile_taken"
+        else:
+            want[rid] = None
+            holder[target] = m
+    assert got == want
+    mobiles = [r.mobile for r in nxt.collect() if r.mobile is not None]
+    assert len(mobiles) == len(set(mobiles))
