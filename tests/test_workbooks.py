@@ -55,27 +55,54 @@ def test_catalog_round_trip_changes_only_defaults(spark, small_dir):
     products = Tables(spark, small_dir).products
     out, nxt = W.import_products(W.workbook_rows(files), products)
     counts = {r.action: r["count"] for r in out.groupBy("action").count().collect()}
-    # Unicode White_Space characters.
-    ws = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
-          + "\u2028\u2029\u202f\u205f\u3000")
+    ws = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
+        chr(c) for c in range(0x2000, 0x200B))
+    want = {"updated": 0, "inserted": 0, "error": 0}
+    for p in products.collect():
+        name = (p.name or "").strip(ws)
+        code = (p.barcode or "").strip(ws)
+        if code.endswith(".0") and code[:-2].isdigit():
+            code = code[:-2]
+        key = "error" if name == "" or name.lower() == "nan" else ("updated" if code else "inserted")
+        want[key] += 1
+    assert {k: counts.get(k, 0) for k in want} == want
+    before = {r.id: r for r in products.collect()}
+    for r in nxt.where(F.col("id").isin(list(before))).collect():
+        b = before[r.id]
+        assert r.default_discount == b.default_discount and r.is_active == b.is_active
+
+
+# Unicode White_Space characters.
+WS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+      + "\u2028\u2029\u202f\u205f\u3000")
 
-    def clean(code):
-        code = (code or "").strip(ws)
-        return code[:-2] if code.endswith(".0") and code[:-2].isdigit() else code
 
+def _clean(code):
+    code = (code or "").strip(WS)
+    return code[:-2] if code.endswith(".0") and code[:-2].isdigit() else code
+
+
+def test_round_trip_reproduces_columns_up_to_defaults(spark, small_dir):
+    rows = documents.catalog_export(spark, small_dir)
+    out_dir = tempfile.mkdtemp(prefix="catalog-")
+    documents.write_catalog_workbooks(rows, out_dir).collect()
+    files = spark.read.format("binaryFile").load(out_dir).withColumn(
+        "tenant_id", F.regexp_extract("path", r"/([^/]+)\.xlsx$", 1))
+    products = Tables(spark, small_dir).products
+    _, nxt = W.import_products(W.workbook_rows(files), products)
     before = products.collect()
     codes = {}
     for p in before:
-        codes.setdefault((p.tenant_id, clean(p.barcode)), []).append(p.id)
+        codes.setdefault((p.tenant_id, _clean(p.barcode)), []).append(p.id)
     after = {r.id: r for r in nxt.collect()}
     checked = 0
     for p in before:
-        code = clean(p.barcode)
-        name = (p.name or "").strip(ws)
+        code = _clean(p.barcode)
+        name = (p.name or "").strip(WS)
         if not code or len(codes[(p.tenant_id, code)]) > 1 or not name or name.lower() == "nan":
             continue
         r = after[p.id]
-        want = (name, code, (p.category or "").strip(ws), (p.brand or "").strip(ws), (p.unit or "").strip(ws) or "Pcs",
+        want = (name, code, (p.category or "").strip(WS), (p.brand or "").strip(WS), (p.unit or "").strip(WS) or "Pcs",
                 p.purchase_price if p.purchase_price is not None else D(0),
                 p.selling_price if p.selling_price is not None else D(0),
                 p.gst if p.gst is not None else D(5), p.opening_stock if p.opening_stock is not None else D(0),
