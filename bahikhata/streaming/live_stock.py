@@ -15,6 +15,7 @@ import json
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -116,6 +117,8 @@ def admitted_quantities(carts: DataFrame, products: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, folder: str, products: DataFrame, out_dir: str, checkpoint: str,
           max_files: int | None = None, available_now: bool = True):
+    # Every micro-batch joins the catalog; cache it instead of re-reading it.
+    products = products.select("tenant_id", "id", "opening_stock").persist(StorageLevel.MEMORY_AND_DISK)
     q = admitted_quantities(table_stream(spark, folder, "carts", max_files), products)
     return run(q, checkpoint, out_dir, available_now)
 
