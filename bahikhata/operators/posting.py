@@ -10,8 +10,10 @@ folds in order only what does:
 * A product is *short* when the summed demand of all remaining carts exceeds
   its stock. Lines on other products can never fail, so carts touching no
   short product are decided by expressions too.
-* Only carts touching a short product go through an ordered fold per shop
-  (``applyInPandas``), and the fold sees only their short lines.
+* Only carts touching a short product go through an ordered fold
+  (``applyInPandas``), which sees only their short lines: one fold per
+  shop, or, for shops with many contested lines, one per group of carts
+  linked through shared short products.
 """
 
 from __future__ import annotations
