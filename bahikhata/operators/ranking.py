@@ -55,7 +55,7 @@ def _range_numbering(df: DataFrame, by: list[str], order: list[Column], name: st
 
 
 def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "position",
-                partitions: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                partitions: int | None = None, hot_rows: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... within each ``by`` group following ``order``.
 
     ``order`` must be a total order within the group (end it with a unique
@@ -64,6 +64,7 @@ def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = HOT_GROUP_ROWS if hot_rows is None else hot_rows
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > hot_rows).select(*by)
     if not hot.limit(1).count():
@@ -71,4 +72,5 @@ def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "
     hot_keys = F.broadcast(hot)
     cold = _window_numbering(df.join(hot_keys, by, "left_anti"), by, order, name)
     warm = _range_numbering(df.join(hot_keys, by, "left_semi"), by, order, name, n)
-    return cold.unionByName(warm)
+    # The joins put the group keys first; restore the input's column order.
+    return cold.unionByName(warm).select(*df.columns, name)

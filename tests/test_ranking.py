@@ -28,3 +28,15 @@ def test_split_numbering_with_ties_on_repeated_rows(spark):
     want_hot = sorted(((f"k{i % 7}", i) for i in range(300)))
     assert [pos[("hot", i)] for _, i in want_hot] == list(range(1, 301))
     assert [pos[("cold", i)] for i in range(3)] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("job_name", ["sales_report", "master_list", "supplier_ledger", "purchase_report"])
+def test_reports_through_the_split_path_match_sql(spark, odd_dir, monkeypatch, job_name):
+    """Every shop counts as large: positions come from the range split."""
+    from bahikhata.operators import ranking
+    from bahikhata.plans import reports
+
+    from .conftest import assert_matches_sql
+    monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", 3)
+    assert_matches_sql(getattr(reports, job_name)(spark, odd_dir), odd_dir,
+                       getattr(reports, job_name.upper() + "_SQL"))
