@@ -30,13 +30,20 @@ def test_split_numbering_with_ties_on_repeated_rows(spark):
     assert [pos[("cold", i)] for i in range(3)] == [1, 2, 3]
 
 
-@pytest.mark.parametrize("job_name", ["sales_report", "master_list", "supplier_ledger", "purchase_report"])
-def test_reports_through_the_split_path_match_sql(spark, odd_dir, monkeypatch, job_name):
+SPLIT_JOBS = [("reports", "sales_report"), ("reports", "master_list"), ("reports", "supplier_ledger"),
+              ("reports", "purchase_report"), ("reports", "expense_report"), ("reports", "sales_for_date"),
+              ("reports", "supplier_payment_report"), ("reports", "activity_feed"), ("documents", "catalog_export"),
+              ("documents", "low_stock_export"), ("documents", "daily_summary_export")]
+
+
+@pytest.mark.parametrize("module,job_name", SPLIT_JOBS, ids=[j for _, j in SPLIT_JOBS])
+def test_reports_through_the_split_path_match_sql(spark, odd_dir, monkeypatch, module, job_name):
     """Every shop counts as large: positions come from the range split."""
+    import importlib
+
     from bahikhata.operators import ranking
-    from bahikhata.plans import reports
 
     from .conftest import assert_matches_sql
-    monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", 3)
-    assert_matches_sql(getattr(reports, job_name)(spark, odd_dir), odd_dir,
-                       getattr(reports, job_name.upper() + "_SQL"))
+    plans = importlib.import_module(f"bahikhata.plans.{module}")
+    monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", 2)
+    assert_matches_sql(getattr(plans, job_name)(spark, odd_dir), odd_dir, getattr(plans, job_name.upper() + "_SQL"))
