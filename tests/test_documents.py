@@ -88,3 +88,14 @@ def test_low_stock_and_day_workbooks_round_trip(spark, small_dir):
     books = D.write_daily_summary_workbooks(day, tempfile.mkdtemp(prefix="day-")).collect()
     shops = spark.read.parquet(os.path.join(small_dir, "tenants.parquet")).count()
     assert len(books) == shops and all(b.sheets == 4 for b in books)
+
+
+def test_multi_sheet_fallback_writes_every_sheet_as_text(spark, small_dir):
+    day = D.daily_summary_export(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="day-text-")
+    manifest = exports.write_shop_workbooks(day, out, exports.SUMMARY_SHEETS, row_limit=0).collect()
+    assert {m.format for m in manifest} == {"csv"}
+    counts = {r.sheet: r["count"] for r in day.groupBy("sheet").count().collect()}
+    for sheet, n in counts.items():
+        text = spark.read.option("header", True).csv(os.path.join(out, "text", sheet))
+        assert text.count() == n
