@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.money import dec, nz
 from ..session import ship_package
 from ..operators.reports import PAYMENT_MODES
-from .common import latest_by_key, run, table_stream
+from .common import compact, latest_by_key, newest_rows, run, table_stream
 
 OUTPUT_SCHEMA = "tenant_id string, product_id string, accepted_qty decimal(14,2)"
 STATE_SCHEMA = "sold string, seen string"
@@ -123,10 +123,16 @@ def start(spark: SparkSession, folder: str, products: DataFrame, out_dir: str, c
     return run(q, checkpoint, out_dir, available_now)
 
 
-def result(spark: SparkSession, out_dir: str, products: DataFrame) -> DataFrame:
+def compact_log(spark: SparkSession, out_dir: str, snapshot_root: str) -> int:
+    """Snapshot the newest sold quantity of every touched product."""
+    return compact(spark, out_dir, snapshot_root,
+                   lambda log: newest_rows(log, ["tenant_id", "product_id"], ["accepted_qty"]))
+
+
+def result(spark: SparkSession, out_dir: str, products: DataFrame, snapshot_root: str | None = None) -> DataFrame:
     """Every product with its live stock, accepted quantity and low flag."""
     try:
-        sold = latest_by_key(spark, out_dir, ["tenant_id", "product_id"], ["accepted_qty"])
+        sold = latest_by_key(spark, out_dir, ["tenant_id", "product_id"], ["accepted_qty"], snapshot_root)
     except Exception:
         sold = spark.createDataFrame([], "tenant_id string, product_id string, accepted_qty decimal(14,2)")
     p = products.select("tenant_id", F.col("id").alias("product_id"), "opening_stock", "minimum_stock", "is_active")
