@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..session import scratch_path
+
+
+def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to shared storage and read again, so that a lost executor costs no earlier work."""
+    path = scratch_path(spark, "llm")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
