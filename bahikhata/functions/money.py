@@ -43,10 +43,11 @@ def purchase_line_total(qty: Column, price: Column, discount: Column, gst_pct: C
 
     taxable = max(qty * price - discount, 0);
     total = round(taxable + taxable * gst / 100 + transport, 2).
-    Multiplying by 0.01 keeps the arithmetic decimal.
+    Multiplying by 0.01 keeps the arithmetic decimal, and the rate's own
+    width keeps every digit until the one rounding.
     """
     taxable = F.greatest(nz(qty) * nz(price) - nz(discount), F.lit(0))
-    return round2(taxable + taxable * nz(gst_pct) * F.lit("0.01").cast("decimal(3,2)")
+    return round2(taxable + taxable * nz(gst_pct).cast("decimal(5,2)") * F.lit("0.01").cast("decimal(3,2)")
                   + nz(transport))
 
 

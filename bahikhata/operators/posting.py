@@ -319,11 +319,16 @@ def accepted_lines(outcomes: DataFrame, carts: DataFrame) -> DataFrame:
         dec(sale_line_total(F.col("qty"), F.col("selling_price"), F.col("discount_amt")), 12).alias("total"))
 
 
-def lowered_stock(products: DataFrame, outcomes: DataFrame, carts: DataFrame) -> DataFrame:
-    """The next products table: stock lowered by accepted quantities."""
+def sold_quantities(outcomes: DataFrame, carts: DataFrame) -> DataFrame:
+    """``tenant_id, product_id, sold`` over all accepted requests."""
     a = outcomes.where(F.col("status") == "accepted").select("request_id")
-    used = _demand(carts).join(a, "request_id", "left_semi").groupBy("tenant_id", "product_id").agg(
+    return _demand(carts).join(a, "request_id", "left_semi").groupBy("tenant_id", "product_id").agg(
         F.sum("in_cart").alias("sold"))
+
+
+def lowered_stock(products: DataFrame, outcomes: DataFrame, carts: DataFrame) -> DataFrame:
+    """The next products table: stock lowered by accepted quantities."""
+    used = sold_quantities(outcomes, carts)
     j = products.join(used.withColumnRenamed("product_id", "id"), ["tenant_id", "id"], "left")
     return j.withColumn("opening_stock", dec(F.col("opening_stock") - nz("sold"), 12)).select(*products.columns)
 

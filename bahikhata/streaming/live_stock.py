@@ -1,144 +1,51 @@
-"""Live stock: till requests stream in and are admitted or rejected against
-each product's stock, in ``seq`` order per shop within a micro-batch and in
-arrival order across micro-batches, by the same rules as batch posting.
+"""Live stock: till requests stream into a log, and stock follows from it.
 
-State is kept per shop with ``applyInPandasWithState``: the quantity each
-touched product has sold, and the request ids of the last two days of
-arrivals, so a repeated delivery is admitted once even when its copies fall
-into different micro-batches. The read-back joins the newest sold quantity
-to the catalog and flags low stock.
+Every micro-batch appends the requests that it took. Reading back admits all
+distinct requests of the log in their own order by the rules of sale posting,
+so neither the order of arrival nor the age of a repeated delivery matters:
+the result is what posting the same requests at once gives.
 """
 
 from __future__ import annotations
 
-import json
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.money import dec, nz
-from ..session import ship_package
-from ..operators.reports import PAYMENT_MODES
-from .common import compact, latest_by_key, newest_rows, run, table_stream
-
-OUTPUT_SCHEMA = "tenant_id string, product_id string, accepted_qty decimal(14,2)"
-STATE_SCHEMA = "sold string, seen string"
-# How long a request id is remembered to drop repeated deliveries.
-DEDUP_SECONDS = 2 * 24 * 3600
-CENT = Decimal("0.01")
-
-
-def _d(x) -> Decimal:
-    if x is None or (isinstance(x, float) and pd.isna(x)):
-        return Decimal(0)
-    return Decimal(x)
-
-
-def _r2(x: Decimal) -> Decimal:
-    return x.quantize(CENT, rounding=ROUND_HALF_UP)
-
+from ..operators.posting import admit_sales, distinct_requests, sold_quantities
+from ..sources.tables import SCHEMAS
+from .common import compact, read_log, run, table_stream
 
-def _admit(cart: pd.DataFrame, sold: dict[str, Decimal]) -> bool:
-    """Apply the posting rules to one request; lowers ``sold`` stock if accepted."""
-    head = cart.iloc[0]
-    lines = cart[cart["line_no"].notna()]
-    if lines.empty:
-        return False
-    totals = [_r2(_d(q) * max(_d(p) - _d(dsc), Decimal(0)))
-              for q, p, dsc in zip(lines["qty"], lines["selling_price"], lines["discount_amt"])]
-    subtotal = sum(totals, Decimal(0))
-    tax = sum((t * _d(g) / 100 for t, g in zip(totals, lines["gst"])), Decimal(0))
-    grand = _r2(subtotal - min(_d(head["discount"]), subtotal) + tax)
-    mode = head["payment_mode"]
-    if mode == "Mixed" and abs(_d(head["cash_amount"]) + _d(head["upi_amount"]) - grand) > CENT:
-        return False
-    if any(_d(q) <= 0 or not own for q, own in zip(lines["qty"], lines["own"].fillna(False))):
-        return False
-    want: dict[str, Decimal] = {}
-    stock: dict[str, Decimal] = {}
-    for p, q, s in zip(lines["product_id"], lines["qty"], lines["opening_stock"]):
-        want[p] = want.get(p, Decimal(0)) + _d(q)
-        stock[p] = _d(s)
-    if any(q > stock[p] - sold.get(p, Decimal(0)) for p, q in want.items()):
-        return False
-    if mode not in PAYMENT_MODES:
-        return False
-    for p, q in want.items():
-        sold[p] = sold.get(p, Decimal(0)) + q
-    return True
 
+def start(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, max_files: int | None = None,
+          available_now: bool = True):
+    return run(table_stream(spark, folder, "carts", max_files), checkpoint, out_dir, available_now, "append")
 
-def _admit_batch(key, pdfs, state):
-    (tenant,) = key
-    if state.exists:
-        sold_s, seen_s = state.get
-        sold = {k: Decimal(v) for k, v in json.loads(sold_s).items()}
-        seen = json.loads(seen_s)
-    else:
-        sold, seen = {}, {}
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    touched: set[str] = set()
-    newest = max(seen.values(), default=0)
-    for rid, cart in pdf.sort_values(["seq", "request_id", "line_no"], kind="stable").groupby(
-            "request_id", sort=False):
-        arrived = int(pd.Timestamp(cart["received_at"].iloc[0]).timestamp())
-        newest = max(newest, arrived)
-        if rid in seen:
-            continue
-        seen[rid] = arrived
-        # A repeated delivery inside one batch repeats every line; keep one copy.
-        cart = cart.drop_duplicates(subset=["line_no"], keep="first")
-        before = dict(sold)
-        if _admit(cart, sold):
-            touched.update(p for p in sold if sold[p] != before.get(p))
-    seen = {k: v for k, v in seen.items() if v >= newest - DEDUP_SECONDS}
-    state.update((json.dumps({k: str(v) for k, v in sold.items()}), json.dumps(seen)))
-    if touched:
-        yield pd.DataFrame({"tenant_id": [tenant] * len(touched), "product_id": sorted(touched),
-                            "accepted_qty": [sold[p] for p in sorted(touched)]})
 
-
-def admitted_quantities(carts: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming sold quantity per touched product (update mode)."""
-    ship_package(carts.sparkSession)
-    lines = carts.select("request_id", "tenant_id", "seq", "received_at", "payment_mode", "discount",
-                         "cash_amount", "upi_amount", F.explode_outer("lines").alias("l")).select(
-        "request_id", "tenant_id", "seq", "received_at", "payment_mode", "discount", "cash_amount", "upi_amount",
-        "l.line_no", "l.product_id", "l.qty", "l.selling_price", "l.gst", "l.discount_amt")
-    p = products.select("tenant_id", F.col("id").alias("product_id"), F.lit(True).alias("own"), "opening_stock")
-    joined = lines.join(p, ["tenant_id", "product_id"], "left")
-    return joined.groupBy("tenant_id").applyInPandasWithState(
-        _admit_batch, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def start(spark: SparkSession, folder: str, products: DataFrame, out_dir: str, checkpoint: str,
-          max_files: int | None = None, available_now: bool = True):
-    # Every micro-batch joins the catalog; cache it instead of re-reading it.
-    products = products.select("tenant_id", "id", "opening_stock").persist(StorageLevel.MEMORY_AND_DISK)
-    q = admitted_quantities(table_stream(spark, folder, "carts", max_files), products)
-    return run(q, checkpoint, out_dir, available_now)
+def compact_log(spark: SparkSession, out_dir: str, snapshot_root: str) -> int:
+    """Snapshot the log with one row per request."""
+    return compact(spark, out_dir, snapshot_root, distinct_requests)
 
 
-def compact_log(spark: SparkSession, out_dir: str, snapshot_root: str) -> int:
-    """Snapshot the newest sold quantity of every touched product."""
-    return compact(spark, out_dir, snapshot_root,
-                   lambda log: newest_rows(log, ["tenant_id", "product_id"], ["accepted_qty"]))
+def logged_requests(spark: SparkSession, out_dir: str, snapshot_root: str | None = None) -> DataFrame:
+    """All requests so far; none before the first micro-batch has written."""
+    try:
+        return read_log(spark, out_dir, snapshot_root).drop("batch_id")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS["carts"])
 
 
 def result(spark: SparkSession, out_dir: str, products: DataFrame, snapshot_root: str | None = None) -> DataFrame:
     """Every product with its live stock, accepted quantity and low flag."""
-    try:
-        sold = latest_by_key(spark, out_dir, ["tenant_id", "product_id"], ["accepted_qty"], snapshot_root)
-    except Exception:
-        sold = spark.createDataFrame([], "tenant_id string, product_id string, accepted_qty decimal(14,2)")
+    carts = logged_requests(spark, out_dir, snapshot_root)
+    sold = sold_quantities(admit_sales(carts, products), carts)
     p = products.select("tenant_id", F.col("id").alias("product_id"), "opening_stock", "minimum_stock", "is_active")
     j = p.join(sold, ["tenant_id", "product_id"], "left")
-    stock = dec(nz("opening_stock") - nz("accepted_qty"), 12)
+    stock = dec(nz("opening_stock") - nz("sold"), 12)
     low = F.coalesce(F.col("is_active") & F.col("minimum_stock").isNotNull() & (stock <= F.col("minimum_stock")),
                      F.lit(False))
-    return j.select("tenant_id", "product_id", stock.alias("stock"),
-                    dec(nz("accepted_qty"), 12).alias("accepted_qty"), low.alias("is_low"))
+    return j.select("tenant_id", "product_id", stock.alias("stock"), dec(nz("sold"), 12).alias("accepted_qty"),
+                    low.alias("is_low"))

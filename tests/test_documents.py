@@ -71,6 +71,9 @@ def test_invoices_escape_and_layouts(spark, odd_dir):
     per = {r.layout: r["count"] for r in inv.groupBy("layout").count().collect()}
     assert per == {"80mm": bills, "A4": bills, "A5": bills}
     assert inv.where(F.col("html").contains("<script")).count() == 0
+    mixed = spark.read.parquet(os.path.join(odd_dir, "bills.parquet")).where("payment_mode = 'Mixed' and cash_amount > 0").first()
+    page = inv.where((F.col("bill_id") == mixed.id) & (F.col("layout") == "A4")).first().html
+    assert f"Payment: Mixed (cash {mixed.cash_amount}, UPI {mixed.upi_amount})" in page
 
 
 def test_low_stock_and_day_workbooks_round_trip(spark, small_dir):

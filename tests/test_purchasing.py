@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from bahikhata.functions.money import purchase_line_total
 from bahikhata.operators import purchasing as P
 from bahikhata.sources.tables import SCHEMAS
 
@@ -90,6 +91,26 @@ def test_amend_then_reverse(spark):
     assert {r.id: r.opening_stock for r in next_prod.collect()}["a"] == D("0.00")
 
 
+def test_amendment_without_a_quantity_changes_nothing(spark):
+    _, products = _masters(spark)
+    purchases = spark.createDataFrame([("p1", "t1", dt.date(2024, 1, 1), "s1", "a", D(10), D(50), D(0), D(0),
+                                        D(0), D(500), D(0), None, None)], SCHEMAS["purchases"])
+    req = spark.createDataFrame([("t1", "q1", 1, "p1", None)], "tenant_id string, request_id string, seq long, "
+                                "purchase_id string, new_quantity decimal(12,2)")
+    outcomes, next_p, next_prod = P.amend_purchase_quantity(req, purchases, products)
+    assert [r.status for r in outcomes.collect()] == ["bad_quantity"]
+    assert next_p.collect() == purchases.collect()
+    assert sorted(next_prod.collect()) == sorted(products.collect())
+
+
+def test_purchase_totals_round_once(spark):
+    lines = spark.createDataFrame([(D("99.61"), D("12.53"), D("1.50")), (D("1.00"), D("0.02"), D("0.25"))],
+                                  "q decimal(12,2), p decimal(12,2), g decimal(5,2)")
+    zero = F.lit(0).cast("decimal(12,2)")
+    got = lines.select(purchase_line_total(F.col("q"), F.col("p"), zero, F.col("g"), zero).alias("t")).collect()
+    assert [r.t for r in got] == [D("1266.83"), D("0.02")]
+
+
 def test_opening_balance_once_per_supplier(spark):
     purchases = spark.createDataFrame([("p1", "t1", dt.date(2024, 1, 1), "s2", None, D(0), D(0), D(0), D(0), D(0),
                                         D(50), D(0), None, None)], SCHEMAS["purchases"])

@@ -106,15 +106,15 @@ def test_stream_stock_equals_batch_posting(spark, request, which):
 def test_stream_stock_restart_counts_each_request_once(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="stream-")
     all_dir, live = os.path.join(root, "all"), os.path.join(root, "live")
-    # Requests arrive in seq order (the odd table is stored shuffled).
-    _split(odd_dir, all_dir, ["carts"], 6, order_by="seq")
+    # The odd table is stored shuffled, so requests arrive out of their order.
+    _split(odd_dir, all_dir, ["carts"], 6)
     out, ck, snaps = os.path.join(root, "log"), os.path.join(root, "ck"), os.path.join(root, "snapshots")
     products = Tables(spark, odd_dir).products
     _stage(all_dir, live, ["carts"], 3)
-    live_stock.start(spark, live, products, out, ck, max_files=1).awaitTermination()
+    live_stock.start(spark, live, out, ck, max_files=1).awaitTermination()
     live_stock.compact_log(spark, out, snaps)
     _stage(all_dir, live, ["carts"], 10)
-    live_stock.start(spark, live, products, out, ck, max_files=1).awaitTermination()
+    live_stock.start(spark, live, out, ck, max_files=1).awaitTermination()
     want = _batch_stock(spark, odd_dir)
     got = {(r.tenant_id, r.product_id): r.stock for r in live_stock.result(spark, out, products, snaps).collect()}
     assert got == want
