@@ -60,8 +60,9 @@ def identify(spark: SparkSession, docs: DataFrame, training: Column) -> DataFram
     known = F.coalesce(training & F.col("lang").isNotNull(), F.lit(False))
     rows = stored(spark, docs.select("doc_id", "text", letters.alias("letters"), known.alias("known"))
                   .mapInArrow(score, "doc_id long, known boolean, lang_pred string, score double, entropy double"))
+    # One row per learnt language.
     limits = (rows.filter("known").groupBy("lang_pred")
               .agg(F.percentile_approx("entropy", 1 - REJECTED, 10000).alias("limit")))
-    return rows.join(limits, "lang_pred", "left").select(
+    return rows.join(F.broadcast(limits), "lang_pred", "left").select(
         "doc_id", "lang_pred", "score", "entropy",
         F.coalesce(F.col("entropy") <= F.col("limit"), F.lit(False)).alias("accepted"))

@@ -18,14 +18,15 @@ from .words import slices
 TRUSTED, PRIOR = 0.995, 100
 
 
-def gram_costs(spark: SparkSession, trusted: DataFrame) -> np.ndarray:
-    """Minus log probability of every gram in trusted text (``label, text``)."""
+def gram_costs(spark: SparkSession, docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """Minus log probability, in trusted text (``label, text``), of every gram that ``docs`` have."""
     counts = stored(spark, count_grams(trusted.withColumn("label", F.lit("")), WRITING).select("gram", "n"))
+    asked = stored(spark, count_grams(docs.select(F.lit("").alias("label"), "text"), WRITING).select("gram"))
     costs = np.zeros((GRAMS, 1), np.float32)
     if counts.isEmpty():
         return costs
-    rows = modified_kneser_ney(counts, spark.range(GRAMS).toDF("gram")).toPandas()  # 2**20 rows
-    costs[rows["gram"].to_numpy(), 0] = -np.log(rows["p"].to_numpy())
+    rows = modified_kneser_ney(counts, asked).toArrow()  # at most 2**20 rows
+    costs[np.asarray(rows["gram"]), 0] = -np.log(np.asarray(rows["p"]))
     return costs
 
 
@@ -41,7 +42,7 @@ def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int =
     documents there is no limit and every other text is kept.
     """
     trusted = labels.filter("quality = 1")
-    shared = spark.sparkContext.broadcast(gram_costs(spark, labelled_sample(docs, trusted, "quality", sample)))
+    shared = spark.sparkContext.broadcast(gram_costs(spark, docs, labelled_sample(docs, trusted, "quality", sample)))
 
     def cost(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
