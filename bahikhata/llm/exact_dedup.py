@@ -58,7 +58,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, index: str, buckets: int =
 
 def without_copies(spark: SparkSession, docs: DataFrame, index: str) -> DataFrame:
     """The documents that stay of ``docs``, all columns as they are: one of each text that ``index`` did not have."""
-    kept = deduplicate(spark, docs, index).filter("kept").select("text_sha256", "keep_id")
-    rows = docs.select(F.struct("*").alias("row"), text_digest().alias("text_sha256")).join(kept, "text_sha256")
-    own = rows.filter(F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
-    return own.groupBy("text_sha256").agg(F.first("row").alias("row")).select("row.*")
+    def named(doc_id: str) -> Column:
+        return F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("id")
+
+    # Joined by text and id, so that the copies of a frequent text spread over all tasks.
+    kept = deduplicate(spark, docs, index).filter("kept").select("text_sha256", named("keep_id"))
+    rows = docs.select(F.struct("*").alias("row"), text_digest().alias("text_sha256"), named("doc_id"))
+    return rows.join(kept, ["text_sha256", "id"]).groupBy("text_sha256", "id").agg(F.first("row").alias("row")).select("row.*")
