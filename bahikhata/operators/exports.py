@@ -10,6 +10,7 @@ are written as delimited text by Spark's own writer instead.
 from __future__ import annotations
 
 import os
+import uuid
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fmt import date_text, money_text, text_or_empty
-from ..session import ship_package
+from ..session import scratch_path, ship_package
 from ..sources.workbook import SHEET_ROW_LIMIT, xlsx_bytes
 from .feeds import FEED_COLUMNS
 from .ranking import number_rows
@@ -108,7 +109,7 @@ WRITE_SCHEMA = "tenant_id string, format string, path string, sheets int, rows l
 
 
 def write_shop_workbooks(rows: DataFrame, out_dir: str, headers: dict[str, list[str]],
-                         row_limit: int = SHEET_ROW_LIMIT - 1) -> DataFrame:
+                         row_limit: int = SHEET_ROW_LIMIT - 1, shops: DataFrame | None = None) -> DataFrame:
     """Write one workbook per shop from (tenant_id, sheet, row_no, cells).
 
     ``headers`` gives each sheet's columns in order (and the sheet order);
@@ -116,9 +117,14 @@ def write_shop_workbooks(rows: DataFrame, out_dir: str, headers: dict[str, list[
     A shop whose largest sheet has more rows than a sheet holds is written as
     delimited text instead, one folder per sheet, by Spark's own writer, so
     the task building a workbook never holds more than a sheet's rows.
-    Returns one row per shop written: path, sheets and rows.
+    Of ``shops`` (``tenant_id``), those without rows get a workbook of headers.
+    The files are written once, here. Returns one row per shop written: path,
+    sheets and rows.
     """
     ship_package(rows.sparkSession)
+    if shops is not None:
+        without = shops.select("tenant_id").distinct().join(rows, "tenant_id", "left_anti")
+        rows = rows.unionByName(without, allowMissingColumns=True)
     # The rows feed the size check, the workbooks and the text fallback.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     order = list(headers)
@@ -142,23 +148,34 @@ def write_shop_workbooks(rows: DataFrame, out_dir: str, headers: dict[str, list[
                                             else "file://" + os.path.abspath(out_dir))
         fs.create_dir(root, recursive=True)
         path = f"{root.rstrip('/')}/{tenant}.xlsx"
-        with fs.open_output_stream(path) as fh:
+        part = f"{root.rstrip('/')}/.{tenant}-{uuid.uuid4().hex}"  # another attempt of this task may be writing too
+        with fs.open_output_stream(part) as fh:
             fh.write(xlsx_bytes(sheets))
+        fs.move(part, path)
         return pd.DataFrame({"tenant_id": [tenant], "format": ["xlsx"], "path": [path],
-                             "sheets": [len(sheets)], "rows": [int(len(pdf))]})
+                             "sheets": [len(sheets)], "rows": [int(pdf["sheet"].notna().sum())]})
 
     books = fits.groupBy("tenant_id").applyInPandas(write, WRITE_SCHEMA)
     text_dir = out_dir.rstrip("/") + "/text"
     if not big.limit(1).count():
-        return books
+        return _written(books, rows)
     for name, cols in headers.items():
         part = rows.join(big.select("tenant_id"), "tenant_id", "left_semi").where(F.col("sheet") == name)
-        part.select("tenant_id", "row_no", *[F.col("cells").getItem(c).alias(c) for c in cols]).write.mode(
+        part.select("tenant_id", "row_no", F.coalesce(F.col("cells").getItem(cols[0]), F.col("cells").getItem("Info")).alias(cols[0]),
+                    *[F.col("cells").getItem(c).alias(c) for c in cols[1:]]).write.mode(
             "append").partitionBy("tenant_id").option("header", True).csv(f"{text_dir}/{name}")
     text = big.select("tenant_id", F.lit("csv").alias("format"),
                       F.concat(F.lit(text_dir + "/<sheet>/tenant_id="), F.col("tenant_id")).alias("path"),
                       F.col("_sheets").cast("int").alias("sheets"), F.col("_rows").alias("rows"))
-    return books.unionByName(text)
+    return _written(books.unionByName(text), rows)
+
+
+def _written(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Writes the files by storing their list, and releases the ``rows``."""
+    path = scratch_path(files.sparkSession, "written-files")
+    files.write.parquet(path)
+    rows.unpersist()
+    return files.sparkSession.read.schema(files.schema).parquet(path)
 
 
 def export_report(report: DataFrame, out_dir: str, sheet: str, columns: list[str],
@@ -176,21 +193,18 @@ def export_report(report: DataFrame, out_dir: str, sheet: str, columns: list[str
         "tenant_id", "format", "path", "rows")
 
 
-def publish_snapshot(feed: DataFrame, out_dir: str) -> None:
-    """Replace the published feed of each shop present in ``feed``.
+def publish_snapshot(feed: DataFrame, shops: DataFrame, out_dir: str) -> None:
+    """Replace the published feed of each of ``shops`` (``tenant_id``).
 
-    Written partitioned by shop with dynamic partition overwrite: a shop's
-    folder is replaced only when the feed has rows for it, so one shop's
-    snapshot never replaces another's and a rerun leaves the same rows.
+    Written partitioned by shop with dynamic partition overwrite, so shops
+    outside ``shops`` keep what they have. A shop without feed rows, such as
+    one that switched the feed off, gets one row without a section in place
+    of its earlier feed; readers leave that row out.
     """
-    spark = feed.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        feed.select(*FEED_COLUMNS).write.mode("overwrite").partitionBy("tenant_id").parquet(out_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    empty = shops.select("tenant_id").distinct().join(feed, "tenant_id", "left_anti")
+    (feed.select(*FEED_COLUMNS).unionByName(empty, allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tenant_id").parquet(out_dir))
 
 
 def read_snapshot(spark, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*FEED_COLUMNS)
+    return spark.read.parquet(out_dir).where(F.col("section").isNotNull()).select(*FEED_COLUMNS)

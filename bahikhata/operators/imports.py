@@ -10,6 +10,8 @@ same job writes the same ids.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +127,9 @@ def _customer_fold(pdf: pd.DataFrame) -> pd.DataFrame:
     for inserts, and trimmed mobile).
     """
     holders = pdf[pdf["rec"] == "holder"]
-    owner = {m: c for c, m in zip(holders["target"], holders["mobile"]) if m}
+    owners = defaultdict(set)
+    for c, m in zip(holders["target"], holders["mobile"]):
+        owners[m].add(c)
     mobile_of = {c: m for c, m in zip(holders["target"], holders["mobile"])}
     rows = pdf[pdf["rec"] == "row"].sort_values(["uploaded_at", "file_id", "item_no"], kind="stable")
     out = []
@@ -133,15 +137,12 @@ def _customer_fold(pdf: pd.DataFrame) -> pd.DataFrame:
         target = r.target if isinstance(r.target, str) else None
         key = target if target else f"new:{r.file_id}:{r.item_no}"
         m = r.mobile if isinstance(r.mobile, str) and r.mobile else None
-        if m is not None and owner.get(m) not in (None, key):
+        if m is not None and owners[m] - {key}:
             out.append((r.file_id, r.item_no, r.tenant_id, "error", None))
             continue
-        old = mobile_of.get(key)
-        if old and owner.get(old) == key:
-            del owner[old]
+        owners[mobile_of.get(key)].discard(key)
         mobile_of[key] = m
-        if m is not None:
-            owner[m] = key
+        owners[m].add(key)
         out.append((r.file_id, r.item_no, r.tenant_id, "updated" if target else "inserted", target))
     return pd.DataFrame(out, columns=["file_id", "item_no", "tenant_id", "action", "customer_id"])
 

@@ -9,6 +9,8 @@ rows get ids derived from the request, so a rerun writes the same ids.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,21 +87,20 @@ def _mobile_fold(pdf: pd.DataFrame) -> pd.DataFrame:
     """Apply one shop's customer requests in ``seq`` order, keeping each
     mobile with one customer; rows of kind ``holder`` seed who holds what."""
     holders = pdf[pdf["rec"] == "holder"]
-    owner = {m: c for c, m in zip(holders["target"], holders["mobile"]) if isinstance(m, str)}
+    owners = defaultdict(set)
+    for c, m in zip(holders["target"], holders["mobile"]):
+        owners[m].add(c)
     mobile_of = {c: m for c, m in zip(holders["target"], holders["mobile"])}
     out_ids, clashes = [], []
     for r in pdf[pdf["rec"] == "req"].sort_values(["seq", "request_id"], kind="stable").itertuples(index=False):
         m = r.mobile if isinstance(r.mobile, str) else None
-        if m is not None and owner.get(m) not in (None, r.target):
+        if m is not None and owners[m] - {r.target}:
             out_ids.append(r.request_id)
             clashes.append(True)
             continue
-        old = mobile_of.get(r.target)
-        if isinstance(old, str) and owner.get(old) == r.target:
-            del owner[old]
+        owners[mobile_of.get(r.target)].discard(r.target)
         mobile_of[r.target] = m
-        if m is not None:
-            owner[m] = r.target
+        owners[m].add(r.target)
         out_ids.append(r.request_id)
         clashes.append(False)
     return pd.DataFrame({"request_id": out_ids, "clash": clashes})
@@ -120,7 +121,7 @@ def customer_changes(requests: DataFrame, customers: DataFrame) -> tuple[DataFra
                "is_active": F.when(add, F.lit(True)).otherwise(F.coalesce(F.col("is_active"), F.lit(True)))}
     known = customers.select("tenant_id", F.col("id").alias("customer_id"), F.lit(True).alias("_k"))
     valid = requests.join(known, ["tenant_id", "customer_id"], "left").where(
-        nonblank_or_null(F.col("name")).isNotNull() & (add | F.col("_k").isNotNull()))
+        nonblank_or_null(F.col("name")).isNotNull() & (add | ((F.col("op") == "edit") & F.col("_k").isNotNull())))
     req = valid.select(F.lit("req").alias("rec"), "tenant_id", "request_id", "seq",
                        F.when(add, _new_id("customer")).otherwise(F.col("customer_id")).alias("target"),
                        nonblank_or_null(F.col("mobile")).alias("mobile"))

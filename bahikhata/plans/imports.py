@@ -8,10 +8,15 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import imports
 from ..sources import tally
 from ..sources.tables import Tables
+from . import changes
+
+#: Date of the purchases that record imported opening balances.
+OPENING_DATE = "2024-12-31"
 
 STOCK_COLUMNS = ["file_id", "tenant_id", "item_no", "name", "unit", "opening_stock", "purchase_price",
                  "selling_price", "gst", "warnings"]
@@ -40,19 +45,20 @@ def import_file_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_stock_items(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    out = imports.import_stock_items(tally.stock_items(_parsed(spark, folder)), t.products)
+    out = changes.import_stock_items(tally.stock_items(_parsed(spark, folder)), t.products)
     return out.drop("uploaded_at")
 
 
 def import_supplier_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    out = imports.import_supplier_ledgers(tally.ledgers(_parsed(spark, folder)), t.suppliers, t.purchases)
-    return out.select("file_id", "item_no", "tenant_id", "action", "supplier_id", "opening_balance_added")
+    out = changes.import_supplier_ledgers(tally.ledgers(_parsed(spark, folder)), t.suppliers, t.purchases, OPENING_DATE)
+    return out.select("file_id", "item_no", "tenant_id", "action",
+                      F.when(F.col("action") == "updated", F.col("supplier_id")).alias("supplier_id"), "opening_balance_added")
 
 
 def import_customer_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return imports.import_customer_ledgers(tally.ledgers(_parsed(spark, folder)), t.customers)
+    return changes.import_customer_ledgers(tally.ledgers(_parsed(spark, folder)), t.customers)
 
 
 def import_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.text import sql_ustrip
 from ..operators import catalog, quality, tenancy
 from ..sources.tables import SCHEMAS, TABLE_NAMES, Tables, read_table
+from . import changes
 from .reports import AS_OF
 
 
@@ -62,7 +63,7 @@ FROM c WHERE barcode <> '' GROUP BY 1, 2 HAVING count(*) >= 2
 
 
 def backfill_barcodes(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.backfill_barcodes(Tables(spark, folder).products)
+    return changes.backfill_barcodes(Tables(spark, folder).products)
 
 
 BACKFILL_BARCODES_SQL = f"""

@@ -41,13 +41,19 @@ def test_catalog_workbooks_round_trip(spark, odd_dir):
         assert body == expected[tenant]
 
 
-def test_snapshot_rerun_is_idempotent(spark, small_dir):
+def test_snapshot_replaces_the_feed_of_its_shops(spark, small_dir):
     from bahikhata.plans.reports import activity_feed
     feed = activity_feed(spark, small_dir)
+    shops = feed.select("tenant_id").distinct()
     out = os.path.join(tempfile.mkdtemp(prefix="snapshot-"), "feed")
-    exports.publish_snapshot(feed, out)
-    exports.publish_snapshot(feed, out)
-    assert exports.read_snapshot(spark, out).count() == feed.count()
+    for _ in range(2):
+        exports.publish_snapshot(feed, shops, out)
+        assert exports.read_snapshot(spark, out).count() == feed.count()
+    off = shops.orderBy("tenant_id").first().tenant_id
+    exports.publish_snapshot(feed.limit(0), shops.where(F.col("tenant_id") == off), out)
+    left = exports.read_snapshot(spark, out)
+    assert left.count() == feed.where(F.col("tenant_id") != off).count()
+    assert not left.where(F.col("tenant_id") == off).count()
 
 
 def test_report_export_falls_back_to_text(spark, small_dir):
