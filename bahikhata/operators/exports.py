@@ -22,7 +22,7 @@ from ..functions.fmt import date_text, money_text, text_or_empty
 from ..session import scratch_path, ship_package
 from ..sources.workbook import SHEET_ROW_LIMIT, xlsx_bytes
 from .feeds import FEED_COLUMNS
-from .ranking import number_rows
+from .ranking import leading, number_rows
 from .reports import daily_net, on_day, purchase_report, sales_report
 from .reports import low_stock as low_stock_rows
 
@@ -48,7 +48,7 @@ EMPTY_SECTION_INFO = {
 def catalog_export(products: DataFrame) -> DataFrame:
     """Every product, active or not, in the ten columns the import reads."""
     rows = products.select(F.col("id").alias("product_id"), "tenant_id", *IMPORT_COLUMNS)
-    numbered = number_rows(rows, ["tenant_id"], [F.col("name").asc(), F.col("product_id").asc()])
+    numbered = number_rows(rows, ["tenant_id"], leading("name"), [F.col("name").asc(), F.col("product_id").asc()])
     return numbered.select("product_id", "tenant_id", "position", *IMPORT_COLUMNS)
 
 
@@ -56,7 +56,7 @@ def low_stock_export(products: DataFrame) -> DataFrame:
     """The low-stock download rows with text cells and each shop's count."""
     low = low_stock_rows(products)
     counts = low.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("shop_count"))
-    numbered = number_rows(low, ["tenant_id"], [F.col("name").asc(), F.col("product_id").asc()], "row_no")
+    numbered = number_rows(low, ["tenant_id"], leading("name"), [F.col("name").asc(), F.col("product_id").asc()], "row_no")
     return numbered.join(counts, "tenant_id", "inner").select(
         "tenant_id", "row_no", "product_id", text_or_empty("name").alias("name"),
         text_or_empty("category").alias("category"), text_or_empty("brand").alias("brand"),
@@ -88,7 +88,8 @@ def daily_summary_export(tenants, bills, purchases, suppliers, products, expense
             ("Date", date_text("purchase_date")), ("Supplier", text_or_empty("supplier")),
             ("Product", text_or_empty("product")), ("Qty", money_text("quantity", False)),
             ("Amount", money_text("total_amount", False))]).alias("cells"))
-    spend = number_rows(expenses.where(on_day("expense_date", day)), ["tenant_id"], [F.col("id").asc()], "row_no")
+    spend = number_rows(expenses.where(on_day("expense_date", day)), ["tenant_id"], leading("id"), [F.col("id").asc()],
+                        "row_no")
     spend = spend.select("tenant_id", F.lit("Expenses").alias("sheet"), "row_no", _cells([
         ("Date", date_text("expense_date")), ("Type", text_or_empty("expense_type")),
         ("Amount", money_text("amount", False)), ("Remarks", text_or_empty("remarks"))]).alias("cells"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import dec
-from .ranking import number_rows
+from .ranking import BILL_MINUTE, leading, number_rows
 from .reports import daily_net, on_day
 
 FEED_COLUMNS = ["tenant_id", "section", "position", "item", "party", "mode", "quantity", "amount"]
@@ -41,7 +41,8 @@ def activity_feed(tenants, bills, purchases, suppliers, products, expenses, day)
     sales = bills.where(on_day("bill_date", day)).join(shops, "tenant_id", "left_semi").select(
         "tenant_id", "id", F.col("bill_number").alias("item"), F.col("customer_name").alias("party"),
         F.col("payment_mode").alias("mode"), F.col("grand_total").alias("amount"))
-    sales = number_rows(sales, ["tenant_id"], [F.col("item").desc(), F.col("id").asc()])
+    sales = number_rows(sales, ["tenant_id"], leading("item", BILL_MINUTE), [F.col("item").desc(), F.col("id").asc()],
+                        descending=True)
 
     sup = suppliers.select("tenant_id", F.col("id").alias("supplier_id"), F.col("name").alias("s_name"))
     prod = products.select("tenant_id", F.col("id").alias("product_id"), F.col("name").alias("p_name"))
@@ -50,11 +51,11 @@ def activity_feed(tenants, bills, purchases, suppliers, products, expenses, day)
             .select("tenant_id", "id", F.coalesce("p_name", F.lit("")).alias("item"),
                     F.coalesce("s_name", F.lit("")).alias("party"), "quantity",
                     F.col("total_amount").alias("amount")))
-    buys = number_rows(buys, ["tenant_id"], [F.col("id").desc()])
+    buys = number_rows(buys, ["tenant_id"], leading("id"), [F.col("id").desc()], descending=True)
 
     spend = expenses.where(on_day("expense_date", day)).join(shops, "tenant_id", "left_semi").select(
         "tenant_id", "id", F.col("expense_type").alias("item"), F.col("remarks").alias("party"), "amount")
-    spend = number_rows(spend, ["tenant_id"], [F.col("id").asc()])
+    spend = number_rows(spend, ["tenant_id"], leading("id"), [F.col("id").asc()])
 
     return (_shape(totals, "totals").unionByName(_shape(sales, "sales"))
             .unionByName(_shape(buys, "purchases")).unionByName(_shape(spend, "expenses")))

@@ -3,30 +3,27 @@ capturing new buyers and replaying supplier payments.
 
 Admission is ordered: a rejected request consumes nothing, so a running sum
 of demand is not enough (against a stock of 5, carts of 3, 4 and 2 give
-accept, reject, accept). The job decides in bulk what needs no order and
-folds in order only what does:
+accept, reject, accept). The job decides without order what needs none:
 
 * Carts that fail a rule independent of stock are rejected by expressions.
 * A product is *short* when the summed demand of all remaining carts exceeds
-  its stock. Lines on other products can never fail, so carts touching no
-  short product are decided by expressions too.
-* Only carts touching a short product go through an ordered fold
-  (``applyInPandas``), which sees only their short lines: one fold per
-  shop, or, for shops with many contested lines, one per group of carts
-  linked through shared short products.
+  its stock. Lines on other products can never fail.
+
+Carts that touch a short product are decided in passes over all of them at
+once. A cart that fits even if every open cart ahead of it is accepted, is
+accepted; one that exceeds what the accepted carts ahead have left, is
+rejected. The first open cart of a shop is always one or the other.
 """
 
 from __future__ import annotations
 
-import decimal
+from functools import reduce
 
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import dec, nz, round2, sale_line_total
-from ..session import checkpoint_root, ship_package
+from ..session import checkpoint_root
 from ..functions.text import ustrip
 from .catalog import distinct_requests
 from .reports import PAYMENT_MODES
@@ -159,92 +156,41 @@ def priced_requests(carts: DataFrame, products: DataFrame) -> DataFrame:
         "mode_ok", F.coalesce(F.col("payment_mode").isin(PAYMENT_MODES), F.lit(False)))
 
 
-FOLD_SCHEMA = "request_id string, reason string"
-
+def _admit_contested(lines: DataFrame) -> DataFrame:
+    """``request_id, verdict`` of carts that compete for short products.
 
-def _admit_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ordered admission of one group of a shop's carts over its short products.
-
-    Rows are (request_id, seq, mode_ok, product_id, in_cart, stock); a cart is
-    rejected when any of its short lines exceeds the stock left, else when
-    its mode is unknown; only accepted carts lower stock.
-    """
-    stock: dict[str, decimal.Decimal] = {}
-    for pid, s in zip(pdf["product_id"], pdf["stock"]):
-        stock[pid] = s
-    out_ids, out_reasons = [], []
-    pdf = pdf.sort_values(["seq", "request_id"], kind="stable")
-    for rid, cart in pdf.groupby("request_id", sort=False):
-        short = any(q > stock[p] for p, q in zip(cart["product_id"], cart["in_cart"]))
-        if short:
-            reason = "insufficient_stock"
-        elif not bool(cart["mode_ok"].iloc[0]):
-            reason = "bad_mode"
-        else:
-            reason = None
-            for p, q in zip(cart["product_id"], cart["in_cart"]):
-                stock[p] = stock[p] - q
-        out_ids.append(rid)
-        out_reasons.append(reason)
-    return pd.DataFrame({"request_id": out_ids, "reason": out_reasons})
-
-
-# A shop folds its contested carts in one task up to this many lines; above
-# it the carts are split into independent groups first.
-FOLD_GROUP_LINES = 200_000
-# Rounds of label propagation tried before a shop falls back to one fold.
-PROPAGATION_ROUNDS = 8
-
-
-def _propagate(edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One round of min-label propagation over cart-product edges."""
-    per_cart = edges.join(labels, ["tenant_id", "product_id"]).groupBy("tenant_id", "request_id").agg(
-        F.min("label").alias("label"))
-    per_product = edges.join(per_cart, ["tenant_id", "request_id"]).groupBy("tenant_id", "product_id").agg(
-        F.min("label").alias("label"))
-    return per_cart, per_product
-
-
-def _with_fold_groups(short_lines: DataFrame) -> DataFrame:
-    """Add ``_group``: the independent fold group of each contested line.
-
-    Carts that share no short product, directly or through other carts,
-    cannot affect each other, so each connected component of the graph of
-    carts and short products can be folded on its own. Components are found
-    by min-label propagation, and only for shops with more than
-    ``FOLD_GROUP_LINES`` contested lines; a shop whose labels have not
-    settled after ``PROPAGATION_ROUNDS`` rounds keeps a single group, which
-    is always correct.
+    ``lines`` has one row per cart and short product: tenant_id, request_id,
+    seq, mode_ok, product_id, in_cart, stock. The verdict is ``accepted``,
+    ``insufficient_stock`` or ``bad_mode``; only accepted carts lower stock.
     """
-    sizes = short_lines.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("_n"))
-    big = sizes.where(F.col("_n") > FOLD_GROUP_LINES).select("tenant_id")
-    if not big.limit(1).count():
-        return short_lines.withColumn("_group", F.lit(""))
-    checkpoint_root(short_lines.sparkSession)
-    big_keys = F.broadcast(big)
-    edges = short_lines.join(big_keys, "tenant_id", "left_semi").select("tenant_id", "request_id",
-                                                                        "product_id").distinct()
-    labels = edges.select("tenant_id", "product_id", F.col("product_id").alias("label")).distinct()
-    for i in range(PROPAGATION_ROUNDS):
-        per_cart, labels = _propagate(edges, labels)
-        if i % 3 == 2:
-            labels = labels.checkpoint()
-    per_cart, again = _propagate(edges, labels)
-    unsettled = (labels.join(again.withColumnRenamed("label", "next"), ["tenant_id", "product_id"])
-                 .where(F.col("label") != F.col("next")).select("tenant_id").distinct())
-    groups = per_cart.join(unsettled, "tenant_id", "left_anti").withColumnRenamed("label", "_group")
-    return short_lines.join(groups, ["tenant_id", "request_id"], "left").withColumn(
-        "_group", F.coalesce(F.col("_group"), F.lit("")))
+    ahead = Window.partitionBy("tenant_id", "product_id").orderBy(
+        F.col("seq").asc_nulls_last(), "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    cart = Window.partitionBy("tenant_id", "request_id")
+    is_open = F.col("verdict").isNull()
+    state = lines.withColumn("stock", dec("stock", 24)).withColumn("verdict", F.lit(None).cast("string"))
+    decided = []
+    while True:
+        taken = F.sum(F.when(F.col("verdict") == "accepted", F.col("in_cart"))).over(ahead)
+        queued = F.sum(F.when(is_open & F.col("mode_ok"), F.col("in_cart"))).over(ahead)
+        state = state.select(
+            "tenant_id", "request_id", "seq", "mode_ok", "product_id", "in_cart", "verdict",
+            dec(F.col("stock") - nz(taken), 24).alias("stock"), nz(queued).alias("queued")).where(is_open)
+        state = state.select(
+            "tenant_id", "request_id", "seq", "mode_ok", "product_id", "in_cart", "stock",
+            F.when(F.max(F.col("in_cart") > F.col("stock")).over(cart), "insufficient_stock")
+            .when(F.min(F.col("queued") + F.col("in_cart") <= F.col("stock")).over(cart),
+                  F.when(F.col("mode_ok"), "accepted").otherwise("bad_mode")).alias("verdict")).checkpoint()
+        decided.append(state.where(~is_open).select("request_id", "verdict").distinct())
+        if state.where(is_open).isEmpty():
+            return reduce(DataFrame.unionByName, decided)
+        state = state.where(is_open | (F.col("verdict") == "accepted"))
 
 
 def admit_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Outcome per distinct request: accepted, or rejected with the first
     failing reason, admitting in ``seq`` order per shop against live stock."""
-    ship_package(carts.sparkSession)
-    # Priced requests and contested lines feed both the size check of the
-    # fold groups and the final plan; persisting them evaluates each once (a
-    # lost block is recomputed from the same deterministic lineage).
-    req = priced_requests(carts, products).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(carts.sparkSession)
+    req = priced_requests(carts, products).checkpoint()
     demand = _demand(carts)
     stock = products.select("tenant_id", F.col("id").alias("product_id"),
                             dec(nz("opening_stock"), 14).alias("stock"))
@@ -255,16 +201,12 @@ def admit_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
     total_demand = cdemand.groupBy("tenant_id", "product_id").agg(F.sum("in_cart").alias("want"))
     short = (total_demand.join(stock, ["tenant_id", "product_id"], "inner")
              .where(F.col("want") > F.col("stock")).select("tenant_id", "product_id", "stock"))
-    short_lines = cdemand.join(short, ["tenant_id", "product_id"], "inner").select(
-        "tenant_id", "request_id", "seq", "mode_ok", "product_id", dec(F.col("in_cart"), 14).alias("in_cart"), "stock"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    folded = _with_fold_groups(short_lines) \
-        .groupBy("tenant_id", "_group").applyInPandas(_admit_in_order, FOLD_SCHEMA) \
-        .withColumn("_folded", F.lit(True))
-    j = req.join(folded, "request_id", "left")
+    contested = _admit_contested(cdemand.join(short, ["tenant_id", "product_id"], "inner").select(
+        "tenant_id", "request_id", "seq", "mode_ok", "product_id", dec(F.col("in_cart"), 14).alias("in_cart"), "stock"))
+    j = req.join(contested, "request_id", "left")
     reason = F.coalesce(F.col("static_reason"),
-                        F.when(F.col("_folded"), F.col("reason"))
-                        .otherwise(F.when(~F.col("mode_ok"), F.lit("bad_mode"))))
+                        F.when(F.col("verdict") != "accepted", F.col("verdict")),
+                        F.when(F.col("verdict").isNull() & ~F.col("mode_ok"), F.lit("bad_mode")))
     j = j.withColumn("final_reason", reason)
     ok = F.col("final_reason").isNull()
     return j.select(

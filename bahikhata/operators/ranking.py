@@ -1,76 +1,42 @@
-"""Numbering rows within a group at any group size.
+"""Numbering rows within a group of any size.
 
-Reports number each shop's rows in report order. A window partitioned by
-shop puts a whole shop into one task, which is right for ordinary shops but
-not for a chain shop holding a large share of all rows. So groups are sized
-first (a partial aggregate):
-
-* Groups up to ``hot_rows`` rows are numbered by a window per group.
-* Larger groups are range-partitioned on (group, order) so they spread over
-  many tasks; each task counts its rows per group, a small table of
-  (group, partition, count) gives every partition its starting offset, and a
-  row's number is offset plus its index inside the partition.
-
-There are at most (total rows / hot_rows) large groups, which bounds the key
-list that splits the two paths.
+Reports number each shop's rows in report order. A window over a whole shop
+would put a chain that holds a large share of all rows into one task. So a
+shop is cut along its order into buckets, such as days or leading characters:
+rows are numbered within their bucket, and the rows of the buckets before it
+are added.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows one task numbers comfortably with a window; larger groups are split.
-HOT_GROUP_ROWS = 2_000_000
-
-
-def _window_numbering(df: DataFrame, by: list[str], order: list[Column], name: str) -> DataFrame:
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
-
-
-def _range_numbering(df: DataFrame, by: list[str], order: list[Column], name: str,
-                     partitions: int) -> DataFrame:
-    keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    ranged = (df.repartitionByRange(partitions, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
-    # The range bounds come from sampling seeded by the shuffle, so two
-    # separate evaluations of the plan could cut partitions differently.
-    # Persisting makes the counts and the final join read one evaluation; a
-    # block lost with an executor is recomputed from the same lineage, whose
-    # range partitioner already holds its bounds, so it comes back identical.
-    ranged = ranged.persist(StorageLevel.DISK_ONLY)
-    # One row per (group, partition): at most groups + partitions rows,
-    # because each partition holds a contiguous key range.
-    counts = ranged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = ranged.join(offsets.drop("_n"), on=[*by, "_part"], how="inner")
-    return (joined
-            .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int"))
-            .select(*df.columns, name))
+# Bill numbers begin with BILL- and the time; this many characters reach to the minute.
+BILL_MINUTE = 17
 
 
-def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "position",
-                partitions: int | None = None, hot_rows: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, by: list[str], bucket: Column, order: list[Column], name: str = "position",
+                descending: bool = False) -> DataFrame:
     """Add ``name``: 1, 2, ... within each ``by`` group following ``order``.
 
-    ``order`` must be a total order within the group (end it with a unique
-    key), so the numbering is deterministic and task retries agree. Group
-    keys are never null (shop, kind).
+    ``bucket`` is a coarser form of the first key of ``order`` that never falls
+    along the order (never rises, with ``descending``). ``order`` should end
+    with a unique key, so that retried tasks agree. Group keys are never null.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_rows = HOT_GROUP_ROWS if hot_rows is None else hot_rows
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > hot_rows).select(*by)
-    if not hot.limit(1).count():
-        return _window_numbering(df, by, order, name)
-    hot_keys = F.broadcast(hot)
-    cold = _window_numbering(df.join(hot_keys, by, "left_anti"), by, order, name)
-    warm = _range_numbering(df.join(hot_keys, by, "left_semi"), by, order, name, n)
-    # The joins put the group keys first; restore the input's column order.
-    return cold.unionByName(warm).select(*df.columns, name)
+    cut = df.withColumn("_bucket", bucket)
+    sizes = cut.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    along = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    earlier = Window.partitionBy(*by).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*[F.col(c).alias(f"_by_{c}") for c in by], F.col("_bucket").alias("_start_bucket"),
+                          F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    inside = cut.withColumn("_row", F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy(*order)))
+    same = F.col("_bucket").eqNullSafe(F.col("_start_bucket"))
+    for c in by:
+        same = same & (F.col(c) == F.col(f"_by_{c}"))
+    return inside.join(starts, same).select(*df.columns, (F.col("_start") + F.col("_row")).cast("int").alias(name))
+
+
+def leading(column: str, characters: int = 3) -> Column:
+    """Buckets of texts by how they begin; binary text order never leaves one and returns to it."""
+    return F.substring(column, 1, characters)

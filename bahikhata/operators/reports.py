@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import dec, nz, total
 from ..functions.text import ustrip
-from .ranking import number_rows
+from .ranking import BILL_MINUTE, leading, number_rows
 
 PAYMENT_MODES = ["Cash", "UPI", "Card", "Mixed"]
 OPENING_BALANCE = "Opening Balance"
@@ -171,21 +171,23 @@ def sales_report(bills, sd, ed) -> DataFrame:
     b = bills.where(in_range("bill_date", sd, ed)).select(
         F.col("id").alias("bill_id"), "tenant_id", "bill_number", "bill_date", "customer_name",
         "customer_mobile", "payment_mode", *BILL_MONEY)
-    return number_rows(b, ["tenant_id"], [F.col("bill_date").desc(), F.col("bill_number").desc(),
-                                          F.col("bill_id").asc()])
+    return number_rows(b, ["tenant_id"], F.col("bill_date"),
+                       [F.col("bill_date").desc(), F.col("bill_number").desc(), F.col("bill_id").asc()], descending=True)
 
 
 def sales_for_date(bills, day) -> DataFrame:
     b = bills.where(on_day("bill_date", day)).select(
         F.col("id").alias("bill_id"), "tenant_id", "bill_number", "customer_name", "payment_mode",
         "cash_amount", "upi_amount", "grand_total")
-    return number_rows(b, ["tenant_id"], [F.col("bill_number").desc(), F.col("bill_id").asc()])
+    return number_rows(b, ["tenant_id"], leading("bill_number", BILL_MINUTE),
+                       [F.col("bill_number").desc(), F.col("bill_id").asc()], descending=True)
 
 
 def expense_report(expenses, sd, ed) -> DataFrame:
     e = expenses.where(in_range("expense_date", sd, ed)).select(
         F.col("id").alias("expense_id"), "tenant_id", "expense_date", "expense_type", "amount", "remarks")
-    return number_rows(e, ["tenant_id"], [F.col("expense_date").desc(), F.col("expense_id").asc()])
+    return number_rows(e, ["tenant_id"], F.col("expense_date"), [F.col("expense_date").desc(), F.col("expense_id").asc()],
+                       descending=True)
 
 
 def customer_history(customers, bills) -> DataFrame:
@@ -217,7 +219,8 @@ def purchase_report(purchases, suppliers, products, sd, ed) -> DataFrame:
         F.col("id").alias("purchase_id"), "tenant_id", "purchase_date", "supplier",
         F.coalesce("product", F.lit(OPENING_BALANCE)).alias("product"),
         "quantity", "total_amount", "paid_amount")
-    return number_rows(named, ["tenant_id"], [F.col("purchase_date").desc(), F.col("purchase_id").asc()])
+    return number_rows(named, ["tenant_id"], F.col("purchase_date"),
+                       [F.col("purchase_date").desc(), F.col("purchase_id").asc()], descending=True)
 
 
 PURCHASE_COLUMNS = ["tenant_id", "purchase_date", "supplier_id", "product_id", "quantity",
@@ -256,7 +259,8 @@ def supplier_payment_report(payments, suppliers, sd, ed) -> DataFrame:
         _names(suppliers, "supplier"), ["tenant_id", "supplier_id"], "left")
     out = p.select(F.col("id").alias("payment_id"), "tenant_id", "payment_date", "supplier",
                    "cash_amount", "upi_amount", "total_amount")
-    return number_rows(out, ["tenant_id"], [F.col("payment_date").desc(), F.col("payment_id").asc()])
+    return number_rows(out, ["tenant_id"], F.col("payment_date"),
+                       [F.col("payment_date").desc(), F.col("payment_id").asc()], descending=True)
 
 
 def master_list(products, suppliers, customers) -> DataFrame:
@@ -267,7 +271,7 @@ def master_list(products, suppliers, customers) -> DataFrame:
             (F.col("mobile") if mobile else F.lit(None).cast("string")).alias("mobile"))
     rows = pick(products, "product", False).unionByName(pick(suppliers, "supplier", True)) \
         .unionByName(pick(customers, "customer", True))
-    return number_rows(rows, ["tenant_id", "kind"], [F.col("name").asc(), F.col("entity_id").asc()])
+    return number_rows(rows, ["tenant_id", "kind"], leading("name"), [F.col("name").asc(), F.col("entity_id").asc()])
 
 
 # -- ledgers and stock -------------------------------------------------------
@@ -285,7 +289,8 @@ def supplier_ledger(suppliers, purchases) -> DataFrame:
         "supplier_id", "tenant_id", "name",
         dec(nz("tp")).alias("total_purchased"), dec(nz("pd")).alias("total_paid"))
     out = out.withColumn("balance_due", dec(F.col("total_purchased") - F.col("total_paid")))
-    return number_rows(out, ["tenant_id"], [F.col("balance_due").desc(), F.col("supplier_id").asc()])
+    return number_rows(out, ["tenant_id"], F.floor(F.col("balance_due") / 1000),
+                       [F.col("balance_due").desc(), F.col("supplier_id").asc()], descending=True)
 
 
 def stock_valuation(tenants, products) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import catalog, imports, posting
+from ..operators import catalog, imports, posting, purchasing
 from ..session import scratch_path
 
 
@@ -60,6 +60,13 @@ def apply_supplier_payments(requests: DataFrame, payments: DataFrame, purchases:
     }, out)
 
 
+def post_opening_balances(requests: DataFrame, purchases: DataFrame, suppliers: DataFrame,
+                          out: str | None = None) -> DataFrame:
+    """Records suppliers' opening balances as unpaid purchases, once per supplier."""
+    outcomes, new_purchases = purchasing.post_opening_balances(requests, purchases, suppliers)
+    return store(outcomes, lambda d: {"new_purchases": new_purchases}, out)
+
+
 def backfill_barcodes(products: DataFrame, out: str | None = None) -> DataFrame:
     """Gives products without a barcode their automatic one."""
     return store(catalog.backfill_barcodes(products),

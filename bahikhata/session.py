@@ -10,7 +10,7 @@ import zipfile
 
 import pyarrow.fs as pafs
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution with
 # skew-join splitting, and no web UI.
@@ -72,13 +72,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
-        os.makedirs(fallback, exist_ok=True)
-        sc.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
+def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to shared storage and read again, so that a lost executor costs no earlier work."""
+    path = scratch_path(spark, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()

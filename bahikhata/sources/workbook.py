@@ -10,6 +10,7 @@ library.
 from __future__ import annotations
 
 import io
+import posixpath
 import re
 import zipfile
 from xml.sax.saxutils import escape
@@ -93,20 +94,22 @@ def _ref_col(ref: str) -> int:
 
 
 def read_first_sheet(data: bytes) -> tuple[str, list[list[str]]]:
-    """The first sheet's name and its rows of cell texts ('' for empty cells)."""
+    """The first sheet's name and its rows of cell texts ('' for empty cells, [] for empty rows)."""
     import xml.etree.ElementTree as ET
     ns = {"m": _NS}
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         first = wb.find("m:sheets/m:sheet", ns)
-        name = first.get("name") if first is not None else ""
+        name = first.get("name")
+        parts = {r.get("Id"): r.get("Target") for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))}
+        # Targets are relative to the workbook part, or absolute with a leading slash.
+        part = posixpath.join("/xl", parts[first.get(f"{{{_REL}}}id")]).lstrip("/")
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS}}}t")) for si in sst.findall("m:si", ns)]
-        sheet_files = sorted(n for n in z.namelist() if n.startswith("xl/worksheets/sheet"))
-        root = ET.fromstring(z.read(sheet_files[0]))
-    rows = []
+        root = ET.fromstring(z.read(posixpath.normpath(part)))
+    rows: list[list[str]] = []
     for row in root.iter(f"{{{_NS}}}row"):
         cells: dict[int, str] = {}
         for c in row.findall("m:c", ns):
@@ -120,5 +123,6 @@ def read_first_sheet(data: bytes) -> tuple[str, list[list[str]]]:
                     text = shared[int(text)]
             cells[_ref_col(c.get("r"))] = text
         width = max(cells) + 1 if cells else 0
+        rows.extend([] for _ in range(int(row.get("r", len(rows) + 1)) - len(rows) - 1))  # rows left out of the file
         rows.append([cells.get(i, "") for i in range(width)])
     return name, rows

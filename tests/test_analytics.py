@@ -6,6 +6,7 @@ import math
 import pytest
 
 from bahikhata.plans import analytics as A
+from bahikhata.plans import planning
 
 from .conftest import assert_matches_sql, sql_rows
 
@@ -22,6 +23,9 @@ CASES = [
     (A.dead_stock, A.DEAD_STOCK_SQL),
     (A.supplier_price_history, A.SUPPLIER_PRICE_HISTORY_SQL),
     (A.stock_movements, A.STOCK_MOVEMENTS_SQL),
+    (planning.buyer_retention, planning.BUYER_RETENTION_SQL),
+    (planning.fifo_gross_profit, planning.FIFO_GROSS_PROFIT_SQL),
+    (planning.duplicate_suppliers, planning.DUPLICATE_SUPPLIERS_SQL),
 ]
 
 
@@ -84,15 +88,21 @@ def test_pairs_pruning_keeps_ties_exact(spark):
                                   "id string, tenant_id string, sale_id string, product_id string")
     from bahikhata.operators.analytics import frequent_product_pairs
     got = [(r["rank"], r.product_a, r.product_b, r.bills)
-           for r in frequent_product_pairs(lines, 10, seed_items=3, prune_items=0).orderBy("rank").collect()]
+           for r in frequent_product_pairs(lines, 10, seed_items=3).orderBy("rank").collect()]
     want = [(i + 1, "p00", f"p{i + 1:02d}", 2) for i in range(10)]
     assert got == want
 
 
-def test_pruned_pairs_equal_unpruned(spark, odd_dir):
-    from bahikhata.operators.analytics import frequent_product_pairs
-    from bahikhata.sources.tables import Tables
-    lines = Tables(spark, odd_dir).bill_lines
-    a = frequent_product_pairs(lines, 10, seed_items=5, prune_items=0).collect()
-    b = frequent_product_pairs(lines, 10).collect()
-    assert sorted(a, key=lambda r: (r.tenant_id, r["rank"])) == sorted(b, key=lambda r: (r.tenant_id, r["rank"]))
+def test_forecast_is_no_worse_than_the_yearly_pace(spark, small_dir):
+    got = {r.product_id: r for r in planning.demand_forecast(spark, small_dir).collect()}
+    _, rows = sql_rows(small_dir, """
+        SELECT p.id, CAST(coalesce(sum(l.quantity), 0) AS DOUBLE) FROM products p
+        LEFT JOIN (SELECT l.* FROM bill_lines l JOIN bills b ON b.id = l.sale_id AND b.tenant_id = l.tenant_id
+                   WHERE b.bill_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31') l
+          ON l.product_id = p.id AND l.tenant_id = p.tenant_id
+        WHERE p.is_active GROUP BY 1""")
+    sold = {p: v[1] for p, v in rows}
+    assert got.keys() == sold.keys() and all(r.forecast >= 0 for r in got.values())
+    error = sum((r.forecast - sold[p]) ** 2 for p, r in got.items())
+    pace = sum((float(r.sold_365d) * 31 / 365 - sold[p]) ** 2 for p, r in got.items())
+    assert error <= 1.1 * pace

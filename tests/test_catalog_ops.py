@@ -79,10 +79,13 @@ def test_label_pages_hold_a_bounded_number_of_labels(spark):
     grid = spark.createDataFrame(rows, "tenant_id string, label_no int, sheet_row int, sheet_col int, "
                                        "product_id string, code string, name string, selling_price decimal(12,2), "
                                        "shop_name string, disclaimer string")
+    tenants = spark.createDataFrame([("t1", "12 <Main> Road", "98765")], "id string, address string, mobile string")
     per_page = documents.label_rows_per_page(75) * 2
-    pages = {r.page: (r.labels, r.html) for r in documents.label_sheet_html(grid, 75).collect()}
+    pages = {r.page: (r.labels, r.html) for r in documents.label_sheet_html(grid, tenants, 75).collect()}
     assert sum(n for n, _ in pages.values()) == 30
     assert all(n <= per_page for n, _ in pages.values())
     first = pages[1][1]
     assert "&lt;P1&gt;" in first and "Shop &amp; Co" in first and "<P1>" not in first
     assert first.index("C1<") < first.index("C2<")
+    assert "12 &lt;Main&gt; Road, 98765" in first and "Rs. 5.00" in first
+    assert first.count("<tr>") == (pages[1][0] + 1) // 2

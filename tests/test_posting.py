@@ -80,20 +80,6 @@ def test_post_sales_equals_sequential_model(spark, request, which):
     assert not diff, list(diff.items())[:5]
 
 
-@pytest.mark.parametrize("rounds", [1, 8])
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_post_sales_split_into_components_equals_model(spark, request, which, rounds, monkeypatch):
-    """Force the component split for every shop (with labels that settle or
-    not, which falls back to one fold); outcomes must not change."""
-    monkeypatch.setattr(P, "FOLD_GROUP_LINES", 0)
-    monkeypatch.setattr(P, "PROPAGATION_ROUNDS", rounds)
-    folder = request.getfixturevalue(which)
-    got = {r.request_id: (r.reason, r.grand_total) for r in J.post_sales(spark, folder).collect()}
-    want = model_post_sales(folder)
-    diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
-    assert got.keys() == want.keys() and not diff, list(diff.items())[:5]
-
-
 def _cart(rid, seq, lines, mode="Cash", tenant="t1"):
     # Made-up till requests for the test.
     return (rid, tenant, seq, dt.datetime(2024, 3, 1, 10, 0, seq), dt.datetime(2024, 3, 1, 10, 0, seq),

@@ -120,9 +120,10 @@ def test_opening_balance_once_per_supplier(spark):
                                  ("t1", "r4", 4, "s2", D(10), dt.date(2024, 12, 31))],
                                 "tenant_id string, request_id string, seq long, supplier_id string, "
                                 "amount decimal(12,2), as_of date")
-    out, rows = P.post_opening_balances(req, purchases)
-    assert {r.request_id: r.status for r in out.collect()} == {"r1": "not_positive", "r2": "recorded",
-                                                               "r3": "repeat", "r4": "already_recorded"}
+    suppliers = spark.createDataFrame([("s1", "t1"), ("s2", "t1")], "id string, tenant_id string")
+    out, rows = P.post_opening_balances(req, purchases, suppliers)
+    assert {r.request_id: r.reason for r in out.collect()} == {"r1": "non_positive", "r2": None,
+                                                               "r3": "already_recorded", "r4": "already_recorded"}
     assert [(r.supplier_id, r.total_amount, r.product_id) for r in rows.collect()] == [("s1", D("100.00"), None)]
-    again, rows2 = P.post_opening_balances(req, purchases.unionByName(rows))
+    again, rows2 = P.post_opening_balances(req, purchases.unionByName(rows), suppliers)
     assert rows2.count() == 0

@@ -1,49 +1,31 @@
-"""Row numbering: the split path for large groups equals a plain window."""
+"""Row numbering through buckets equals one window over the whole group."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bahikhata.operators.ranking import number_rows
+from bahikhata.operators.ranking import leading, number_rows
 from bahikhata.sources.tables import Tables
 
 
-@pytest.mark.parametrize("hot_rows", [5, 100, 10_000_000])
-def test_split_numbering_equals_window(spark, odd_dir, hot_rows):
-    p = Tables(spark, odd_dir).products.select("tenant_id", "id", "name", "is_active")
-    order = [F.col("name").asc(), F.col("id").asc()]
-    got = {(r.tenant_id, r.id): r.position
-           for r in number_rows(p, ["tenant_id"], order, partitions=7, hot_rows=hot_rows).collect()}
+@pytest.mark.parametrize("characters", [1, 3, 50])
+@pytest.mark.parametrize("descending", [False, True])
+def test_numbering_equals_window(spark, odd_dir, characters, descending):
+    p = Tables(spark, odd_dir).products.select("tenant_id", "id", "name", "is_active").distinct()
+    name = F.col("name").desc() if descending else F.col("name").asc()
+    order = [name, F.col("id").asc(), F.col("is_active").asc()]
+    numbered = number_rows(p, ["tenant_id"], leading("name", characters), order, descending=descending)
     w = Window.partitionBy("tenant_id").orderBy(*order)
-    want = {(r.tenant_id, r.id): r.position for r in p.withColumn("position", F.row_number().over(w)).collect()}
-    assert got == want
+    assert sorted(numbered.collect(), key=str) == sorted(
+        p.withColumn("position", F.row_number().over(w)).collect(), key=str)
 
 
-def test_split_numbering_with_ties_on_repeated_rows(spark):
-    """Made-up rows: one hot group with repeated order values, one small group."""
-    rows = [("hot", f"k{i % 7}", i) for i in range(300)] + [("cold", "x", i) for i in range(3)]
+def test_numbering_of_one_large_group_with_null_keys(spark):
+    """Made-up rows: one group holds nearly all rows, some without a key."""
+    rows = [("hot", None if i % 7 == 0 else f"k{i % 7}", i) for i in range(300)] + [("cold", "x", i) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, k string, id int")
-    got = number_rows(df, ["g"], [F.col("k").asc(), F.col("id").asc()], partitions=5, hot_rows=50)
+    got = number_rows(df, ["g"], F.col("k"), [F.col("k").asc(), F.col("id").asc()])
     pos = {(r.g, r.id): r.position for r in got.collect()}
-    want_hot = sorted(((f"k{i % 7}", i) for i in range(300)))
-    assert [pos[("hot", i)] for _, i in want_hot] == list(range(1, 301))
+    want = sorted((k or "", i) for g, k, i in rows if g == "hot")
+    assert [pos[("hot", i)] for _, i in want] == list(range(1, 301))
     assert [pos[("cold", i)] for i in range(3)] == [1, 2, 3]
-
-
-SPLIT_JOBS = [("reports", "sales_report"), ("reports", "master_list"), ("reports", "supplier_ledger"),
-              ("reports", "purchase_report"), ("reports", "expense_report"), ("reports", "sales_for_date"),
-              ("reports", "supplier_payment_report"), ("reports", "activity_feed"), ("documents", "catalog_export"),
-              ("documents", "low_stock_export"), ("documents", "daily_summary_export")]
-
-
-@pytest.mark.parametrize("module,job_name", SPLIT_JOBS, ids=[j for _, j in SPLIT_JOBS])
-def test_reports_through_the_split_path_match_sql(spark, odd_dir, monkeypatch, module, job_name):
-    """Every shop counts as large: positions come from the range split."""
-    import importlib
-
-    from bahikhata.operators import ranking
-
-    from .conftest import assert_matches_sql
-    plans = importlib.import_module(f"bahikhata.plans.{module}")
-    monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", 2)
-    assert_matches_sql(getattr(plans, job_name)(spark, odd_dir), odd_dir, getattr(plans, job_name.upper() + "_SQL"))

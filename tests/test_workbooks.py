@@ -1,8 +1,11 @@
 """Product workbook import: loose headers, validation, defaults, barcode
 merge, and the catalog export round trip."""
 
+import io
 import os
+import re
 import tempfile
+import zipfile
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from bahikhata.operators import workbooks as W
 from bahikhata.plans import documents
 from bahikhata.sources.tables import SCHEMAS, Tables
-from bahikhata.sources.workbook import xlsx_bytes
+from bahikhata.sources.workbook import read_first_sheet, xlsx_bytes
 
 
 def _uploads(spark, books):
@@ -112,3 +115,15 @@ def test_round_trip_reproduces_columns_up_to_defaults(spark, small_dir):
         assert got == want, (p.id, got, want)
         checked += 1
     assert checked > 0
+
+
+def test_first_sheet_and_its_row_numbers():
+    """Made-up workbook: its sheets were reordered and an empty row was left out of the file."""
+    data = xlsx_bytes([("Old", [["a"]]), ("New", [["name"], [], ["Tea"]])])
+    moved = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(data)) as old, zipfile.ZipFile(moved, "w") as new:
+        for part in old.namelist():
+            text = old.read(part).decode()
+            text = text.replace('<row r="2"></row>', "")
+            new.writestr(part, re.sub(r'(<sheet name="Old".*?/>)(<sheet name="New".*?/>)', r"\2\1", text))
+    assert read_first_sheet(moved.getvalue()) == ("New", [["name"], [], ["Tea"]])
