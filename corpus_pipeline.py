@@ -15,9 +15,8 @@ from bahikhata.llm.decontamination import decontaminate
 from bahikhata.llm.exact_dedup import without_copies
 from bahikhata.llm.near_dedup import without_near_duplicates
 from bahikhata.llm.packing import pack
-from bahikhata.llm.storage import stored
 from bahikhata.llm.toxicity import without_toxic
-from bahikhata.session import ship_package
+from bahikhata.session import ship_package, stored
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
