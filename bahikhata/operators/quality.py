@@ -42,40 +42,45 @@ REFERENCES = [
 ]
 
 
-def _violations(df: DataFrame, table: str, rule: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"),
-                     F.lit(rule).alias("rule"))
+# Allowed values and unique keys within a shop: table -> (column, values), table -> column.
+ALLOWED = {"bills": ("payment_mode", PAYMENT_MODES), "subscriptions": ("status", SUBSCRIPTION_STATUSES)}
+UNIQUE = {"bills": "bill_number", "customers": "mobile"}
+
+
+def _table_violations(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """All rules of one table in one pass over its rows and one grouping by id."""
+    df = tables[name]
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[name]])
+    references = [(col, target) for table, col, target in REFERENCES if table == name]
+    if name != "tenants":
+        references.append(("tenant_id", "tenants"))
+    dangling = F.lit(False)
+    for col, target in references:
+        ids = tables[target].select(F.col("id").alias(col)).distinct().withColumn(f"_{col}", F.lit(True))
+        df = df.join(ids, col, "left")
+        dangling = dangling | (F.col(col).isNotNull() & F.col(f"_{col}").isNull())
+    bad_value = repeated = F.lit(False)
+    if name in ALLOWED:
+        col, values = ALLOWED[name]
+        bad_value = F.coalesce(~F.col(col).isin(values), F.lit(False))
+    if name in UNIQUE:
+        has_key = F.col("tenant_id").isNotNull() & F.col(UNIQUE[name]).isNotNull()
+        # Rows without a key are spread by id: they are no group of their own.
+        same = Window.partitionBy("tenant_id", UNIQUE[name], F.when(~has_key, F.col("id")))
+        repeated = has_key & (F.count(F.lit(1)).over(same) > 1)
+    rows = df.select("id", missing.alias("not_null"), dangling.alias("dangling"), bad_value.alias("bad_value"),
+                     repeated.alias("duplicate"))
+    broken = rows.groupBy("id").agg(
+        *[F.max(rule).alias(rule) for rule in ("not_null", "dangling", "bad_value")],
+        (F.max("duplicate") | (F.col("id").isNotNull() & (F.count(F.lit(1)) > 1))).alias("duplicate"))
+    rules = F.array_compact(F.array(*[F.when(F.col(rule), rule) for rule in broken.columns[1:]]))
+    return broken.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_id"),
+                         F.explode(rules).alias("rule"))
 
 
 def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows that break a required column, allowed value, unique key or reference."""
-    parts = []
-    for name, cols in REQUIRED.items():
-        df = tables[name]
-        parts.append(_violations(df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])),
-                                 name, "not_null"))
-        dup_ids = df.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1)
-        parts.append(_violations(dup_ids, name, "duplicate"))
-        if name != "tenants":
-            shops = tables["tenants"].select(F.col("id").alias("tenant_id"))
-            parts.append(_violations(df.where(F.col("tenant_id").isNotNull())
-                                     .join(shops, "tenant_id", "left_anti"), name, "dangling"))
-    bills = tables["bills"]
-    parts.append(_violations(bills.where(F.col("payment_mode").isNotNull()
-                                         & ~F.col("payment_mode").isin(PAYMENT_MODES)), "bills", "bad_value"))
-    subs = tables["subscriptions"]
-    parts.append(_violations(subs.where(F.col("status").isNotNull()
-                                        & ~F.col("status").isin(SUBSCRIPTION_STATUSES)),
-                             "subscriptions", "bad_value"))
-    for name, keys in (("bills", ["tenant_id", "bill_number"]), ("customers", ["tenant_id", "mobile"])):
-        df = tables[name].where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-        dups = df.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-        parts.append(_violations(df.join(dups, keys, "left_semi"), name, "duplicate"))
-    for name, col, target in REFERENCES:
-        ids = tables[target].select(F.col("id").alias(col))
-        parts.append(_violations(tables[name].where(F.col(col).isNotNull()).join(ids, col, "left_anti"),
-                                 name, "dangling"))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, [_table_violations(tables, name) for name in REQUIRED])
 
 
 def payment_reconciliation(purchases: DataFrame, payments: DataFrame) -> DataFrame:
