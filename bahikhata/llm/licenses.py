@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,36 +18,47 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Wordings of common notices, by label.
+#: Wordings of common notices, by label. The words in brackets decide the licence: a text must have them as they stand.
 TEMPLATES = [
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the Software), to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
+    ("mit", "Released [under the MIT License]"),
+    ("mit", "[Permission is hereby granted, free of charge, to any person obtaining a copy] of this software and "
+            "associated documentation files (the Software), [to deal in the Software without restriction]"),
+    ("apache-2", "Licensed under the [Apache License, Version 2.0]"),
     ("apache-2", "you may not use this file except in compliance with the License. "
-                 "You may obtain a copy of the License at"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
-    ("gpl-3", "licensed under the GNU General Public License, version 3"),
-    ("gpl-3", "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
-              "either version 3 of the License, or (at your option) any later version"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+                 "You may obtain a copy of the License at http://www.[apache.org/licenses/LICENSE-2.0]"),
+    ("bsd", "[Redistribution and use in source and binary forms], with or without modification, [are permitted "
+            "provided that the following conditions are met]"),
+    ("gpl-3", "licensed under the [GNU General Public License, version 3]"),
+    ("gpl-3", "it under the terms of the [GNU General Public License] as published by the Free Software Foundation, "
+              "[either version 3 of the License], or (at your option) any later version"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+    ("cc-by", "licensed under a [Creative Commons Attribution 4.0] International License"),
+    ("cc-by-nc", "Licensed under [CC BY-NC 4.0]"),
+    ("cc-by-nc", "licensed under a [Creative Commons Attribution-NonCommercial 4.0] International License"),
 ]
 
 #: Words per gram, inserted or lost words that a match survives at one place, and the share of grams that a match needs.
 GRAM, SHIFT, SHARE = 3, 3, 0.7
 
 
+def deciding_places(text: str) -> list[list[int]]:
+    """Places of the grams inside each bracket of a template; a bracket has ``GRAM`` words at least."""
+    out, place = [], 0
+    for n, part in enumerate(re.split(r"[\[\]]", text)):
+        words = len(hashed(part))
+        if n % 2:
+            out.append(list(range(place, place + words - GRAM + 1)))
+        place += words
+    return out
+
+
 def template_grams(spark: SparkSession, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """``gram, template, place, label, grams``: each template's rolling word-gram hashes."""
+    """``gram, template, place, label, grams, deciding``: each template's rolling word-gram hashes."""
     rows = []
     for n, (label, text) in enumerate(templates):
-        grams = runs(hashed(text), GRAM).view(np.int64).tolist()
-        rows += [(gram, n, place, label, len(grams)) for place, gram in enumerate(grams)]
-    return spark.createDataFrame(rows, "gram long, template int, place int, label string, grams int")
+        grams, deciding = runs(hashed(text), GRAM).view(np.int64).tolist(), deciding_places(text)
+        rows += [(gram, n, place, label, len(grams), deciding) for place, gram in enumerate(grams)]
+    return spark.createDataFrame(rows, "gram long, template int, place int, label string, grams int, deciding array<array<int>>")
 
 
 def phrase_places(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
@@ -96,21 +108,29 @@ def template_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     All rolling grams meet the template's by a join; a match votes for the
     diagonal (place in the text less place in the template). Diagonals up to
-    ``SHIFT`` apart make one span, which holds if it covers ``SHARE`` of the
-    template's grams and is no longer than the template with some words more.
+    ``SHIFT`` apart make one span (less for very short templates, whose next
+    copy may begin there), which holds if it covers ``SHARE`` of the
+    template's grams, is no longer than the template with some words more, and
+    has the deciding words one by one: all grams of a bracket lie on one
+    diagonal, so no word there is missing, changed or added.
     """
     templates = F.broadcast(template_grams(spark))  # a few hundred rows, from a constant
     votes = rolling_grams(docs).join(templates, "gram").withColumn("diagonal", F.col("word") - F.col("place"))
     lines = votes.groupBy("doc_id", "key", "template", "label", "grams", "diagonal").agg(
-        F.min("word").alias("first"), F.max("word").alias("last"), F.collect_set("place").alias("places"))
+        F.min("word").alias("first"), F.max("word").alias("last"), F.collect_set("place").alias("places"),
+        F.first("deciding").alias("deciding"))
+    lines = lines.withColumn("decided", F.filter("deciding", lambda part: F.size(F.array_except(part, "places")) == 0))
     text = Window.partitionBy("doc_id", "key", "template").orderBy("diagonal")
-    begins = (F.col("diagonal") - F.lag("diagonal", 1, -2**40).over(text) > SHIFT).cast("int")
+    begins = (F.col("diagonal") - F.lag("diagonal", 1, -2**40).over(text) > F.least(F.lit(SHIFT), "grams")).cast("int")
     spans = (lines.withColumn("begins", begins).withColumn("span", F.sum("begins").over(text))
              .groupBy("doc_id", "key", "template", "label", "grams", "span")
              .agg(F.min("first").alias("first"), (F.max("last") + GRAM - 1).alias("last"),
-                  F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n")))
+                  F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"),
+                  F.size(F.array_distinct(F.flatten(F.collect_list("decided")))).alias("decided"),
+                  F.size(F.first("deciding")).alias("deciding")))
     return (spans.withColumn("share", F.col("n") / F.col("grams"))
-            .filter((F.col("share") >= SHARE) & (F.col("last") - F.col("first") < F.col("grams") * 1.5 + GRAM + SHIFT))
+            .filter((F.col("share") >= SHARE) & (F.col("decided") == F.col("deciding")))
+            .filter((F.col("last") - F.col("first")) < F.col("grams") * 1.5 + GRAM + SHIFT)
             .select("doc_id", "key", "label", "first", "last", "share"))
 
 
