@@ -35,6 +35,30 @@ TEMPLATES = [
     ("cc-by", "licensed under a [Creative Commons Attribution 4.0] International License"),
     ("cc-by-nc", "Licensed under [CC BY-NC 4.0]"),
     ("cc-by-nc", "licensed under a [Creative Commons Attribution-NonCommercial 4.0] International License"),
+    ("all-rights-reserved", "[All rights reserved]"),
+    ("gpl-2", "licensed under the [GNU General Public License, version 2]"),
+    ("gpl-2", "it under the terms of the [GNU General Public License] as published by the Free Software Foundation, "
+              "[either version 2 of the License], or (at your option) any later version"),
+    ("lgpl-2.1", "licensed under the [GNU Lesser General Public License, version 2.1]"),
+    ("lgpl-2.1", "it under the terms of the [GNU Lesser General Public License] as published by the Free Software "
+                 "Foundation, [either version 2.1 of the License], or (at your option) any later version"),
+    ("lgpl-3", "licensed under the [GNU Lesser General Public License, version 3]"),
+    ("lgpl-3", "it under the terms of the [GNU Lesser General Public License] as published by the Free Software "
+               "Foundation, [either version 3 of the License], or (at your option) any later version"),
+    ("agpl-3", "licensed under the [GNU Affero General Public License, version 3]"),
+    ("agpl-3", "it under the terms of the [GNU Affero General Public License] as published by the Free Software "
+               "Foundation, [either version 3 of the License], or (at your option) any later version"),
+    ("isc", "Permission to use, copy, modify, and/or [distribute this software for any purpose with or without fee is "
+            "hereby granted], provided that the above copyright notice and this permission notice appear in all copies"),
+    ("cc0", "dedicated to the public domain under [CC0 1.0 Universal]"),
+    ("cc0", "To the extent possible under law, the author has [waived all copyright and related or neighboring rights to]"),
+    ("cc-by", "Licensed under [CC BY 4.0]"),
+    ("cc-by-sa", "Licensed under [CC BY-SA 4.0]"),
+    ("cc-by-sa", "licensed under a [Creative Commons Attribution-ShareAlike 4.0] International License"),
+    ("cc-by-nd", "Licensed under [CC BY-ND 4.0]"),
+    ("cc-by-nd", "licensed under a [Creative Commons Attribution-NoDerivatives 4.0] International License"),
+    ("cc-by-nc-sa", "licensed under a [Creative Commons Attribution-NonCommercial-ShareAlike 4.0] International License"),
+    ("cc-by-nc-nd", "licensed under a [Creative Commons Attribution-NonCommercial-NoDerivatives 4.0] International License"),
 ]
 
 #: Words per gram, inserted or lost words that a match survives at one place, and the share of grams that a match needs.
