@@ -6,7 +6,7 @@ grams of four symbols whatever the corpus: tables of them fit everywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,14 @@ class KneserNey:
         return np.where(self.keys[at] == asked, self.kept[at], 0.0) + share * below
 
 
+def discounts(counts: DataFrame) -> Callable[[Column], Column]:
+    """What modified Kneser-Ney smoothing takes from a count, by the counts of counts in ``counts`` (``n``)."""
+    r = counts.agg(*[F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
+    y = r.n1 / (r.n1 + 2 * r.n2) if r.n1 and r.n2 else 0.5
+    cut = [max(0.0, min(i, i - (i + 1) * y * r[i] / r[i - 1])) if r[i - 1] and r[i] else y for i in (1, 2, 3)]
+    return lambda n: F.when(n == 1, cut[0]).when(n == 2, cut[1]).otherwise(cut[2])
+
+
 def modified_kneser_ney(counts: DataFrame, asked: DataFrame, order: int = ORDER) -> DataFrame:
     """``gram, p``: interpolated modified Kneser-Ney probabilities of the ``asked`` grams.
 
@@ -106,13 +114,7 @@ def modified_kneser_ney(counts: DataFrame, asked: DataFrame, order: int = ORDER)
     """
     history, suffix = F.shiftright("gram", BITS), F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1)
     n = F.col("n")
-    r = counts.agg(*[F.count(F.when(n == i, 1)).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
-    y = r.n1 / (r.n1 + 2 * r.n2) if r.n1 and r.n2 else 0.5
-    cut = [max(0.0, min(i, i - (i + 1) * y * r[i] / r[i - 1])) if r[i - 1] and r[i] else y for i in (1, 2, 3)]
-
-    def discount(n: Column) -> Column:
-        return F.when(n == 1, cut[0]).when(n == 2, cut[1]).otherwise(cut[2])
-
+    discount = discounts(counts)
     of_history = counts.groupBy(history.alias("history")).agg(F.sum("n").alias("total"), F.sum(discount(n)).alias("freed"))
     found = (asked.withColumn("history", history).withColumn("suffix", suffix)
              .join(counts, "gram", "left").join(of_history, "history", "left"))

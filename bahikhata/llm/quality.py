@@ -6,17 +6,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .characters import GRAMS, WRITING, count_grams, modified_kneser_ney, text_sums
 from .labels import SAMPLE, labelled_sample
 from ..session import stored
+from .word_pairs import text_costs
 from .words import slices
 
 #: Share of trusted texts of a language that lie below its limit, and bytes of average text that short texts get added.
 TRUSTED, PRIOR = 0.995, 100
 
+#: Words of average text that short texts get added, and the part of trusted texts (one in so many) that sets word limits.
+WORD_PRIOR, HELD_OUT = 20, 4
+
 
 def gram_costs(spark: SparkSession, docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Minus log probability, in trusted text (``label, text``), of every gram that ``docs`` have."""
@@ -30,16 +34,39 @@ def gram_costs(spark: SparkSession, docs: DataFrame, trusted: DataFrame) -> np.n
     return costs
 
 
+def within_limit(spark: SparkSession, rows: DataFrame, good: Column, cost: str, size: str, prior: int, prefix: str = "") -> DataFrame:
+    """``rows`` with ``perplexity``, ``limit`` and ``within`` (names begin with ``prefix``), from a cost and a size.
+
+    A language's limit is a high quantile of the perplexity of its ``good``
+    rows; a language without any, or a null one, takes the limit of all.
+    """
+    known = rows.filter(good & (F.col(size) > 0))
+    mean = known.agg(F.sum(cost) / F.sum(size)).first()[0] or 0.0
+    perplexity = F.when(F.col(size) > 0, F.exp((F.col(cost) + prior * mean) / (F.col(size) + prior)))
+    limits = (known.withColumn("perplexity", perplexity).rollup("lang")
+              .agg(F.percentile_approx("perplexity", TRUSTED, 10000).alias("limit"), F.grouping("lang").alias("all"))).collect()
+    everywhere = next((r.limit for r in limits if r["all"]), None)
+    own = {r.lang: r.limit for r in limits if not r["all"] and r.lang is not None}
+    by_lang = spark.createDataFrame(list(own.items()), "lang string, own double")
+    limit = F.coalesce("own", F.lit(everywhere).cast("double"))
+    return (rows.withColumn(f"{prefix}perplexity", perplexity).join(F.broadcast(by_lang), "lang", "left")
+            .withColumn(f"{prefix}limit", limit).drop("own")
+            .withColumn(f"{prefix}within", F.coalesce(F.col(f"{prefix}perplexity") <= F.coalesce(f"{prefix}limit", F.lit(float("inf"))),
+                                                      F.lit(False))))
+
+
 def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Perplexity of every text under trusted text, and whether it is good enough for its language.
 
-    The model is fitted on up to ``sample`` documents that ``labels`` calls
-    good (``quality`` 1). A language's limit is a high quantile of the
-    perplexity of its good documents; a language without any, or a null one,
-    takes the limit of all. Returns per row ``doc_id, lang, perplexity`` (per
-    byte; short texts are drawn towards the average), ``limit`` and ``kept``.
-    An empty or null text has no perplexity and is not kept. Without good
-    documents there is no limit and every other text is kept.
+    Two models judge a text, and it has to be within the limits of both. One
+    knows spelling and signs, and is fitted on up to ``sample`` documents that
+    ``labels`` calls good (``quality`` 1). The other knows words and pairs of
+    words, and is fitted on all good documents but those of every fourth id,
+    which set its limits. Returns per row ``doc_id, lang, perplexity`` (per
+    byte), ``limit, word_perplexity`` (per word), ``word_limit`` and ``kept``;
+    short texts are drawn towards the average. An empty or null text has no
+    perplexity and is not kept. Without good documents there are no limits and
+    every other text is kept.
     """
     trusted = labels.filter("quality = 1")
     shared = spark.sparkContext.broadcast(gram_costs(spark, docs, labelled_sample(docs, trusted, "quality", sample)))
@@ -47,19 +74,21 @@ def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int =
     def cost(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             total, n = text_sums(batch.column("text"), WRITING, shared.value)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(total[:, 0]), pa.array(n)],
-                                             ["doc_id", "lang", "cost", "n"])
-
-    rows = stored(spark, docs.select("doc_id", "lang", "text").mapInArrow(cost, "doc_id long, lang string, cost double, n long"))
-    good = rows.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").filter("n > 0")
-    mean = good.agg(F.sum("cost") / F.sum("n")).first()[0] or 0.0
-    perplexity = F.when(F.col("n") > 0, F.exp((F.col("cost") + PRIOR * mean) / (F.col("n") + PRIOR)))
-    limits = (good.withColumn("perplexity", perplexity).rollup("lang")
-              .agg(F.percentile_approx("perplexity", TRUSTED, 10000).alias("limit"), F.grouping("lang").alias("all"))).collect()
-    everywhere = next((r.limit for r in limits if r["all"]), None)
-    own = {r.lang: r.limit for r in limits if not r["all"] and r.lang is not None}
-    by_lang = spark.createDataFrame(list(own.items()), "lang string, own double")
-    limit = F.coalesce("own", F.lit(everywhere).cast("double"))
-    return (rows.withColumn("perplexity", perplexity).join(by_lang, "lang", "left")
-            .select("doc_id", "lang", "perplexity", limit.alias("limit"),
-                    F.coalesce(F.col("perplexity") <= F.coalesce(limit, F.lit(float("inf"))), F.lit(False)).alias("kept")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), batch.column("key"),
+                                              pa.array(total[:, 0]), pa.array(n)], ["doc_id", "lang", "key", "cost", "n"])
+
+    docs = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "text").alias("key"))
+    good = trusted.select("doc_id").distinct()
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    rows = docs.mapInArrow(cost, "doc_id long, lang string, key long, cost double, n long")
+    rows = rows.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
+    words = text_costs(spark, docs, docs.join(good.filter(~held_out), "doc_id", "left_semi"))
+    if words is None:
+        rows = rows.withColumns({"word_cost": F.lit(None).cast("double"), "words": F.lit(None).cast("double")})
+    else:
+        rows = rows.join(words, "key", "left")
+    rows = stored(spark, rows)
+    judged = within_limit(spark, rows, F.col("good"), "cost", "n", PRIOR)
+    judged = within_limit(spark, judged, F.col("good") & held_out & (F.col("n") > 0), "word_cost", "words", WORD_PRIOR, "word_")
+    return judged.select("doc_id", "lang", "perplexity", "limit", F.when(F.col("n") > 0, F.col("word_perplexity")).alias("word_perplexity"),
+                         "word_limit", (F.col("within") & (F.col("word_within") | F.col("words").isNull())).alias("kept"))
