@@ -22,13 +22,19 @@ def text_digests(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.char_length(text).cast("long").alias("code_points"), text_digest().alias("text_sha256"))
 
 
+def append(texts: DataFrame, index: str, buckets: int) -> None:
+    """Adds rows to the table ``index``, bucketed and sorted by digest; creates it where it is missing."""
+    (texts.repartition(buckets, "digest").write.mode("append").format("parquet")
+     .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
+
+
 def deduplicate(spark: SparkSession, docs: DataFrame, index: str, buckets: int = 64) -> DataFrame:
     """Adds the new texts among ``docs`` to the table ``index`` and says which row of each text stays.
 
     Two texts are equal when they are identical without white space. The index
     has one row per text, bucketed and sorted by digest: a load is grouped by
     digest first, then one sort-merge anti-join, which leaves the index where
-    it lies, finds what is new. Of equal texts of one load, the row with the
+    it lies, finds what is new. A missing index is created empty before. Of equal texts of one load, the row with the
     most code points stays, then the smallest ``doc_id`` (null last); a text
     known from an earlier load keeps the row that it has. Returns a row per
     input row: ``doc_id, keep_id, group_size`` (rows of this load with the
@@ -44,10 +50,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, index: str, buckets: int =
              .withColumn("digest", F.unhex("text_sha256")))
     fresh = texts.select("digest", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"),
                          F.col("copies").alias("first_copies"), F.lit(load).alias("load"))
-    if spark.catalog.tableExists(index):
-        fresh = fresh.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
-    (fresh.repartition(buckets, "digest").write.mode("append").format("parquet")
-     .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
+    if not spark.catalog.tableExists(index):
+        append(spark.createDataFrame([], fresh.schema), index, buckets)
+    append(fresh.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti"), index, buckets)
 
     known = texts.select("digest", "text_sha256", "copies").join(spark.table(index).hint("merge"), "digest").drop("digest")
     new = F.col("load") == load
