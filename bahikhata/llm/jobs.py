@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from . import (decontamination, exact_dedup, hidden_markov, language_id, licenses, line_dedup, near_dedup, packing,
-               quality, toxicity)
+from . import (centroids, decontamination, exact_dedup, fill_in_middle, hidden_markov, language_id, licenses, line_dedup,
+               near_dedup, packing, personal_data, quality, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +89,36 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     scored = hidden_markov.score_texts(spark, table(spark, folder, "documents"), id_remainder(10) != 0)
     return scored.withColumn("held_out", id_remainder(10) == 0)
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: numbers by kind, a checksum of the four basic kinds, and all places."""
+    ship_package(spark)
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    basic = personal_data.KINDS[:4]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    checked = F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256)
+    return found.select("doc_id", *map(counted, basic), checked.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with checksums of the new text and of the one restored from it."""
+    ship_package(spark)
+    rows = fill_in_middle.rearranged(table(spark, folder, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(text, 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of all embeddings, with a checksum of each one's centroid."""
+    ship_package(spark)
+    rows = centroids.cluster(spark, table(spark, folder, "embeddings"))
+    return rows.withColumn("centroid", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).withColumnRenamed(
+        "centroid", "centroid_sha256")
