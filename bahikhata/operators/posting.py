@@ -63,7 +63,7 @@ def _bill_money(df: DataFrame) -> DataFrame:
 
 def _headers(carts: DataFrame) -> DataFrame:
     return distinct_requests(carts).select(
-        "request_id", "tenant_id", "seq", "ts", "customer_name", "customer_mobile", "payment_mode",
+        "request_id", "tenant_id", "seq", "ts", "received_at", "customer_name", "customer_mobile", "payment_mode",
         F.col("discount").alias("req_discount"), F.col("cash_amount").alias("req_cash"),
         F.col("upi_amount").alias("req_upi"), "save_customer", "lines")
 
@@ -160,11 +160,12 @@ def _admit_contested(lines: DataFrame) -> DataFrame:
     """``request_id, verdict`` of carts that compete for short products.
 
     ``lines`` has one row per cart and short product: tenant_id, request_id,
-    seq, mode_ok, product_id, in_cart, stock. The verdict is ``accepted``,
-    ``insufficient_stock`` or ``bad_mode``; only accepted carts lower stock.
+    at, seq, mode_ok, product_id, in_cart, stock (had no cart been accepted
+    before). The verdict is ``accepted``, ``insufficient_stock`` or
+    ``bad_mode``; only accepted carts lower stock.
     """
     ahead = Window.partitionBy("tenant_id", "product_id").orderBy(
-        F.col("seq").asc_nulls_last(), "request_id").rowsBetween(Window.unboundedPreceding, -1)
+        "at", F.col("seq").asc_nulls_last(), "request_id").rowsBetween(Window.unboundedPreceding, -1)
     cart = Window.partitionBy("tenant_id", "request_id")
     is_open = F.col("verdict").isNull()
     state = lines.withColumn("stock", dec("stock", 24)).withColumn("verdict", F.lit(None).cast("string"))
@@ -173,10 +174,10 @@ def _admit_contested(lines: DataFrame) -> DataFrame:
         taken = F.sum(F.when(F.col("verdict") == "accepted", F.col("in_cart"))).over(ahead)
         queued = F.sum(F.when(is_open & F.col("mode_ok"), F.col("in_cart"))).over(ahead)
         state = state.select(
-            "tenant_id", "request_id", "seq", "mode_ok", "product_id", "in_cart", "verdict",
+            "tenant_id", "request_id", "at", "seq", "mode_ok", "product_id", "in_cart", "verdict",
             dec(F.col("stock") - nz(taken), 24).alias("stock"), nz(queued).alias("queued")).where(is_open)
         state = state.select(
-            "tenant_id", "request_id", "seq", "mode_ok", "product_id", "in_cart", "stock",
+            "tenant_id", "request_id", "at", "seq", "mode_ok", "product_id", "in_cart", "stock",
             F.when(F.max(F.col("in_cart") > F.col("stock")).over(cart), "insufficient_stock")
             .when(F.min(F.col("queued") + F.col("in_cart") <= F.col("stock")).over(cart),
                   F.when(F.col("mode_ok"), "accepted").otherwise("bad_mode")).alias("verdict")).checkpoint()
@@ -186,9 +187,22 @@ def _admit_contested(lines: DataFrame) -> DataFrame:
         state = state.where(is_open | (F.col("verdict") == "accepted"))
 
 
-def admit_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
+def _with_receipts(lines: DataFrame, received: DataFrame) -> DataFrame:
+    """``lines`` with their stock raised by the goods received up to their time (``at``), that instant included."""
+    goods = received.join(lines, ["tenant_id", "product_id"], "left_semi").select(
+        "tenant_id", "product_id", "at", nz("quantity").alias("_in"))
+    so_far = Window.partitionBy("tenant_id", "product_id").orderBy("at")  # rows of one instant count for each other
+    both = lines.unionByName(goods, allowMissingColumns=True).withColumn("_in", F.sum("_in").over(so_far))
+    return both.where(F.col("request_id").isNotNull()).withColumn("stock", dec(F.col("stock") + nz("_in"), 24)).drop("_in")
+
+
+def admit_sales(carts: DataFrame, products: DataFrame, received: DataFrame | None = None) -> DataFrame:
     """Outcome per distinct request: accepted, or rejected with the first
-    failing reason, admitting in ``seq`` order per shop against live stock."""
+    failing reason, admitting in ``seq`` order per shop against live stock.
+
+    With goods ``received`` (``tenant_id, product_id, at, quantity``), requests
+    run in the order in which they came in (``received_at``), and can sell what
+    was there by then."""
     checkpoint_root(carts.sparkSession)
     req = priced_requests(carts, products).checkpoint()
     demand = _demand(carts)
@@ -196,13 +210,15 @@ def admit_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
                             dec(nz("opening_stock"), 14).alias("stock"))
     # Carts that pass every stock-independent rule compete for stock; carts
     # with an unknown mode never consume but still learn whether stock was short.
-    competing = req.where(F.col("static_reason").isNull()).select("request_id", "seq", "mode_ok")
+    competing = req.where(F.col("static_reason").isNull()).select(
+        "request_id", F.when(F.lit(received is not None), F.col("received_at")).alias("at"), "seq", "mode_ok")
     cdemand = demand.join(competing, "request_id", "inner")
     total_demand = cdemand.groupBy("tenant_id", "product_id").agg(F.sum("in_cart").alias("want"))
     short = (total_demand.join(stock, ["tenant_id", "product_id"], "inner")
              .where(F.col("want") > F.col("stock")).select("tenant_id", "product_id", "stock"))
-    contested = _admit_contested(cdemand.join(short, ["tenant_id", "product_id"], "inner").select(
-        "tenant_id", "request_id", "seq", "mode_ok", "product_id", dec(F.col("in_cart"), 14).alias("in_cart"), "stock"))
+    lines = cdemand.join(short, ["tenant_id", "product_id"], "inner").select(
+        "tenant_id", "request_id", "at", "seq", "mode_ok", "product_id", dec(F.col("in_cart"), 14).alias("in_cart"), "stock")
+    contested = _admit_contested(lines if received is None else _with_receipts(lines, received))
     j = req.join(contested, "request_id", "left")
     reason = F.coalesce(F.col("static_reason"),
                         F.when(F.col("verdict") != "accepted", F.col("verdict")),
@@ -302,6 +318,15 @@ def customers_with_captured(customers: DataFrame, captured: DataFrame) -> DataFr
     return customers.unionByName(new)
 
 
+def stock_moves(products: DataFrame, received: DataFrame, outcomes: DataFrame, carts: DataFrame) -> DataFrame:
+    """Every product with its opening stock (null is 0), what was received and sold, and the stock that is left."""
+    came = received.groupBy("tenant_id", "product_id").agg(F.sum(nz("quantity")).alias("received"))
+    j = products.select("tenant_id", F.col("id").alias("product_id"), dec(nz("opening_stock"), 12).alias("opening"))
+    j = j.join(came, ["tenant_id", "product_id"], "left").join(sold_quantities(outcomes, carts), ["tenant_id", "product_id"], "left")
+    return j.select("tenant_id", "product_id", "opening", dec(nz("received")).alias("received"), dec(nz("sold")).alias("sold"),
+                    dec(F.col("opening") + nz("received") - nz("sold")).alias("stock"))
+
+
 # -- supplier payments -------------------------------------------------------
 
 _FOLD = """

@@ -79,6 +79,18 @@ SCHEMAS: dict[str, T.StructType] = {
 # The back-office tables in the order reports list them.
 TABLE_NAMES = list(SCHEMAS)
 
+BILL_LINE = _schema(
+    ("line_no", T.IntegerType()), ("product_id", S), ("quantity", MONEY), ("purchase_price", MONEY),
+    ("discount", MONEY), ("gst", RATE), ("transport", MONEY))
+
+# Requests that jobs post to the tables above.
+SCHEMAS |= {
+    "supplier_bills": _schema(
+        ("request_id", S), ("tenant_id", S), ("entered_at", TS), ("supplier_id", S), ("bill_number", S),
+        ("cash_amount", MONEY), ("upi_amount", MONEY), ("update_cost", B), ("lines", T.ArrayType(BILL_LINE))),
+    "signups": _schema(("request_id", S), ("requested_at", TS), ("shop_name", S), ("license_code", S)),
+}
+
 
 class SchemaMismatch(ValueError):
     """A stored column has another type than the declared one."""

@@ -1,15 +1,17 @@
 """Jobs that change tables: what they store must follow from their outcomes."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bahikhata.operators import imports, masters
+from bahikhata.operators import imports, masters, purchasing
 from bahikhata.plans import changes
-from bahikhata.sources.tables import Tables
+from bahikhata.sources.tables import SCHEMAS, Tables
 
 
 def folder() -> str:
@@ -21,7 +23,7 @@ def test_posted_sales_are_stored_and_a_rerun_stores_the_same(spark, small_dir):
     runs = []
     for out in (folder(), folder()):
         accepted = changes.post_sales(t.carts, t.products, t.customers, out).where("status = 'accepted'")
-        bills, lines, products = (spark.read.parquet(f"{out}/{n}") for n in ("new_bills", "new_bill_lines", "products"))
+        bills, lines, products = (changes.committed(spark, out)[n] for n in ("new_bills", "new_bill_lines", "products"))
         assert bills.count() == accepted.count() > 0
         assert lines.join(bills, lines.sale_id == bills.id, "left_anti").count() == 0
         sold = lines.join(t.products, lines.product_id == t.products.id, "left_semi").agg(F.sum("quantity")).first()[0]
@@ -36,7 +38,7 @@ def test_retired_products_leave_or_turn_inactive(spark, small_dir):
     requests = t.products.select("tenant_id", F.col("id").alias("product_id"))
     done = {r.product_id: r.action for r in
             changes.retire_products(requests, t.products, t.bill_lines, t.purchases, out).collect()}
-    left = {r.id: r.is_active for r in spark.read.parquet(f"{out}/products").collect()}
+    left = {r.id: r.is_active for r in changes.committed(spark, out)["products"].collect()}
     assert left == {p: False for p, action in done.items() if action == "deactivated"}
 
 
@@ -45,7 +47,7 @@ def test_purged_shops_leave_every_table(spark, small_dir):
     purge = t.tenants.orderBy("id").limit(2).select(F.col("id").alias("tenant_id"))
     tables = {n: getattr(t, n) for n in changes.catalog.BUSINESS_TABLES}
     for r in changes.tenant_purge(purge, tables, out).collect():
-        assert spark.read.parquet(f"{out}/{r.table_name}").count() == r.kept
+        assert changes.committed(spark, out)[r.table_name].count() == r.kept
 
 
 @pytest.mark.parametrize("holders", [["a", "b"], ["b", "a"]])
@@ -56,3 +58,117 @@ def test_a_mobile_with_two_holders_is_taken_in_any_order(holders):
     assert list(imports._customer_fold(pd.concat([held, row])).action) == ["error"]
     request = pd.DataFrame({"rec": ["req"], "target": ["a"], "mobile": ["98"], "request_id": ["r"], "seq": [1]})
     assert list(masters._mobile_fold(pd.concat([held, request])).clash) == [True]
+
+
+def rows(spark, schema: str, *values):
+    return spark.createDataFrame(list(values), schema)
+
+
+def test_a_run_that_is_cut_short_leaves_nothing_to_read(spark):
+    out = folder()
+    outcomes = rows(spark, "id long", (1,), (2,))
+    table = rows(spark, "id long", (3,))
+
+    def fails(decided):
+        return {"first": table, "second": table.select(F.raise_error(F.lit("made to fail")).cast("string").alias("id"))}
+
+    assert changes.committed(spark, out) == {}
+    with pytest.raises(Exception, match="made to fail"):
+        changes.store(outcomes, fails, out)
+    assert changes.committed(spark, out) == {}
+    changes.store(outcomes, lambda d: {"first": table}, out)
+    with pytest.raises(Exception, match="made to fail"):
+        changes.store(outcomes, fails, out)
+    kept = changes.committed(spark, out)
+    assert sorted(kept) == ["first", "outcomes"] and [r.id for r in kept["first"].collect()] == [3]
+
+
+def test_purchases_reach_the_books(spark):
+    out, cent = folder(), Decimal("0.01")
+    products = rows(spark, SCHEMAS["products"], *[
+        (p, "t", p, None, None, None, "Pcs", Decimal(5), Decimal(9), Decimal(5), Decimal(10), Decimal(1), Decimal(0), True) for p in "ab"])
+    suppliers = rows(spark, SCHEMAS["suppliers"], ("s", "t", "Om", None, None, None, True))
+    now = dt.datetime(2024, 5, 1, 10)
+    requests = rows(spark, purchasing.PURCHASE_REQUEST, *[
+        ("t", f"r{i}", i, now, supplier, "a", Decimal(2), Decimal(7), Decimal(0), Decimal(0), Decimal(0), Decimal(4), Decimal(0), True, None)
+        for i, supplier in enumerate(("s", "other"))])
+    got = changes.post_purchases(requests, suppliers, products, out).collect()
+    books = changes.committed(spark, out)
+    assert sorted(r.status for r in got) == ["accepted", "rejected"]
+    assert {r.id: (r.opening_stock, r.purchase_price) for r in books["products"].collect()} == {"a": (12, 7), "b": (10, 5)}
+    bought, paid = books["new_purchases"].collect(), books["new_supplier_payments"].collect()
+    assert [(p.total_amount, p.paid_amount) for p in bought] == [(14, 4)] and [(p.purchase_id, p.cash_amount) for p in paid] == [(bought[0].id, 4)]
+
+    entered = rows(spark, SCHEMAS["supplier_bills"], ("b1", "t", now, "s", "7", Decimal(9), Decimal(0), False, [
+        (1, "a", Decimal(1), Decimal(10), None, None, None), (2, None, None, None, None, None, None),
+        (3, "b", Decimal(2), Decimal(10), None, None, None)]))
+    changes.post_purchase_bills(*purchasing.entered_bills(entered), suppliers, products, out)
+    books = changes.committed(spark, out)
+    assert {r.id: r.opening_stock for r in books["products"].collect()} == {"a": 11, "b": 12}
+    assert sorted(r.total_amount for r in books["new_supplier_payments"].collect()) == [3, 6]
+
+    purchases = books["new_purchases"]
+    first = purchases.where("product_id = 'a'").first().id
+    amend = rows(spark, "tenant_id string, request_id string, seq long, purchase_id string, new_quantity decimal(12,2)",
+                 ("t", "q", 1, first, Decimal(4)))
+    changes.amend_purchase_quantity(amend, purchases, products, out)
+    books = changes.committed(spark, out)
+    assert {r.id: r.quantity for r in books["purchases"].collect()}[first] == 4
+    assert {r.id: r.opening_stock for r in books["products"].collect()} == {"a": 13, "b": 10}
+    changes.reverse_purchases(amend.select("tenant_id", "purchase_id"), purchases, purchases.sparkSession.createDataFrame(
+        [("p", "t", first, "s", now.date(), cent, cent, cent)], SCHEMAS["supplier_payments"]), products, out)
+    books = changes.committed(spark, out)
+    assert books["supplier_payments"].count() == 0 and [r.product_id for r in books["purchases"].collect()] == ["b"]
+    assert {r.id: r.opening_stock for r in books["products"].collect()} == {"a": 9, "b": 10}
+
+
+def test_edits_of_masters_reach_their_tables(spark):
+    out = folder()
+    head = "tenant_id string, request_id string, seq long, op string, "
+    products = rows(spark, SCHEMAS["products"], ("a", "t", "old", *[None] * 11))
+    edit = products.select("tenant_id", F.lit("r").alias("request_id"), F.lit(1).alias("seq"), F.lit("edit").alias("op"),
+                           F.col("id").alias("product_id"), F.lit(" new ").alias("name"), *products.columns[3:])
+    changes.product_changes(edit, products, out)
+    assert [r.name for r in changes.committed(spark, out)["products"].collect()] == ["new"]
+
+    suppliers = rows(spark, SCHEMAS["suppliers"], ("s", "t", "Om", None, None, None, True))
+    add = rows(spark, head + "supplier_id string, name string, mobile string, address string, gst_number string, is_active boolean",
+               ("t", "r", 1, "add", None, "Jai", "98", None, None, None))
+    changes.supplier_changes(add, suppliers, out)
+    assert sorted(r.name for r in changes.committed(spark, out)["suppliers"].collect()) == ["Jai", "Om"]
+
+    customers = rows(spark, SCHEMAS["customers"], ("c", "t", "Asha", "98", None, True))
+    add = rows(spark, head + "customer_id string, name string, mobile string, address string, is_active boolean",
+               ("t", "r1", 1, "add", None, "Ravi", "98", None, None), ("t", "r2", 2, "add", None, "Mina", "99", None, None))
+    changes.customer_changes(add, customers, out)
+    assert sorted(r.name for r in changes.committed(spark, out)["customers"].collect()) == ["Asha", "Mina"]
+
+    expenses = rows(spark, SCHEMAS["expenses"], ("e", "t", dt.date(2024, 1, 1), "Rent", Decimal(5), None))
+    both = rows(spark, head + "expense_id string, expense_date date, expense_type string, amount decimal(12,2), remarks string",
+                ("t", "r1", 1, "delete", "e", None, None, None, None), ("t", "r2", 2, "add", None, dt.date(2024, 1, 2), "Tea", Decimal(3), None))
+    changes.expense_changes(both, expenses, out)
+    assert [r.expense_type for r in changes.committed(spark, out)["expenses"].collect()] == ["Tea"]
+
+
+def test_periods_codes_and_new_shops_are_stored(spark):
+    out, now = folder(), dt.datetime(2024, 5, 1, 10)
+    subscriptions = rows(spark, SCHEMAS["subscriptions"])
+    renew = rows(spark, "tenant_id string, request_id string, seq long, ts timestamp, op string, plan string, days int, status string",
+                 ("t", "r", 1, now, "renew", "monthly", 30, None))
+    changes.subscription_changes(renew, subscriptions, out)
+    assert [r.current_period_end for r in changes.committed(spark, out)["subscriptions"].collect()] == [dt.date(2024, 5, 31)]
+
+    # A code made up for the test.
+    keys = rows(spark, "code string, plan string, days int, used_by_tenant_id string, used_at timestamp, created_at timestamp",
+                ("0A1B-0000-0000-0001", "yearly", 365, None, None, now))
+    claim = rows(spark, "tenant_id string, request_id string, seq long, ts timestamp, code string", ("t", "r", 1, now, " 0a1b-0000-0000-0001"))
+    changes.license_redeem(claim, keys, subscriptions, out)
+    books = changes.committed(spark, out)
+    assert [r.used_by_tenant_id for r in books["license_keys"].collect()] == ["t"] and books["subscriptions"].count() == 1
+
+    texts = "shop_name string, address string, mobile string, gst_number string, footer_message string, terms string"
+    register = rows(spark, f"request_id string, seq long, ts timestamp, op string, tenant_id string, {texts}, feed_enabled boolean",
+                    ("r", 1, now, "register", None, " Om Stores ", *[None] * 6))
+    changes.tenant_changes(register, rows(spark, SCHEMAS["tenants"]), out)
+    shop = changes.committed(spark, out)["tenants"].first()
+    assert (shop.shop_name, len(shop.installation_id), shop.feed_enabled) == ("Om Stores", 12, False)

@@ -2,6 +2,7 @@
 files and the job is stopped and restarted from its checkpoint."""
 
 import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -9,12 +10,12 @@ import pytest
 
 from bahikhata.plans import posting, streams
 from bahikhata.sources.tables import Tables
-from bahikhata.streaming import cart_intake, daily_activity, live_stock
+from bahikhata.streaming import cart_intake, daily_activity, live_feed, live_stock
 
 from .conftest import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["stream_daily_activity", "stream_cart_intake"])
+@pytest.mark.parametrize("name", ["stream_daily_activity", "stream_cart_intake", "stream_activity_feed"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_stream_matches_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
@@ -67,6 +68,26 @@ def test_daily_activity_restart(spark, small_dir):
     assert_matches_sql(daily_activity.result(spark, out, snaps), small_dir, streams.STREAM_DAILY_ACTIVITY_SQL)
 
 
+@pytest.mark.parametrize("order_by", ["bill_date", "id"])
+def test_activity_feed_follows_documents_in_any_order(spark, small_dir, order_by):
+    days = {"bills": "bill_date", "purchases": "purchase_date", "expenses": "expense_date"}
+    root = tempfile.mkdtemp(prefix="stream-")
+    all_dir, live = os.path.join(root, "all"), os.path.join(root, "live")
+    for name, day in days.items():
+        _split(small_dir, all_dir, [name], 3, day if order_by == "bill_date" else "id")
+    for name in ("tenants", "suppliers", "products"):
+        os.makedirs(live, exist_ok=True)
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), live)
+    out, ck = os.path.join(root, "feed"), os.path.join(root, "ck")
+    assert live_feed.result(spark, out).count() == 0
+    for upto in (1, 10):
+        _stage(all_dir, live, days, upto)
+        live_feed.start(spark, live, out, ck, max_files=1).awaitTermination()
+    assert_matches_sql(live_feed.result(spark, out), small_dir, streams.STREAM_ACTIVITY_FEED_SQL)
+    last = live_feed.published(spark, out)
+    assert last.where("published_at is null").count() == 0 and last.select("batch_id").distinct().count() > 0
+
+
 def test_cart_intake_restart(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="stream-")
     all_dir, live = os.path.join(root, "all"), os.path.join(root, "live")
