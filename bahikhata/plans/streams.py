@@ -86,5 +86,5 @@ def stream_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Live stock of every product from the streamed till requests, admitted in their order."""
     products = Tables(spark, folder).products
     base = scratch_path(spark, "stream-stock")
-    live_stock.start(spark, folder, f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    live_stock.start(spark, folder, f"{base}/log", f"{base}/checkpoint", products).awaitTermination()
     return live_stock.result(spark, f"{base}/log", products)

@@ -65,12 +65,12 @@ def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str], values: li
     return newest_rows(read_log(spark, out_dir, snapshot_root), keys, values).drop("batch_id")
 
 
-def finished_batches(spark: SparkSession, log_dir: str) -> list[int]:
-    """Numbers of the folders ``written=N`` below ``log_dir`` that were written to their end, in order."""
+def finished_batches(log_dir: str) -> list[int]:
+    """Numbers of the folders ``batch_id=N`` below ``log_dir`` that were written to their end, in order."""
     uri = log_dir if "://" in log_dir or log_dir.startswith("file:") else "file://" + log_dir
     fs, base = pafs.FileSystem.from_uri(uri)
     found = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True, recursive=True))
-    return sorted(int(i.path.split("written=", 1)[1].split("/")[0]) for i in found if i.base_name == "_SUCCESS")
+    return sorted(int(i.path.rsplit("/", 2)[1].split("=")[1]) for i in found if i.base_name == "_SUCCESS")
 
 
 def _snapshots(spark: SparkSession, snapshot_root: str) -> list[int]:

@@ -26,15 +26,15 @@ FEED = ("tenant_id string, section string, position int, item string, party stri
 
 def published(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
     """Which batch holds each shop's feed, its day and when it was published; as it was ``before`` a batch if given."""
-    done = [b for b in finished_batches(spark, f"{out_dir}/published") if before is None or b < before]
+    done = [b for b in finished_batches(f"{out_dir}/published") if before is None or b < before]
     if not done:
         return spark.createDataFrame([], PUBLISHED)
-    return spark.read.schema(PUBLISHED).parquet(f"{out_dir}/published/written={done[-1]}")
+    return spark.read.schema(PUBLISHED).parquet(f"{out_dir}/published/batch_id={done[-1]}")
 
 
 def shown(spark: SparkSession, out_dir: str, shops: DataFrame) -> DataFrame:
     """The stored feeds of ``shops`` (rows like ``published``), with the day of each."""
-    if not finished_batches(spark, f"{out_dir}/published"):
+    if not finished_batches(f"{out_dir}/published"):
         return spark.createDataFrame([], FEED).join(shops.select("tenant_id", "batch_id", "day"), ["tenant_id", "batch_id"])
     feeds = spark.read.schema(FEED).parquet(f"{out_dir}/feeds")
     return feeds.join(shops.select("tenant_id", "batch_id", "day"), ["tenant_id", "batch_id"])
@@ -59,7 +59,7 @@ def publish(arrived: DataFrame, batch_id: int, tenants: DataFrame, out_dir: str)
     laid_out(entries, totals).write.mode("overwrite").parquet(f"{out_dir}/feeds/batch_id={batch_id}")
     now = days.select("tenant_id", "day", F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("published_at"))
     before.join(days, "tenant_id", "left_anti").unionByName(now).write.mode("overwrite").parquet(
-        f"{out_dir}/published/written={batch_id}")
+        f"{out_dir}/published/batch_id={batch_id}")
 
 
 def start(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, max_files: int | None = None,

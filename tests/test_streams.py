@@ -132,10 +132,10 @@ def test_stream_stock_restart_counts_each_request_once(spark, odd_dir):
     out, ck, snaps = os.path.join(root, "log"), os.path.join(root, "ck"), os.path.join(root, "snapshots")
     products = Tables(spark, odd_dir).products
     _stage(all_dir, live, ["carts"], 3)
-    live_stock.start(spark, live, out, ck, max_files=1).awaitTermination()
+    live_stock.start(spark, live, out, ck, products, max_files=1).awaitTermination()
     live_stock.compact_log(spark, out, snaps)
     _stage(all_dir, live, ["carts"], 10)
-    live_stock.start(spark, live, out, ck, max_files=1).awaitTermination()
+    live_stock.start(spark, live, out, ck, products, max_files=1, snapshot_root=snaps).awaitTermination()
     want = _batch_stock(spark, odd_dir)
     got = {(r.tenant_id, r.product_id): r.stock for r in live_stock.result(spark, out, products, snaps).collect()}
     assert got == want
