@@ -1,26 +1,26 @@
 """Downloads: catalog, low-stock and end-of-day workbooks, any report per
 shop, and the published activity snapshot.
 
-Rows are shaped in Spark; each shop's workbook is then built inside one task
-(``applyInPandas``) and written next to the others. A workbook sheet holds at
-most ``SHEET_ROW_LIMIT`` rows, which bounds that task; shops above the limit
-are written as delimited text by Spark's own writer instead.
+Rows are shaped in parts by many tasks, and one task per shop joins the parts
+to a workbook. A sheet holds at most ``SHEET_ROW_LIMIT`` rows; longer ones go
+on in further sheets, except in reports, which become delimited text.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+import zlib
+from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow.fs as pafs
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fmt import date_text, money_text, text_or_empty
-from ..session import scratch_path, ship_package
-from ..sources.workbook import SHEET_ROW_LIMIT, xlsx_bytes
+from ..session import scratch_path, ship_package, stored
+from ..sources.workbook import SHEET_ROW_LIMIT, row_xml, write_workbook
 from .feeds import FEED_COLUMNS
 from .ranking import leading, number_rows
 from .reports import daily_net, on_day, purchase_report, sales_report
@@ -106,77 +106,76 @@ def daily_summary_export(tenants, bills, purchases, suppliers, products, expense
     return out.select("tenant_id", "sheet", F.col("row_no").cast("int").alias("row_no"), "cells")
 
 
+PART_SCHEMA = "tenant_id string, sheet string, nth long, part long, path string, rows long"
 WRITE_SCHEMA = "tenant_id string, format string, path string, sheets int, rows long"
+# Rows of a sheet that one task shapes at a time.
+PART_ROWS = 50_000
+
+
+def _storage(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of ``folder`` and its path there; the folder is created."""
+    fs, root = pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else "file://" + os.path.abspath(folder))
+    fs.create_dir(root, recursive=True)
+    return fs, root.rstrip("/")
 
 
 def write_shop_workbooks(rows: DataFrame, out_dir: str, headers: dict[str, list[str]],
                          row_limit: int = SHEET_ROW_LIMIT - 1, shops: DataFrame | None = None) -> DataFrame:
-    """Write one workbook per shop from (tenant_id, sheet, row_no, cells).
+    """Write one workbook per shop from (tenant_id, sheet, row_no, cells), rows numbered from 1 within their sheet.
 
     ``headers`` gives each sheet's columns in order (and the sheet order);
     cells missing from a row are empty, an ``Info`` cell is written alone.
-    A shop whose largest sheet has more rows than a sheet holds is written as
-    delimited text instead, one folder per sheet, by Spark's own writer, so
-    the task building a workbook never holds more than a sheet's rows.
-    Of ``shops`` (``tenant_id``), those without rows get a workbook of headers.
-    The files are written once, here. Returns one row per shop written: path,
-    sheets and rows.
+    A sheet with more than ``row_limit`` rows goes on in further ones, such as
+    ``Sales 2``. Tasks shape the rows in parts of up to ``PART_ROWS``, so the
+    rows of a large shop spread over many; one task per shop then joins its
+    parts, reading one at a time. Of ``shops`` (``tenant_id``), those without
+    rows get a workbook of headers. Returns one row per shop: path, sheets, rows.
     """
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    parts_dir, order = scratch_path(spark, "sheet-parts"), list(headers)
+    before = F.col("row_no").cast("long") - 1
+    cut = rows.select("tenant_id", "sheet", "cells", (before % row_limit).alias("row"), F.floor(before / row_limit).alias("nth")).withColumn(
+        "part", F.floor(F.col("row") / PART_ROWS))
+
+    def shape(pdf: pd.DataFrame) -> pd.DataFrame:
+        columns, xml = headers[pdf["sheet"].iloc[0]], []
+        for row, cells in sorted(zip(pdf["row"], pdf["cells"]), key=lambda pair: pair[0]):
+            cells = dict(cells)
+            xml.append(row_xml(row + 2, [cells["Info"]] if set(cells) == {"Info"} else [cells.get(c, "") for c in columns]))
+        fs, root = _storage(parts_dir)
+        path = f"{root}/{uuid.uuid4().hex}"  # each attempt of a task writes its own; the one listed counts
+        with fs.open_output_stream(path) as fh:
+            fh.write(zlib.compress("".join(xml).encode()))
+        return pdf[["tenant_id", "sheet", "nth", "part"]].head(1).assign(path=path, rows=len(pdf))
+
+    parts = stored(spark, cut.groupBy("tenant_id", "sheet", "nth", "part").applyInPandas(shape, PART_SCHEMA))
     if shops is not None:
-        without = shops.select("tenant_id").distinct().join(rows, "tenant_id", "left_anti")
-        rows = rows.unionByName(without, allowMissingColumns=True)
-    # The rows feed the size check, the workbooks and the text fallback.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    order = list(headers)
-    sizes = rows.groupBy("tenant_id", "sheet").agg(F.count(F.lit(1)).alias("_n")).groupBy("tenant_id").agg(
-        F.max("_n").alias("_max"), F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_sheets"))
-    big = sizes.where(F.col("_max") > row_limit)
-    fits = rows.join(big.select("tenant_id"), "tenant_id", "left_anti")
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        tenant = pdf["tenant_id"].iloc[0]
-        sheets = []
+        without = shops.select("tenant_id").distinct().join(parts, "tenant_id", "left_anti")
+        parts = parts.unionByName(without, allowMissingColumns=True)
+
+    def join(pdf: pd.DataFrame) -> pd.DataFrame:
+        tenant, sheets, source = pdf["tenant_id"].iloc[0], [], _storage(parts_dir)[0]
+
+        def pieces(columns: list[str], paths: list[str]) -> Iterator[bytes]:
+            yield row_xml(1, columns).encode()
+            for path in paths:
+                with source.open_input_stream(path) as fh:
+                    yield zlib.decompress(fh.read())
+
         for name in order:
-            part = pdf[pdf["sheet"] == name].sort_values("row_no")
-            cols = headers[name]
-            body = []
-            for cells in part["cells"]:
-                d = dict(cells) if not isinstance(cells, dict) else cells
-                body.append([d["Info"]] if set(d) == {"Info"} else [d.get(c, "") for c in cols])
-            sheets.append((name, [cols] + body))
-        fs, root = pafs.FileSystem.from_uri(out_dir if "://" in out_dir or out_dir.startswith("file:")
-                                            else "file://" + os.path.abspath(out_dir))
-        fs.create_dir(root, recursive=True)
-        path = f"{root.rstrip('/')}/{tenant}.xlsx"
-        part = f"{root.rstrip('/')}/.{tenant}-{uuid.uuid4().hex}"  # another attempt of this task may be writing too
+            own = pdf[pdf["sheet"] == name].sort_values(["nth", "part"])
+            for nth in range(int(own["nth"].max()) + 1 if len(own) else 1):
+                sheets.append((f"{name} {nth + 1}" if nth else name, pieces(headers[name], list(own["path"][own["nth"] == nth]))))
+        fs, root = _storage(out_dir)
+        path, part = f"{root}/{tenant}.xlsx", f"{root}/.{tenant}-{uuid.uuid4().hex}"  # another attempt may be writing too
         with fs.open_output_stream(part) as fh:
-            fh.write(xlsx_bytes(sheets))
+            write_workbook(fh, sheets)
         fs.move(part, path)
-        return pd.DataFrame({"tenant_id": [tenant], "format": ["xlsx"], "path": [path],
-                             "sheets": [len(sheets)], "rows": [int(pdf["sheet"].notna().sum())]})
-
-    books = fits.groupBy("tenant_id").applyInPandas(write, WRITE_SCHEMA)
-    text_dir = out_dir.rstrip("/") + "/text"
-    if not big.limit(1).count():
-        return _written(books, rows)
-    for name, cols in headers.items():
-        part = rows.join(big.select("tenant_id"), "tenant_id", "left_semi").where(F.col("sheet") == name)
-        part.select("tenant_id", "row_no", F.coalesce(F.col("cells").getItem(cols[0]), F.col("cells").getItem("Info")).alias(cols[0]),
-                    *[F.col("cells").getItem(c).alias(c) for c in cols[1:]]).write.mode(
-            "append").partitionBy("tenant_id").option("header", True).csv(f"{text_dir}/{name}")
-    text = big.select("tenant_id", F.lit("csv").alias("format"),
-                      F.concat(F.lit(text_dir + "/<sheet>/tenant_id="), F.col("tenant_id")).alias("path"),
-                      F.col("_sheets").cast("int").alias("sheets"), F.col("_rows").alias("rows"))
-    return _written(books.unionByName(text), rows)
-
-
-def _written(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Writes the files by storing their list, and releases the ``rows``."""
-    path = scratch_path(files.sparkSession, "written-files")
-    files.write.parquet(path)
-    rows.unpersist()
-    return files.sparkSession.read.schema(files.schema).parquet(path)
+        return pd.DataFrame({"tenant_id": [tenant], "format": ["xlsx"], "path": [path], "sheets": [len(sheets)],
+                             "rows": [int(pdf["rows"].sum())]})
+
+    return stored(spark, parts.groupBy("tenant_id").applyInPandas(join, WRITE_SCHEMA))
 
 
 def export_report(report: DataFrame, out_dir: str, sheet: str, columns: list[str],
@@ -185,13 +184,24 @@ def export_report(report: DataFrame, out_dir: str, sheet: str, columns: list[str
     sheet holds are written as CSV by Spark's writer, partitioned by shop
     (``<out_dir>/text/<sheet>/tenant_id=...``).
 
-    Returns (tenant_id, format, path, rows) per shop written.
+    Rows stand in the order of ``order_col``. Returns (tenant_id, format,
+    path, rows) per shop written.
     """
-    text_cells = F.create_map(*[x for c in columns for x in (F.lit(c), text_or_empty(c))])
-    row_no = F.col(order_col) if order_col in report.columns else F.monotonically_increasing_id()
-    long = report.select("tenant_id", F.lit(sheet).alias("sheet"), row_no.alias("row_no"), text_cells.alias("cells"))
-    return write_shop_workbooks(long, out_dir, {sheet: columns}, row_limit).select(
-        "tenant_id", "format", "path", "rows")
+    if order_col != "position":
+        report = number_rows(report, ["tenant_id"], leading(order_col), [F.col(order_col).asc(), F.xxhash64(*report.columns)])
+    cells = F.create_map(*[x for c in columns for x in (F.lit(c), text_or_empty(c))])
+    sizes = report.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows"))
+    large = stored(report.sparkSession, sizes.where(F.col("rows") > row_limit))
+    long = report.join(large, "tenant_id", "left_anti").select("tenant_id", F.lit(sheet).alias("sheet"), F.col("position").alias("row_no"),
+                                                               cells.alias("cells"))
+    books = write_shop_workbooks(long, out_dir, {sheet: columns}, row_limit).select("tenant_id", "format", "path", "rows")
+    if large.isEmpty():
+        return books
+    text_dir = f"{out_dir.rstrip('/')}/text/{sheet}"
+    (report.join(large, "tenant_id", "left_semi").select("tenant_id", F.col("position").alias("row_no"), *map(text_or_empty, columns))
+     .toDF("tenant_id", "row_no", *columns).write.mode("append").partitionBy("tenant_id").option("header", True).csv(text_dir))
+    return books.unionByName(large.select("tenant_id", F.lit("csv").alias("format"),
+                                          F.concat(F.lit(f"{text_dir}/tenant_id="), F.col("tenant_id")).alias("path"), "rows"))
 
 
 def publish_snapshot(feed: DataFrame, shops: DataFrame, out_dir: str) -> None:

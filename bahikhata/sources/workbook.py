@@ -3,8 +3,7 @@
 Shops download reports and upload catalogs as spreadsheets. Only cell values
 matter here, so a workbook is a zip of a few XML parts: inline strings and
 plain numbers on write, shared or inline strings and numbers on read. It
-runs inside tasks (one workbook per shop) and needs only the standard
-library.
+runs inside tasks and needs only the standard library.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterable
+from typing import IO
 from xml.sax.saxutils import escape
 
 # Rows per worksheet in the spreadsheet format, header row included.
@@ -43,19 +44,15 @@ def _cell(ref: str, v) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def _sheet_xml(rows: list[list]) -> str:
-    out = [f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_NS}"><sheetData>']
-    for r, row in enumerate(rows, 1):
-        cells = "".join(_cell(f"{_col_name(c)}{r}", v) for c, v in enumerate(row))
-        out.append(f'<row r="{r}">{cells}</row>')
-    out.append("</sheetData></worksheet>")
-    return "".join(out)
+def row_xml(number: int, values: list) -> str:
+    """One row of a sheet; rows count from 1."""
+    cells = "".join(_cell(f"{_col_name(c)}{number}", v) for c, v in enumerate(values))
+    return f'<row r="{number}">{cells}</row>'
 
 
-def xlsx_bytes(sheets: list[tuple[str, list[list]]]) -> bytes:
-    """A workbook of ``(sheet name, rows)``; the first row is the header."""
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+def write_workbook(to: IO[bytes], sheets: list[tuple[str, Iterable[bytes]]]) -> None:
+    """A workbook of ``(sheet name, XML of its rows in pieces)``, written piece by piece."""
+    with zipfile.ZipFile(to, "w", zipfile.ZIP_DEFLATED) as z:
         overrides = "".join(
             f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType="application/'
             f'vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>' for i in range(1, len(sheets) + 1))
@@ -80,8 +77,18 @@ def xlsx_bytes(sheets: list[tuple[str, list[list]]]) -> bytes:
         z.writestr("xl/_rels/workbook.xml.rels",
                    f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_PKG}">'
                    f"{rels}</Relationships>")
-        for i, (_, rows) in enumerate(sheets, 1):
-            z.writestr(f"xl/worksheets/sheet{i}.xml", _sheet_xml(rows))
+        for i, (_, pieces) in enumerate(sheets, 1):
+            with z.open(f"xl/worksheets/sheet{i}.xml", "w", force_zip64=True) as part:
+                part.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_NS}"><sheetData>'.encode())
+                for piece in pieces:
+                    part.write(piece)
+                part.write(b"</sheetData></worksheet>")
+
+
+def xlsx_bytes(sheets: list[tuple[str, list[list]]]) -> bytes:
+    """A workbook of ``(sheet name, rows)``; the first row is the header."""
+    buf = io.BytesIO()
+    write_workbook(buf, [(name, [row_xml(i, row).encode() for i, row in enumerate(rows, 1)]) for name, rows in sheets])
     return buf.getvalue()
 
 

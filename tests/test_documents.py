@@ -2,7 +2,9 @@
 snapshot idempotence and the delimited-text fallback."""
 
 import os
+import re
 import tempfile
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,12 +101,18 @@ def test_low_stock_and_day_workbooks_round_trip(spark, small_dir):
     assert len(books) == shops and all(b.sheets == 4 for b in books)
 
 
-def test_multi_sheet_fallback_writes_every_sheet_as_text(spark, small_dir):
-    day = D.daily_summary_export(spark, small_dir)
-    out = tempfile.mkdtemp(prefix="day-text-")
-    manifest = exports.write_shop_workbooks(day, out, exports.SUMMARY_SHEETS, row_limit=0).collect()
-    assert {m.format for m in manifest} == {"csv"}
-    counts = {r.sheet: r["count"] for r in day.groupBy("sheet").count().collect()}
-    for sheet, n in counts.items():
-        text = spark.read.option("header", True).csv(os.path.join(out, "text", sheet))
-        assert text.count() == n
+def test_a_large_shop_gets_further_sheets_from_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(exports, "PART_ROWS", 7)
+    cells = F.create_map(F.lit("n"), F.col("id").cast("string"))
+    big = spark.range(1, 96).select(F.lit("big").alias("tenant_id"), F.lit("Items").alias("sheet"), F.col("id").alias("row_no"), cells.alias("cells"))
+    small = big.where("row_no = 1").withColumn("tenant_id", F.lit("small"))
+    shops = spark.createDataFrame([("big",), ("small",), ("none",)], "tenant_id string")
+    books = exports.write_shop_workbooks(big.union(small).repartition(5), tempfile.mkdtemp(prefix="parts-"), {"Items": ["n"], "Notes": ["x"]},
+                                         row_limit=40, shops=shops).collect()
+    assert {b.tenant_id: (b.sheets, b.rows) for b in books} == {"big": (4, 95), "small": (2, 1), "none": (2, 0)}
+    with zipfile.ZipFile(next(b.path for b in books if b.tenant_id == "big")) as z:
+        names = re.findall(r'sheet name="([^"]+)"', z.read("xl/workbook.xml").decode())
+        rows = [re.findall(r'<row r="(\d+)">.*?>([^<>]*)</t>', z.read(f"xl/worksheets/sheet{i}.xml").decode()) for i in range(1, 5)]
+    assert names == ["Items", "Items 2", "Items 3", "Notes"] and rows[3] == [("1", "x")]
+    assert [v for part in rows[:3] for _, v in part[1:]] == [str(i) for i in range(1, 96)]
+    assert all([int(r) for r, _ in part] == list(range(1, len(part) + 1)) and part[0][1] == "n" for part in rows[:3])
