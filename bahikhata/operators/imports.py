@@ -10,17 +10,14 @@ same job writes the same ids.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import dec
-from ..session import ship_package
-from ..functions.text import match_key, nonblank_or_null, ustrip
+from ..functions.text import match_key, nonblank_or_null
 from ..sources import tally
 from .catalog import name_index
+from .mobiles import taken_mobiles
 from .posting import sale_id
 
 # Minimum stock given to imported products that have none.
@@ -116,60 +113,27 @@ def opening_balance_purchases(outcomes: DataFrame, as_of) -> DataFrame:
         F.lit(None).cast("string").alias("bill_photo_path"), F.lit(None).cast("string").alias("bill_number"))
 
 
-CUSTOMER_FOLD_SCHEMA = "file_id string, item_no int, tenant_id string, action string, customer_id string"
-
-
-def _customer_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one shop's customer ledger rows in order, keeping mobiles unique.
-
-    Rows are either ``holder`` rows (an existing customer and its trimmed
-    mobile) or ``row`` rows (ledger rows with their target customer, null
-    for inserts, and trimmed mobile).
-    """
-    holders = pdf[pdf["rec"] == "holder"]
-    owners = defaultdict(set)
-    for c, m in zip(holders["target"], holders["mobile"]):
-        owners[m].add(c)
-    mobile_of = {c: m for c, m in zip(holders["target"], holders["mobile"])}
-    rows = pdf[pdf["rec"] == "row"].sort_values(["uploaded_at", "file_id", "item_no"], kind="stable")
-    out = []
-    for r in rows.itertuples(index=False):
-        target = r.target if isinstance(r.target, str) else None
-        key = target if target else f"new:{r.file_id}:{r.item_no}"
-        m = r.mobile if isinstance(r.mobile, str) and r.mobile else None
-        if m is not None and owners[m] - {key}:
-            out.append((r.file_id, r.item_no, r.tenant_id, "error", None))
-            continue
-        owners[mobile_of.get(key)].discard(key)
-        mobile_of[key] = m
-        owners[m].add(key)
-        out.append((r.file_id, r.item_no, r.tenant_id, "updated" if target else "inserted", target))
-    return pd.DataFrame(out, columns=["file_id", "item_no", "tenant_id", "action", "customer_id"])
-
-
 def import_customer_ledgers(ledgers: DataFrame, customers: DataFrame) -> DataFrame:
     """One outcome per parsed customer ledger: updated, inserted, or error
     when its mobile belongs to another customer at that point of the job.
 
-    Only the mobiles a shop's import touches matter, so the ordered fold
-    per shop sees the shop's ledger rows plus the customers holding one of
-    those mobiles or being updated, never the whole customer table.
+    Only customers that hold one of the mobiles or are updated are looked at,
+    never the whole customer table.
     """
-    ship_package(ledgers.sparkSession)
     rows = ledgers.where(F.col("kind") == tally.CUSTOMER_KIND)
     idx = _index(customers, "customer")
     j = rows.withColumn("match_key", match_key("name")).join(idx, ["tenant_id", "match_key"], "left").select(
-        F.lit("row").alias("rec"), "tenant_id", "file_id", "item_no", "uploaded_at",
-        F.col("entity_id").alias("target"), ustrip("mobile").alias("mobile"))
-    cust = customers.select("tenant_id", F.col("id").alias("target"), ustrip("mobile").alias("mobile"))
-    touched = (j.where(F.col("mobile") != "").select("tenant_id", "mobile").distinct())
+        "tenant_id", F.struct(*ORDER).alias("turn"), "entity_id",
+        F.coalesce("entity_id", F.concat_ws(":", F.lit("new"), "file_id", "item_no")).alias("target"),
+        nonblank_or_null("mobile").alias("mobile"))
+    cust = customers.select("tenant_id", F.col("id").alias("target"), nonblank_or_null("mobile").alias("mobile"))
+    touched = j.where(F.col("mobile").isNotNull()).select("tenant_id", "mobile").distinct()
     holders = cust.join(touched, ["tenant_id", "mobile"], "left_semi").unionByName(
-        cust.join(j.where(F.col("target").isNotNull()).select("tenant_id", "target").distinct(),
-                  ["tenant_id", "target"], "left_semi")).distinct()
-    holders = holders.select(F.lit("holder").alias("rec"), "tenant_id", F.lit(None).cast("string").alias("file_id"),
-                             F.lit(None).cast("int").alias("item_no"),
-                             F.lit(None).cast("timestamp").alias("uploaded_at"), "target", "mobile")
-    return j.unionByName(holders).groupBy("tenant_id").applyInPandas(_customer_fold, CUSTOMER_FOLD_SCHEMA)
+        cust.join(j.select("tenant_id", "target").distinct(), ["tenant_id", "target"], "left_semi")).distinct()
+    taken = taken_mobiles(j, holders).withColumn("taken", F.lit(True))
+    action = F.when(F.col("taken"), "error").when(F.col("entity_id").isNotNull(), "updated").otherwise("inserted")
+    return j.join(taken, ["tenant_id", "turn"], "left").select(
+        "turn.file_id", "turn.item_no", "tenant_id", action.alias("action"), F.when(action == "updated", F.col("entity_id")).alias("customer_id"))
 
 
 def import_summary(files: DataFrame, parsed: DataFrame, stock_out: DataFrame, supplier_out: DataFrame,

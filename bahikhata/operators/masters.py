@@ -9,15 +9,12 @@ rows get ids derived from the request, so a rerun writes the same ids.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import dec
-from ..session import ship_package
 from ..functions.text import nonblank_or_null, ustrip
+from .mobiles import taken_mobiles
 from .posting import sale_id
 
 PRODUCT_FIELDS = ["name", "barcode", "category", "brand", "unit", "purchase_price", "selling_price", "gst",
@@ -80,41 +77,13 @@ def supplier_changes(requests: DataFrame, suppliers: DataFrame) -> tuple[DataFra
     return _apply(suppliers, requests, "supplier_id", SUPPLIER_FIELDS, cleaned, "supplier")
 
 
-CUSTOMER_FOLD_SCHEMA = "request_id string, clash boolean"
-
-
-def _mobile_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one shop's customer requests in ``seq`` order, keeping each
-    mobile with one customer; rows of kind ``holder`` seed who holds what."""
-    holders = pdf[pdf["rec"] == "holder"]
-    owners = defaultdict(set)
-    for c, m in zip(holders["target"], holders["mobile"]):
-        owners[m].add(c)
-    mobile_of = {c: m for c, m in zip(holders["target"], holders["mobile"])}
-    out_ids, clashes = [], []
-    for r in pdf[pdf["rec"] == "req"].sort_values(["seq", "request_id"], kind="stable").itertuples(index=False):
-        m = r.mobile if isinstance(r.mobile, str) else None
-        if m is not None and owners[m] - {r.target}:
-            out_ids.append(r.request_id)
-            clashes.append(True)
-            continue
-        owners[mobile_of.get(r.target)].discard(r.target)
-        mobile_of[r.target] = m
-        owners[m].add(r.target)
-        out_ids.append(r.request_id)
-        clashes.append(False)
-    return pd.DataFrame({"request_id": out_ids, "clash": clashes})
-
-
 def customer_changes(requests: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Customer adds and edits in order; a request that would give a mobile
     held by another customer of the shop is rejected.
 
-    Only requests with a mobile can clash, and only with customers holding a
-    mobile some request asks for, so the ordered fold per shop sees those
-    rows and nothing else.
+    Only customers that a request names, or that hold a mobile that one asks
+    for, are looked at.
     """
-    ship_package(requests.sparkSession)
     add = F.col("op") == "add"
     cleaned = {"name": nonblank_or_null(F.col("name")), "mobile": nonblank_or_null(F.col("mobile")),
                "address": ustrip(F.col("address")),
@@ -122,17 +91,14 @@ def customer_changes(requests: DataFrame, customers: DataFrame) -> tuple[DataFra
     known = customers.select("tenant_id", F.col("id").alias("customer_id"), F.lit(True).alias("_k"))
     valid = requests.join(known, ["tenant_id", "customer_id"], "left").where(
         nonblank_or_null(F.col("name")).isNotNull() & (add | ((F.col("op") == "edit") & F.col("_k").isNotNull())))
-    req = valid.select(F.lit("req").alias("rec"), "tenant_id", "request_id", "seq",
+    req = valid.select("tenant_id", F.struct("seq", "request_id").alias("turn"),
                        F.when(add, _new_id("customer")).otherwise(F.col("customer_id")).alias("target"),
                        nonblank_or_null(F.col("mobile")).alias("mobile"))
     asked = req.where(F.col("mobile").isNotNull()).select("tenant_id", "mobile").distinct()
     cur = customers.select("tenant_id", F.col("id").alias("target"), nonblank_or_null(F.col("mobile")).alias("mobile"))
     holders = cur.join(asked, ["tenant_id", "mobile"], "left_semi").unionByName(
         cur.join(req.select("tenant_id", "target").distinct(), ["tenant_id", "target"], "left_semi")).distinct()
-    seeds = holders.select(F.lit("holder").alias("rec"), "tenant_id", F.lit(None).cast("string").alias("request_id"),
-                           F.lit(None).cast("long").alias("seq"), "target", "mobile")
-    clashes = req.unionByName(seeds).groupBy("tenant_id").applyInPandas(_mobile_fold, CUSTOMER_FOLD_SCHEMA)
-    clashing = clashes.where(F.col("clash")).select("request_id")
+    clashing = taken_mobiles(req, holders).select("turn.request_id")
     allowed = requests.join(clashing, "request_id", "left_anti")
     outcomes, nxt = _apply(customers, allowed, "customer_id", CUSTOMER_FIELDS, cleaned, "customer")
     rejected = requests.join(clashing, "request_id", "left_semi").select(

@@ -2,14 +2,15 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 from decimal import Decimal
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bahikhata.operators import imports, masters, purchasing
+from bahikhata.operators import purchasing
+from bahikhata.operators.mobiles import taken_mobiles
 from bahikhata.plans import changes
 from bahikhata.sources.tables import SCHEMAS, Tables
 
@@ -50,14 +51,20 @@ def test_purged_shops_leave_every_table(spark, small_dir):
         assert changes.committed(spark, out)[r.table_name].count() == r.kept
 
 
-@pytest.mark.parametrize("holders", [["a", "b"], ["b", "a"]])
-def test_a_mobile_with_two_holders_is_taken_in_any_order(holders):
-    held = pd.DataFrame({"rec": "holder", "target": holders, "mobile": "98"})
-    row = pd.DataFrame({"rec": ["row"], "target": ["a"], "mobile": ["98"], "file_id": ["f"], "item_no": [1],
-                        "tenant_id": ["t"], "uploaded_at": [pd.Timestamp("2024-01-01")]})
-    assert list(imports._customer_fold(pd.concat([held, row])).action) == ["error"]
-    request = pd.DataFrame({"rec": ["req"], "target": ["a"], "mobile": ["98"], "request_id": ["r"], "seq": [1]})
-    assert list(masters._mobile_fold(pd.concat([held, request])).clash) == [True]
+def test_mobiles_are_taken_in_turn_as_one_by_one(spark):
+    draw, shops = random.Random(8), [f"t{i}" for i in range(40)]
+    held = [(t, c, draw.choice("12345") if draw.random() < 0.7 else None) for t in shops for c in "abcd"]
+    asked = [(t, turn, draw.choice("abcdef"), draw.choice(["1", "2", "3", "4", "5", None])) for t in shops for turn in range(12)]
+    asked += [("hot", turn, f"new{turn}", "1") for turn in range(300)]
+    want, mobile = set(), {(t, c): m for t, c, m in held}
+    for t, turn, c, m in asked:
+        if m and any(o == m for (shop, other), o in mobile.items() if shop == t and other != c):
+            want.add((t, turn))
+        else:
+            mobile[t, c] = m
+    got = taken_mobiles(spark.createDataFrame(asked, "tenant_id string, turn int, target string, mobile string"),
+                        spark.createDataFrame(held, "tenant_id string, target string, mobile string"))
+    assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 400
 
 
 def rows(spark, schema: str, *values):
