@@ -88,7 +88,7 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a hidden Markov model; a tenth of them is held out from training."""
     ship_package(spark)
     scored = hidden_markov.score_texts(spark, table(spark, folder, "documents"), id_remainder(10) != 0)
-    return scored.withColumn("held_out", id_remainder(10) == 0)
+    return scored.select("doc_id", (id_remainder(10) == 0).alias("held_out"), *scored.columns[1:])
 
 
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:

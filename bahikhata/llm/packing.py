@@ -27,10 +27,11 @@ BLOCK_TOKENS = 2_000_000
 
 @functools.cache
 def encoder(path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a file with a base64 token and its rank per line."""
+    """Byte-level BPE from a file with a base64 token and its rank per line; the id after the last one is the end of a text."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens={"<|endoftext|>": len(ranks)})
 
 
 @functools.cache
@@ -140,7 +141,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, end: int = 1) -> Da
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names), first + int(sequence.max()) + 1
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, following = encoder(vocabulary).encode_ordinary, TaskContext.get().partitionId() << 40
+        encode, following = functools.partial(encoder(vocabulary).encode, allowed_special="all"), TaskContext.get().partitionId() << 40
         doc_ids, ids, held = [], [], 0
         for batch in slices(batches):
             doc_ids += batch.column("doc_id").to_pylist()
