@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.fmt import date_text, screen_money, sync_time
 from ..functions.money import nz
 from ..operators.feeds import FEED_COLUMNS, feed_entries, feed_shops, laid_out
 from ..session import stored
@@ -72,6 +73,16 @@ def start(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, max_f
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")).start()
 
 
+def headings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What stands above every published feed: ``tenant_id, title, synced, sales, purchases, expenses``, as screens show them."""
+    live = published(spark, out_dir)
+    totals = shown(spark, out_dir, live).where(F.col("section") == "totals").groupBy("tenant_id").pivot("position", [1, 2, 3]).agg(F.first("amount"))
+    return live.join(totals, "tenant_id").select(
+        "tenant_id", F.concat(F.lit("Today's Activity — "), date_text("day")).alias("title"),
+        F.concat(F.lit("Last synced: "), sync_time("published_at")).alias("synced"),
+        *[screen_money(F.col(f"`{i}`")).alias(name) for i, name in enumerate(("sales", "purchases", "expenses"), 1)])
+
+
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every shop's published feed, with its day."""
     return shown(spark, out_dir, published(spark, out_dir)).select("tenant_id", "day", *FEED_COLUMNS[1:])

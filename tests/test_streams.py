@@ -2,6 +2,7 @@
 files and the job is stopped and restarted from its checkpoint."""
 
 import os
+import re
 import shutil
 import tempfile
 
@@ -84,8 +85,10 @@ def test_activity_feed_follows_documents_in_any_order(spark, small_dir, order_by
         _stage(all_dir, live, days, upto)
         live_feed.start(spark, live, out, ck, max_files=1).awaitTermination()
     assert_matches_sql(live_feed.result(spark, out), small_dir, streams.STREAM_ACTIVITY_FEED_SQL)
-    last = live_feed.published(spark, out)
-    assert last.where("published_at is null").count() == 0 and last.select("batch_id").distinct().count() > 0
+    totals = {(r.tenant_id, r.position): r.amount for r in live_feed.result(spark, out).where("section = 'totals'").collect()}
+    above = live_feed.headings(spark, out).collect()
+    assert {(r.tenant_id, i): v for r in above for i, v in enumerate(r[3:], 1)} == {k: f"₹ {v:,.2f}" for k, v in totals.items()}
+    assert all(re.fullmatch(r"Last synced: \d\d-[A-Z][a-z]{2}-\d{4} \d\d:\d\d [AP]M", r.synced) for r in above)
 
 
 def test_cart_intake_restart(spark, odd_dir):
