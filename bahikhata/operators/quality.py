@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import dec, nz, purchase_line_total, total
-from ..functions.text import match_key
+from ..functions.text import WHITE_SPACE_CLASS, match_key
 from .reports import PAYMENT_MODES
 
 SUBSCRIPTION_STATUSES = ["active", "expired", "suspended", "cancelled", "demo"]
@@ -210,3 +210,24 @@ def purchase_lookup(payments: DataFrame, purchases: DataFrame) -> DataFrame:
     return j.select("payment_id", "tenant_id", "purchase_id",
                     F.coalesce("_found", F.lit(False)).alias("found"), "purchase_date", "product_id",
                     "total_amount", "paid_amount")
+
+
+def tax_rate_check(products: DataFrame) -> DataFrame:
+    """Active products whose GST rate is not the one that most shops charge for the same item.
+
+    Names make an item, whatever their case and white space. Every shop has one
+    vote for each rate that it charges for an item, so a large one cannot
+    outvote others. A tie gives no usual rate, and nothing is suspect then.
+    """
+    spaced = F.regexp_replace(match_key("name"), f"{WHITE_SPACE_CLASS}+", " ")
+    items = products.withColumn("item", F.when(spaced != "", spaced))
+    votes = items.where(F.col("item").isNotNull() & F.col("gst").isNotNull()).select("item", "tenant_id", "gst").distinct()
+    rates = votes.groupBy("item", "gst").agg(F.count("*").alias("votes"))
+    most = rates.groupBy("item").agg(F.max("votes").alias("votes"))
+    usual = rates.join(most, ["item", "votes"]).groupBy("item", "votes").agg(
+        F.count("*").alias("rates"), F.max("gst").alias("usual_rate")).where("rates = 1").drop("rates")
+    shops = votes.select("item", "tenant_id").distinct().groupBy("item").agg(F.count("*").alias("shops"))
+    j = items.where("is_active").join(usual, "item", "left").join(shops, "item", "left")
+    return j.select(F.col("id").alias("product_id"), "tenant_id", "gst", "usual_rate", F.coalesce("votes", F.lit(0)).alias("votes"),
+                    F.coalesce("shops", F.lit(0)).alias("shops"),
+                    (F.col("usual_rate").isNotNull() & ~F.col("gst").eqNullSafe(F.col("usual_rate"))).alias("suspect"))

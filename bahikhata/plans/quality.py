@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import sql_ustrip
+from ..functions.text import WHITE_SPACE_CLASS, sql_ustrip
 from ..operators import catalog, quality, tenancy
 from ..sources.tables import SCHEMAS, TABLE_NAMES, Tables, read_table
 from . import changes
@@ -302,3 +302,19 @@ SELECT id AS tenant_id, {sql_ustrip('installation_id')} AS shop_code, shop_name,
   coalesce(is_demo, false) AS is_demo, coalesce(feed_enabled, false) AS feed_enabled
 FROM tenants
 """
+
+
+def tax_rate_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.tax_rate_check(Tables(spark, folder).products)
+
+
+TAX_RATE_CHECK_SQL = f"""
+WITH p AS (SELECT *, nullif(regexp_replace(lower({sql_ustrip('name')}), '{WHITE_SPACE_CLASS}+', ' ', 'g'), '') AS item FROM products),
+v AS (SELECT item, gst, count(DISTINCT tenant_id) AS n FROM p WHERE item IS NOT NULL AND gst IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT *, rank() OVER (PARTITION BY item ORDER BY n DESC) AS r FROM v),
+w AS (SELECT item, min(gst) AS rate, min(n) AS n FROM u WHERE r = 1 GROUP BY 1 HAVING count(*) = 1),
+s AS (SELECT item, count(DISTINCT tenant_id) AS shops FROM p WHERE item IS NOT NULL AND gst IS NOT NULL GROUP BY 1)
+SELECT id AS product_id, tenant_id, gst, rate AS usual_rate, coalesce(n, 0) AS votes, coalesce(shops, 0) AS shops,
+  rate IS NOT NULL AND gst IS DISTINCT FROM rate AS suspect
+FROM p LEFT JOIN w USING (item) LEFT JOIN s USING (item) WHERE is_active
+"""

@@ -9,7 +9,7 @@ from .conftest import assert_matches_sql
 NAMES = ["table_scan", "barcode_clean", "duplicate_barcodes", "backfill_barcodes", "import_match_index",
          "name_resolve", "constraint_check", "payment_reconciliation", "bill_reconciliation",
          "purchase_bill_totals", "payment_allocation", "ownership_check", "expense_type_variants",
-         "purchase_lookup", "latest_subscription", "subscription_status", "tenant_profile"]
+         "purchase_lookup", "latest_subscription", "subscription_status", "tenant_profile", "tax_rate_check"]
 
 
 @pytest.mark.parametrize("name", NAMES)
