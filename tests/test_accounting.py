@@ -16,3 +16,9 @@ def test_trial_balance_matches_sql_and_balances(spark, request, which):
     months = books.groupBy("tenant_id", "period").agg(F.sum(F.col("debit") - F.col("credit")).alias("off"), F.sum("balance").alias("left"),
                                                       F.count("*").alias("accounts"))
     assert months.where("off <> 0 or left <> 0 or accounts <> 8").count() == 0 and months.count() > 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_month_end_stock_value_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(accounting.month_end_stock_value(spark, folder), folder, accounting.MONTH_END_STOCK_VALUE_SQL)
