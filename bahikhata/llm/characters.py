@@ -18,12 +18,6 @@ from .words import slices, utf8
 BITS, ORDER = 5, 4
 GRAMS = 1 << BITS * ORDER
 
-#: Symbols of languages: a space for all that is no letter, a-z, and five classes of second bytes of other letters.
-LANGUAGE = np.zeros(256, np.int32)
-LANGUAGE[65:91] = LANGUAGE[97:123] = np.arange(1, 27)
-LANGUAGE[128:192] = 27 + np.arange(64) % 5
-LANGUAGE[192:] = 27
-
 #: Symbols of writing: line end, a-z, capital, other white space, digit, punctuation of sentences, any other sign.
 WRITING = np.full(256, 31, np.int32)
 WRITING[10], WRITING[97:123], WRITING[65:91], WRITING[[9, 13, 32]], WRITING[48:58] = 0, np.arange(1, 27), 27, 28, 29
@@ -71,31 +65,6 @@ def text_sums(texts: pa.Array, symbols: np.ndarray, table: np.ndarray) -> tuple[
     return out, n
 
 
-class KneserNey:
-    """Interpolated Kneser-Ney model in sorted arrays: a gram's probability by binary search, order by order."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int = ORDER):
-        by = np.argsort(keys)
-        self.order, self.keys, counts = order, keys[by], counts[by]
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        discount = once / (once + 2 * twice) if once and twice else 0.5
-        self.histories, starts = np.unique(self.keys >> BITS, return_index=True)
-        total = np.add.reduceat(counts, starts)
-        self.back_off = discount * np.diff(np.append(starts, len(counts))) / total
-        self.lower = None
-        if order > 1:
-            self.lower = KneserNey(*np.unique(self.keys & (1 << BITS * (order - 1)) - 1, return_counts=True), order - 1)
-        history = np.searchsorted(self.histories, self.keys >> BITS)
-        self.kept = (counts - discount) / total[history]
-
-    def probability(self, asked: np.ndarray) -> np.ndarray:
-        below = self.lower.probability(asked & (1 << BITS * (self.order - 1)) - 1) if self.lower else 2.0**-BITS
-        at = np.minimum(np.searchsorted(self.histories, asked >> BITS), len(self.histories) - 1)
-        share = np.where(self.histories[at] == asked >> BITS, self.back_off[at], 1.0)
-        at = np.minimum(np.searchsorted(self.keys, asked), len(self.keys) - 1)
-        return np.where(self.keys[at] == asked, self.kept[at], 0.0) + share * below
-
-
 def discounts(counts: DataFrame) -> Callable[[Column], Column]:
     """What modified Kneser-Ney smoothing takes from a count, by the counts of counts in ``counts`` (``n``)."""
     r = counts.agg(*[F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
