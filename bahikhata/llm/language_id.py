@@ -23,9 +23,10 @@ EVIDENCE = 50
 
 def sampled(docs: DataFrame, size: int) -> DataFrame:
     """``label, text`` of about ``size`` documents of each label, picked by a hash of their id; all where there are fewer."""
+    # One row per language, so that no text is shuffled.
     share = docs.groupBy("label").agg((F.lit(size) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    return docs.join(share, "label").filter(place < F.col("share")).select("label", "text")
+    return docs.join(F.broadcast(share), "label").filter(place < F.col("share")).select("label", "text")
 
 
 def language_models(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], list[KneserNey]]:
