@@ -41,23 +41,25 @@ def buyer_retention(bills: DataFrame) -> DataFrame:
 def fifo_gross_profit(bill_lines: DataFrame, bills: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly gross profit with goods costed at what was paid for them, first bought first sold.
 
-    Sold and bought units of a product are laid on one line, each sale and
-    each purchase ending at its running quantity. Between two neighbouring
-    ends lie units of one sale and one purchase, so one window prices them all
-    without joining sales with purchases. Units sold beyond all bought cost
+    Sold and bought units of a product are laid on one line, each month's sales
+    and each purchase ending at its running quantity. Between two neighbouring
+    ends lie units of one month and one purchase, so one window prices them all
+    without joining sales with purchases. Sales are added up by month before,
+    as their order within it changes no monthly cost: a product that sells all
+    day brings one row per month to its window. Units sold beyond all bought cost
     the catalog's purchase price.
     """
     dated = bills.groupBy("tenant_id", F.col("id").alias("sale_id")).agg(F.min(F.struct("bill_date", "bill_number")).alias("bill"))
     sold = bill_lines.where("product_id is not null and quantity > 0").join(dated, ["tenant_id", "sale_id"]).select(
-        "tenant_id", "product_id", "quantity", F.date_format("bill.bill_date", "yyyy-MM").alias("period"), "total",
-        "bill", "id")
+        "tenant_id", "product_id", "quantity", F.date_format("bill.bill_date", "yyyy-MM").alias("period"), "total")
+    monthly = sold.groupBy("tenant_id", "product_id", "period").agg(F.sum("quantity").alias("quantity"))
     bought = purchases.where("product_id is not null and quantity > 0")
     running = Window.partitionBy("tenant_id", "product_id").rowsBetween(Window.unboundedPreceding, 0)
 
     def end(*order: str) -> Column:
         return dec(F.sum("quantity").over(running.orderBy(*order)), 24).alias("end")
 
-    sale_ends = sold.select("tenant_id", "product_id", end("bill.bill_date", "bill.bill_number", "id"),
+    sale_ends = monthly.select("tenant_id", "product_id", end("period"),
                             F.struct("period").alias("sale"), F.lit(None).cast("struct<price:decimal(12,2)>").alias("buy"))
     buy_ends = bought.select("tenant_id", "product_id", end("purchase_date", "id"),
                              F.lit(None).cast("struct<period:string>").alias("sale"),
