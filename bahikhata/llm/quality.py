@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .characters import GRAMS, WRITING, count_grams, modified_kneser_ney, text_sums
-from .labels import SAMPLE, labelled_sample
 from ..session import stored
 from .word_pairs import text_costs
 from .words import slices
@@ -18,12 +18,12 @@ from .words import slices
 #: Share of trusted texts of a language that lie below its limit, and bytes of average text that short texts get added.
 TRUSTED, PRIOR = 0.995, 100
 
-#: Words of average text that short texts get added, and the part of trusted texts (one in so many) that sets word limits.
-WORD_PRIOR, HELD_OUT = 20, 4
+#: Words of average text that short texts get added.
+WORD_PRIOR = 20
 
 
 def gram_costs(spark: SparkSession, docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """Minus log probability, in trusted text (``label, text``), of every gram that ``docs`` have."""
+    """Minus log probability, in trusted text (``text``), of every gram that ``docs`` have."""
     counts = stored(spark, count_grams(trusted.withColumn("label", F.lit("")), WRITING).select("gram", "n"))
     asked = stored(spark, count_grams(docs.select(F.lit("").alias("label"), "text"), WRITING).select("gram"))
     costs = np.zeros((GRAMS, 1), np.float32)
@@ -55,21 +55,32 @@ def within_limit(spark: SparkSession, rows: DataFrame, good: Column, cost: str,
                                                       F.lit(False))))
 
 
-def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def unseen_word_costs(spark: SparkSession, docs: DataFrame, trusted: DataFrame) -> DataFrame | None:
+    """``text_costs`` of ``docs`` (``key, text, half``) in models of the trusted texts (``text, half``) of the other half."""
+    found = [text_costs(spark, docs.filter(F.col("half") == own), trusted.filter(F.col("half") != own)) for own in (0, 1)]
+    found = [costs for costs in found if costs is not None]
+    return reduce(DataFrame.union, found) if found else None
+
+
+def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Perplexity of every text under trusted text, and whether it is good enough for its language.
 
-    Two models judge a text, and it has to be within the limits of both. One
-    knows spelling and signs, and is fitted on up to ``sample`` documents that
-    ``labels`` calls good (``quality`` 1). The other knows words and pairs of
-    words, and is fitted on all good documents but those of every fourth id,
-    which set its limits. Returns per row ``doc_id, lang, perplexity`` (per
-    byte), ``limit, word_perplexity`` (per word), ``word_limit`` and ``kept``;
-    short texts are drawn towards the average. An empty or null text has no
-    perplexity and is not kept. Without good documents there are no limits and
-    every other text is kept.
+    Spelling and words judge a text, and it has to be within the limits of
+    both. All documents that ``labels`` calls good (``quality`` 1) count in the
+    models and in the limits. The model of spelling and signs is fitted on all of
+    them. Words and pairs of words have two models, one for each half of the
+    good documents by id; a text is judged by the model of the half it is not
+    in, so that no text is measured by a model that has read it. Returns per row
+    ``doc_id, lang, perplexity`` (per byte), ``limit, word_perplexity`` (per
+    word), ``word_limit`` and ``kept``; short texts are drawn towards the
+    average. An empty or null text has no perplexity and is not kept. Without
+    good documents there are no limits and every other text is kept; without
+    any in the other half, spelling alone decides.
     """
-    trusted = labels.filter("quality = 1")
-    shared = spark.sparkContext.broadcast(gram_costs(spark, docs, labelled_sample(docs, trusted, "quality", sample)))
+    good = labels.filter("quality = 1").select("doc_id").distinct()
+    docs = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "text").alias("key"), F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"))
+    trusted = stored(spark, docs.select("doc_id", "text", "half").join(good, "doc_id", "left_semi").select("text", "half"))
+    shared = spark.sparkContext.broadcast(gram_costs(spark, docs, trusted))
 
     def cost(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -77,18 +88,15 @@ def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int =
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), batch.column("key"),
                                               pa.array(total[:, 0]), pa.array(n)], ["doc_id", "lang", "key", "cost", "n"])
 
-    docs = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "text").alias("key"))
-    good = trusted.select("doc_id").distinct()
-    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    rows = docs.mapInArrow(cost, "doc_id long, lang string, key long, cost double, n long")
+    rows = docs.select("doc_id", "lang", "text", "key").mapInArrow(cost, "doc_id long, lang string, key long, cost double, n long")
     rows = rows.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
-    words = text_costs(spark, docs, docs.join(good.filter(~held_out), "doc_id", "left_semi"))
+    words = unseen_word_costs(spark, docs, trusted)
     if words is None:
         rows = rows.withColumns({"word_cost": F.lit(None).cast("double"), "words": F.lit(None).cast("double")})
     else:
         rows = rows.join(words, "key", "left")
     rows = stored(spark, rows)
     judged = within_limit(spark, rows, F.col("good"), "cost", "n", PRIOR)
-    judged = within_limit(spark, judged, F.col("good") & held_out & (F.col("n") > 0), "word_cost", "words", WORD_PRIOR, "word_")
+    judged = within_limit(spark, judged, F.col("good") & (F.col("n") > 0), "word_cost", "words", WORD_PRIOR, "word_")
     return judged.select("doc_id", "lang", "perplexity", "limit", F.when(F.col("n") > 0, F.col("word_perplexity")).alias("word_perplexity"),
                          "word_limit", (F.col("within") & (F.col("word_within") | F.col("words").isNull())).alias("kept"))

@@ -358,6 +358,24 @@ def test_quality_sees_words(spark):
     assert sum(got[r[0]].kept for r in good) >= 196
 
 
+def test_all_good_texts_count_for_quality(spark):
+    # Made up: one text in ten thousand has other letters, so that it stays known only if every good text counts.
+    size = 24_000
+    last = [r[0] for r in spark.range(size).orderBy(F.xxhash64("id").desc()).limit(4).collect()]
+    docs = spark.range(size).select(F.col("id").alias("doc_id"), F.when(F.col("id").isin(last), "zqzqzq").otherwise("ababab").alias("text"), F.lit("en").alias("lang"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    costs = quality.judge(spark, docs, labels).filter(F.col("doc_id").isin(last)).select("perplexity").distinct().collect()
+    unknown = quality.judge(spark, docs, labels.filter(~F.col("doc_id").isin(last))).filter(F.col("doc_id").isin(last)).first()
+    assert len(costs) == 1 and costs[0][0] < 0.99 * unknown.perplexity
+
+
+def test_every_good_text_counts_for_word_limits(spark):
+    rows = [(i, sentence(i, 40), "en", "a") for i in range(80)]
+    docs = spark.createDataFrame(rows, SCHEMA).filter(F.pmod(F.xxhash64("doc_id"), F.lit(4)) != 0)
+    got = quality.judge(spark, docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert got.filter("word_limit is null or word_perplexity is null").count() == 0
+
+
 def test_toxic_texts_are_found(spark, odd):
     # Insults made up for the test.
     bad = [(100 + i, sentence(i, 50) + " dunderhead" * (i % 3 + 1) + " numbskull" * (i % 4 > 1), "en", "a") for i in range(60)]
