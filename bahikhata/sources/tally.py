@@ -14,11 +14,13 @@ A document that is not well-formed yields no items at all and is reported as
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ..functions.text import nonblank_or_null, ustrip
 from ..session import ship_package
@@ -50,6 +52,9 @@ ELEMENT = T.StructType([
 PARSED = T.StructType([T.StructField("malformed", T.BooleanType()),
                        T.StructField("items", T.ArrayType(ELEMENT))])
 
+# Documents whose items a task holds at a time.
+AT_ONCE = 16
+
 
 def _elements(content: str | None, tag: str) -> dict:
     try:
@@ -68,12 +73,17 @@ def _elements(content: str | None, tag: str) -> dict:
     return {"malformed": False, "items": items}
 
 
-@F.pandas_udf(PARSED)
-def xml_items(content: pd.Series, tag: pd.Series) -> pd.DataFrame:
-    """Raw item elements of each document (Arrow batches of documents)."""
-    parsed = [_elements(c, t) for c, t in zip(content, tag)]
-    return pd.DataFrame({"malformed": [p["malformed"] for p in parsed],
-                         "items": [p["items"] for p in parsed]})
+@F.arrow_udf(PARSED)
+def xml_items(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Raw item elements of each document (``content, tag``), handed on after every few documents.
+
+    So a task holds the items of a few documents, however many a batch has.
+    """
+    kind = to_arrow_type(PARSED)
+    for content, tag in batches:
+        for at in range(0, len(content), AT_ONCE):
+            few = zip(content[at:at + AT_ONCE].to_pylist(), tag[at:at + AT_ONCE].to_pylist())
+            yield pa.array([_elements(c, t) for c, t in few], kind)
 
 
 def parse_uploads(files: DataFrame) -> DataFrame:

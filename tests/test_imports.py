@@ -8,6 +8,7 @@ import xml.etree.ElementTree as ET
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from bahikhata.operators import imports as I
@@ -119,6 +120,13 @@ def _ledger(name, mobile="", balance=""):
             f'<OPENINGBALANCE>{balance}</OPENINGBALANCE></LEDGER>')
 
 
+def test_items_are_handed_on_after_few_documents():
+    content = pa.array([f'<A><STOCKITEM NAME="n{i}"/></A>' for i in range(100)])
+    parts = list(tally.xml_items.func(iter([(content, pa.array(["STOCKITEM"] * 100))])))
+    assert max(map(len, parts)) <= tally.AT_ONCE
+    assert [d["items"][0]["name"] for part in parts for d in part.to_pylist()] == [f"n{i}" for i in range(100)]
+
+
 def test_stock_merge_repeats_and_cut_off_file(spark):
     doc = ("<ENVELOPE><STOCKITEM NAME=\"Rice\"><OPENINGBALANCE>5 Kg</OPENINGBALANCE></STOCKITEM>"
            "<STOCKITEM NAME=\"New\"/><STOCKITEM NAME=\" rice \"><OPENINGBALANCE>7 Kg</OPENINGBALANCE></STOCKITEM>"
