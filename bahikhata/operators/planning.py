@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import dec, nz, total
 from ..functions.text import identified_buyer, match_key, nonblank_or_null
+from ..session import stored
 from .graphs import components
 
 
@@ -95,14 +96,15 @@ def demand_forecast(products: DataFrame, bill_lines: DataFrame, bills: DataFrame
     the last 31 days before the cutoff best from the year before them.
     """
     day = dt.date.fromisoformat(cutoff)
-    dated = bills.where(F.col("bill_date") <= F.lit(day)).select("tenant_id", F.col("id").alias("sale_id"), "bill_date").distinct()
+    before = day - dt.timedelta(HORIZON_DAYS)
+    counted = F.col("bill_date").between(F.lit(before - dt.timedelta(364)), F.lit(day))
+    dated = bills.where(counted).select("tenant_id", F.col("id").alias("sale_id"), "bill_date").repartition("tenant_id", "sale_id").distinct()
     lines = bill_lines.where("product_id is not null").join(dated, ["tenant_id", "sale_id"])
 
     def sold(last: dt.date, days: int) -> Column:
         inside = F.col("bill_date").between(F.lit(last - dt.timedelta(days - 1)), F.lit(last))
         return nz(F.sum(F.when(inside, nz("quantity"))))
 
-    before = day - dt.timedelta(HORIZON_DAYS)
     sums = lines.groupBy("tenant_id", "product_id").agg(
         sold(day, 365).alias("year"), sold(day, 91).alias("quarter"), sold(day, HORIZON_DAYS).alias("latest"),
         sold(before, 365).alias("year_before"), sold(before, 91).alias("quarter_before"))
@@ -110,7 +112,7 @@ def demand_forecast(products: DataFrame, bill_lines: DataFrame, bills: DataFrame
         sums, ["tenant_id", "product_id"], "left").fillna(0)
     shop = active.groupBy("tenant_id").agg(
         F.avg("year").alias("shop_year"), F.avg("year_before").alias("shop_year_before"))
-    rows = active.join(shop, "tenant_id")
+    rows = stored(products.sparkSession, active.join(shop, "tenant_id"))  # read twice: for the weights and for the forecast
 
     def paces(suffix: str) -> list[Column]:
         return [F.col(f"{name}{suffix}").cast("double") * HORIZON_DAYS / days

@@ -106,3 +106,7 @@ def test_forecast_is_no_worse_than_the_yearly_pace(spark, small_dir):
     error = sum((r.forecast - sold[p]) ** 2 for p, r in got.items())
     pace = sum((float(r.sold_365d) * 31 / 365 - sold[p]) ** 2 for p, r in got.items())
     assert error <= 1.1 * pace
+
+
+def test_demand_forecast_sums_sales_once(spark, small_dir):
+    assert not [f for f in planning.demand_forecast(spark, small_dir).inputFiles() if "bill" in f.rsplit("/", 2)[-1]]
