@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graphs import components
@@ -16,8 +16,8 @@ from .words import ODD, Words, hashes, mixed, shingles, slices, split
 SHINGLE, SIMILARITY = 5, 0.8
 #: Two texts at the least similarity share one or more of 32 bands of 6 values with a probability of 0.9999.
 BANDS, ROWS = 32, 6
-#: Finer bands for the texts that are left: two at the least similarity share one or more with a probability of 0.999.
-FINE_BANDS, FINE_ROWS = 64, 10
+#: Values of the longer signatures of texts that a group's middle text does not settle, and how many of these stand in a block.
+LONG, BLOCK = 1024, 64
 
 
 def uniform(x: np.ndarray) -> np.ndarray:
@@ -118,6 +118,11 @@ def similarities(a: Words, b: Words) -> np.ndarray:
     return both / np.maximum(1, np.bincount(row, n, rows) + np.bincount(other, m, rows) - both)
 
 
+def least_agreement(size: int, least: float) -> float:
+    """Four standard deviations below the number of ``size`` values in which texts with the similarity ``least`` agree."""
+    return size * least - 4 * np.sqrt(size * least * (1 - least))
+
+
 def likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The ``pairs`` whose sketches agree about as often as those of texts with that similarity.
 
@@ -125,7 +130,7 @@ def likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     pairs at the least similarity is lost, and far fewer above it.
     """
     size = BANDS * ROWS
-    bound = size * least - 4 * np.sqrt(size * least * (1 - least))
+    bound = least_agreement(size, least)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,35 +157,55 @@ def similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.mapInArrow(verify, "class_a long, class_b long")
 
 
-def hub_pairs(members: DataFrame, rank: Column) -> DataFrame:
-    """``key, other, class, other_class``: every text of a bucket with the one of the highest ``rank`` there, if their classes differ."""
-    hub = members.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "key", "class")).alias("hub"))
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """``key, other, class, other_class``: every text of a bucket with the one of most ``mates`` there, if their classes differ."""
+    hub = members.groupBy("bucket").agg(F.max(F.struct("mates", "key", "class")).alias("hub"))
     return (members.join(hub, "bucket").filter(F.col("class") != F.col("hub.class"))
             .select("key", F.col("hub.key").alias("other"), "class", F.col("hub.class").alias("other_class")))
 
 
-def finer(texts: DataFrame) -> DataFrame:
-    """``bucket, key, class``: ``texts`` (``key, class, sketch``) in buckets of ``FINE_ROWS`` values drawn from their signatures."""
-    draw = np.random.default_rng(11)
-    places = np.stack([draw.choice(BANDS * ROWS, FINE_ROWS, False) for _ in range(FINE_BANDS)])
-    factors = draw.integers(1, 2**63, FINE_ROWS, dtype=np.uint64) | np.uint64(1)
+def long_signatures(texts: DataFrame) -> DataFrame:
+    """``key, long``: one byte of each of ``LONG`` signature values of the ``texts`` (``key, text``)."""
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values = signatures(*multisets(split(batch.column("text"))), batch.num_rows, LONG).view(np.uint64)
+            short = (mixed(values) & np.uint64(255)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([row.tobytes() for row in short], pa.binary())], ["key", "long"])
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-            key = np.repeat(np.arange(batch.num_rows), FINE_BANDS)
-            bucket = np.stack([mixed(sketch[:, at].astype(np.uint64) @ factors + ODD * np.uint64(i)) for i, at in enumerate(places)], 1)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.ravel().view(np.int64)), *(batch.column(c).take(pa.array(key)) for c in ("key", "class"))],
-                                             ["bucket", "key", "class"])
+    return texts.select("key", "text").mapInArrow(sign, "key long, long binary")
 
-    return texts.select("key", "class", "sketch").mapInArrow(cut, "bucket long, key long, class long")
 
+def remaining_pairs(spark: SparkSession, members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``key, other, class, other_class``: all texts of different classes that share a bucket and agree about as often as similar ones.
+
+    The texts of a bucket are dealt into blocks, those outside its largest class
+    apart from the others, and blocks are compared with each other. So a large
+    bucket is many small tasks, and only likely pairs become rows.
+    """
+    main = members.groupBy("bucket", "class").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("size")).filter("size > main.n")
+    mixed_up = stored(spark, members.join(main, "bucket").select(
+        "bucket", "key", "class", (F.col("class") != F.col("main.class")).alias("outer"),
+        F.pmod(F.xxhash64("key"), F.ceil(F.col("size") / BLOCK)).alias("part")))
+    known = stored(spark, long_signatures(texts.withColumnRenamed("text_key", "key").join(mixed_up.select("key").distinct(), "key")))
+    blocks = mixed_up.join(known, "key").repartition("bucket").groupBy("bucket", "outer", "part").agg(
+        F.collect_list("key").alias("key"), F.collect_list("class").alias("class"), F.collect_list("long").alias("long"))
+    one = blocks.filter("outer").select("bucket", F.col("part").alias("one_part"), *[F.col(c).alias(f"one_{c}") for c in ("key", "class", "long")])
+    bound = least_agreement(LONG, least)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                key, name, own, keys, names, others = (batch.column(c)[row].values for c in range(6))
+                own, others = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, LONG) for x in (own, others))
+                differ = np.asarray(name)[:, None] != np.asarray(names)
+                i, j = np.nonzero(differ)
+                near = np.concatenate([(own[k] == others[differ[k]]).sum(1) for k in range(len(own))]) >= bound
+                i, j = pa.array(i[near]), pa.array(j[near])
+                yield pa.RecordBatch.from_arrays([key.take(i), keys.take(j), name.take(i), names.take(j)], ["key", "other", "class", "other_class"])
 
-def unsettled(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``key, class, sketch`` of the texts that share a bucket with another class."""
-    several = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
-    keys = members.join(several, "bucket").groupBy("key").agg(F.first("class").alias("class"))
-    return keys.join(texts.select(F.col("text_key").alias("key"), "sketch"), "key")
+    return one.join(blocks, "bucket").filter("not outer or part >= one_part").select(
+        "one_key", "one_class", "one_long", "key", "class", "long").mapInArrow(compare, "key long, other long, class long, other_class long")
 
 
 def text_classes(spark: SparkSession, docs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
@@ -198,11 +223,11 @@ def text_classes(spark: SparkSession, docs: DataFrame, rows: DataFrame, least: f
     entries = stored(spark, members.select("bucket", "key"))
     for first in (True, False):
         members = stored(spark, entries.join(names, "key"))
-        met = (hub_pairs(members, F.col("mates")) if first else
-               hub_pairs(finer(unsettled(members, texts)), F.xxhash64("bucket", "key")))
+        met = hub_pairs(members) if first else remaining_pairs(spark, members, texts, least)
         pairs = (met.groupBy(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
                  .agg(F.first("class").alias("class_a"), F.first("other_class").alias("class_b")))
-        joined = components(spark, similar(likely(pairs, texts, least), texts, least).toDF("a", "b")).toDF("class", "joined")
+        pairs = likely(pairs, texts, least) if first else pairs
+        joined = components(spark, similar(pairs, texts, least).toDF("a", "b")).toDF("class", "joined")
         names = stored(spark, names.join(joined, "class", "left")
                        .select("key", "mates", F.coalesce("joined", "class").alias("class")))
     return names.select(F.col("key").alias("text_key"), "class")
@@ -226,9 +251,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILAR
     and the shingles of both texts decide. Copies count as one text
     throughout. Every text is compared with the one in each of its buckets
     that shares most buckets with others: a group of any size lies around such
-    a text. Those that still share a bucket with another class are dealt into
-    finer buckets and compared with one text of each. So the number of pairs
-    grows with that of texts, whatever the size of a group.
+    a text. Those that still share a bucket with another class are compared with
+    all texts of other classes there, by longer signatures first, so that a text
+    at the edge of a large group finds the ones that it is similar to.
     Texts of under five words match only equal ones; a null text, or one
     without words, is alone. Rows are told apart by id and text, so ids may
     repeat or be null; a class has a null id if all its ids are null.

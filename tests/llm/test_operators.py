@@ -248,6 +248,18 @@ def test_near_duplicates_of_a_large_group(spark):
     assert len(near) > 200 and sum(classes[i] == 0 for i in near) >= 0.99 * len(near)
 
 
+def test_all_similar_texts_of_a_large_bucket_are_paired(spark):
+    # Text 2i + 1 is similar to text 2i only; all share one bucket, and none stands in the middle of it.
+    texts = []
+    for i in range(150):
+        own = sentence(600 + i, 150).split()
+        texts += [" ".join(own), " ".join([*own[:-3], "other", *own[-2:]])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "text_key long, text string")
+    members = rows.selectExpr("1L AS bucket", "text_key AS key", "text_key AS class")
+    got = near_dedup.remaining_pairs(spark, members, rows, 0.8).collect()
+    assert {(min(r.key, r.other), max(r.key, r.other)) for r in got} == {(2 * i, 2 * i + 1) for i in range(150)}
+
+
 def test_scores_of_texts(spark, odd):
     docs = odd.select("doc_id", "text").union(spark.createDataFrame(
         [(100 + i, sentence(i, 60, "ab" if i % 2 else "xy")) for i in range(60)], "doc_id long, text string"))
