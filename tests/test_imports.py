@@ -127,6 +127,13 @@ def test_items_are_handed_on_after_few_documents():
     assert [d["items"][0]["name"] for part in parts for d in part.to_pylist()] == [f"n{i}" for i in range(100)]
 
 
+def test_errors_are_handed_on_after_few_documents():
+    content = pa.array(["<A>", "<A/>", None] * 20)  # cut off, without items, and missing
+    parts = list(tally.xml_items.func(iter([(content, pa.array(["LEDGER"] * 60))])))
+    assert max(map(len, parts)) <= tally.AT_ONCE
+    assert [(d["malformed"], d["items"]) for part in parts for d in part.to_pylist()] == [(True, []), (False, []), (True, [])] * 20
+
+
 def test_stock_merge_repeats_and_cut_off_file(spark):
     doc = ("<ENVELOPE><STOCKITEM NAME=\"Rice\"><OPENINGBALANCE>5 Kg</OPENINGBALANCE></STOCKITEM>"
            "<STOCKITEM NAME=\"New\"/><STOCKITEM NAME=\" rice \"><OPENINGBALANCE>7 Kg</OPENINGBALANCE></STOCKITEM>"
