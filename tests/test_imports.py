@@ -134,6 +134,14 @@ def test_errors_are_handed_on_after_few_documents():
     assert [(d["malformed"], d["items"]) for part in parts for d in part.to_pylist()] == [(True, []), (False, []), (True, [])] * 20
 
 
+def test_ledgers_of_many_uploads_keep_their_file(spark):
+    rows = [(f"f{i}", "t", dt.datetime(2024, 1, 1), tally.SUPPLIER_KIND, f'<A><LEDGER NAME="s{i}"><OPENINGBALANCE>{i}</OPENINGBALANCE></LEDGER></A>')
+            for i in range(3 * tally.AT_ONCE + 1)]
+    files = spark.createDataFrame(rows, "file_id string, tenant_id string, uploaded_at timestamp, kind string, content string").coalesce(1)
+    got = {r.file_id: (r.name, r.opening_balance) for r in tally.ledgers(tally.parse_uploads(files)).collect()}
+    assert got == {f"f{i}": (f"s{i}", i) for i in range(len(rows))}
+
+
 def test_stock_merge_repeats_and_cut_off_file(spark):
     doc = ("<ENVELOPE><STOCKITEM NAME=\"Rice\"><OPENINGBALANCE>5 Kg</OPENINGBALANCE></STOCKITEM>"
            "<STOCKITEM NAME=\"New\"/><STOCKITEM NAME=\" rice \"><OPENINGBALANCE>7 Kg</OPENINGBALANCE></STOCKITEM>"
