@@ -24,18 +24,20 @@ LEDGER_COLUMNS = ["file_id", "tenant_id", "kind", "item_no", "name", "mobile", "
                   "opening_balance"]
 
 
-def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return tally.parse_uploads(Tables(spark, folder).tally_files)
+def _parsed(spark: SparkSession, folder: str, kinds: list[str] | None = None) -> DataFrame:
+    """Parsed uploads of ``kinds``, or of all kinds."""
+    files = Tables(spark, folder).tally_files
+    return tally.parse_uploads(files if kinds is None else files.where(F.col("kind").isin(kinds)))
 
 
 def parse_stock_items(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows of every stock-item export: parsed quantity, cost, price, tax rate and warnings."""
-    return tally.stock_items(_parsed(spark, folder)).select(*STOCK_COLUMNS)
+    return tally.stock_items(_parsed(spark, folder, [tally.STOCK_KIND])).select(*STOCK_COLUMNS)
 
 
 def parse_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows of every supplier and customer ledger export: mobile, address, tax id, balance."""
-    return tally.ledgers(_parsed(spark, folder)).select(*LEDGER_COLUMNS)
+    return tally.ledgers(_parsed(spark, folder, tally.LEDGER_KINDS)).select(*LEDGER_COLUMNS)
 
 
 def import_file_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,20 +47,21 @@ def import_file_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_stock_items(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    out = changes.import_stock_items(tally.stock_items(_parsed(spark, folder)), t.products)
+    out = changes.import_stock_items(tally.stock_items(_parsed(spark, folder, [tally.STOCK_KIND])), t.products)
     return out.drop("uploaded_at")
 
 
 def import_supplier_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    out = changes.import_supplier_ledgers(tally.ledgers(_parsed(spark, folder)), t.suppliers, t.purchases, OPENING_DATE)
+    ledgers = tally.ledgers(_parsed(spark, folder, [tally.SUPPLIER_KIND]))
+    out = changes.import_supplier_ledgers(ledgers, t.suppliers, t.purchases, OPENING_DATE)
     return out.select("file_id", "item_no", "tenant_id", "action",
                       F.when(F.col("action") == "updated", F.col("supplier_id")).alias("supplier_id"), "opening_balance_added")
 
 
 def import_customer_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return changes.import_customer_ledgers(tally.ledgers(_parsed(spark, folder)), t.customers)
+    return changes.import_customer_ledgers(tally.ledgers(_parsed(spark, folder, [tally.CUSTOMER_KIND])), t.customers)
 
 
 def import_summary(spark: SparkSession, folder: str) -> DataFrame:

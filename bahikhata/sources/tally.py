@@ -87,10 +87,16 @@ def xml_items(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array
 
 
 def parse_uploads(files: DataFrame) -> DataFrame:
-    """Every upload with ``error`` (malformed, no_items or null) and its items."""
+    """Every upload with ``error`` (malformed, no_items or null) and its items.
+
+    Spark repeats a deterministic function in every filter on its result, so
+    parsing is declared otherwise: each upload is parsed once. Filters are not
+    moved ahead of it then, so pass only the uploads that are needed.
+    """
     ship_package(files.sparkSession)
     tag = F.coalesce(*[F.when(F.col("kind") == k, F.lit(v)) for k, v in ITEM_TAG.items()], F.lit("LEDGER"))
-    p = files.select("file_id", "tenant_id", "uploaded_at", "kind", xml_items(F.col("content"), tag).alias("x"))
+    p = files.select("file_id", "tenant_id", "uploaded_at", "kind",
+                     xml_items.asNondeterministic()(F.col("content"), tag).alias("x"))
     error = F.when(F.col("x.malformed"), "malformed").when(F.size("x.items") == 0, "no_items")
     return p.select("file_id", "tenant_id", "uploaded_at", "kind", error.alias("error"),
                     F.col("x.items").alias("items"))

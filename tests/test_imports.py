@@ -134,6 +134,12 @@ def test_errors_are_handed_on_after_few_documents():
     assert [(d["malformed"], d["items"]) for part in parts for d in part.to_pylist()] == [(True, []), (False, []), (True, [])] * 20
 
 
+@pytest.mark.parametrize("rows", [tally.file_errors, tally.stock_items, tally.ledgers])
+def test_each_upload_is_parsed_once(spark, capsys, rows):
+    rows(tally.parse_uploads(_files(spark, [(tally.SUPPLIER_KIND, "<A/>")]))).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_ledgers_of_many_uploads_keep_their_file(spark):
     rows = [(f"f{i}", "t", dt.datetime(2024, 1, 1), tally.SUPPLIER_KIND, f'<A><LEDGER NAME="s{i}"><OPENINGBALANCE>{i}</OPENINGBALANCE></LEDGER></A>')
             for i in range(3 * tally.AT_ONCE + 1)]
