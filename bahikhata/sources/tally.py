@@ -52,8 +52,8 @@ ELEMENT = T.StructType([
 PARSED = T.StructType([T.StructField("malformed", T.BooleanType()),
                        T.StructField("items", T.ArrayType(ELEMENT))])
 
-# Documents whose items a task holds at a time.
-AT_ONCE = 16
+# Documents whose items a task holds at a time, and characters of text after which it takes no more.
+AT_ONCE, TEXT_AT_ONCE = 16, 1 << 18
 
 
 def _elements(content: str | None, tag: str) -> dict:
@@ -77,13 +77,21 @@ def _elements(content: str | None, tag: str) -> dict:
 def xml_items(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Raw item elements of each document (``content, tag``), handed on after every few documents.
 
-    So a task holds the items of a few documents, however many a batch has.
+    So a task holds the items of a few documents, or of one long one, however
+    many a batch has.
     """
     kind = to_arrow_type(PARSED)
-    for content, tag in batches:
-        for at in range(0, len(content), AT_ONCE):
-            few = zip(content[at:at + AT_ONCE].to_pylist(), tag[at:at + AT_ONCE].to_pylist())
-            yield pa.array([_elements(c, t) for c, t in few], kind)
+    for batch in batches:
+        held, size = [], 0
+        for content, tag in zip(*batch):
+            text = content.as_py()
+            held.append(_elements(text, tag.as_py()))
+            size += len(text or "")
+            if len(held) == AT_ONCE or size >= TEXT_AT_ONCE:
+                yield pa.array(held, kind)
+                held, size = [], 0
+        if held:
+            yield pa.array(held, kind)
 
 
 def parse_uploads(files: DataFrame) -> DataFrame:

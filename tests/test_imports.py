@@ -127,6 +127,12 @@ def test_items_are_handed_on_after_few_documents():
     assert [d["items"][0]["name"] for part in parts for d in part.to_pylist()] == [f"n{i}" for i in range(100)]
 
 
+def test_items_of_long_documents_are_handed_on_one_by_one():
+    long = [f'<A>{" " * tally.TEXT_AT_ONCE}<LEDGER NAME="n{i}"/></A>' for i in range(3)]
+    parts = list(tally.xml_items.func(iter([(pa.array([*long, "<A/>", None]), pa.array(["LEDGER"] * 5))])))
+    assert [[len(d["items"]) for d in part.to_pylist()] for part in parts] == [[1], [1], [1], [0, 0]]
+
+
 def test_errors_are_handed_on_after_few_documents():
     content = pa.array(["<A>", "<A/>", None] * 20)  # cut off, without items, and missing
     parts = list(tally.xml_items.func(iter([(content, pa.array(["LEDGER"] * 60))])))
