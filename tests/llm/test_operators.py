@@ -6,6 +6,7 @@ import random
 import re
 import uuid
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bahikhata.llm import (characters, decontamination, exact_dedup, hidden_markov, language_id, licenses, line_dedup,
                            near_dedup, packing, quality, toxicity, word_pairs, words)
-from bahikhata.session import ship_package
+from bahikhata.session import checkpoint_root, ship_package
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -356,6 +357,15 @@ def test_word_pairs_equal_a_plain_model(spark):
         assert got[key].word_cost == pytest.approx(-sum(math.log(p(*k)) for k in pairs(text)))
 
 
+def test_word_costs_leave_only_themselves_on_disk(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.iterdir()) if root.exists() else set()
+    docs = spark.createDataFrame([(i, sentence(i, 300)) for i in range(200)], "key long, text string")
+    costs = word_pairs.text_costs(spark, docs, docs)
+    left = [f for folder in set(root.iterdir()) - before for f in folder.rglob("*.parquet")]
+    assert costs.count() == 200 and {Path(f.removeprefix("file:")) for f in costs.inputFiles()} == set(left)
+
+
 def test_quality_sees_words(spark):
     # Made up: the texts differ in digits only, which are one sign to the model of spelling.
     def text(seed, first):
