month_end_stock_value: send sales by product once instead of twice

Symptom: The query shuffled 220 MB for 0.08 GB of tables.
Evidence: After their join with bills, sales were shuffled by product and month (56 MB, hardly fewer rows than lines) and then again by product, together with purchases (58 MB).
Fix: Sales are summed per product for all months in one aggregation, as exact hundredths in long columns. Tasks still add up their own sales first, so a product that sells all day sends one row per task. Bills up to the first month's end, which change no value, are left out before the join.
Effect: at 1 GB of input CPU 386 -> 490 s, shuffle 2.81 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 377 -> 394 MB; at 6 GB of input CPU 2442 -> 1576 s, shuffle 21.23 -> 18.57 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 361 -> 428 MB; with hot keys, at 1 GB of input CPU 452 -> 412 s, shuffle 2.29 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 327 -> 352 MB.

@@ -52,32 +52,37 @@ def month_end_stock_value(tenants: DataFrame, products: DataFrame, bill_lines: D
 
     Today's stock less what was bought since, plus what was sold since, gives
     the stock of a month's end. It is valued at the price of the last purchase
-    up to then, or at the product's own cost without one. Movements are summed
-    by product and month before they meet the products.
+    up to then, or at the product's own cost without one. Sales are summed per
+    product for all months at once, so they are sent by product only once;
+    purchases are summed by product and month before they meet the products.
     """
     def nth(day: str) -> Column:
         """Months are counted from 1; earlier days lie in the first, later ones after the last."""
         since = F.floor(F.months_between(F.trunc(day, "month"), F.lit(first).cast("date"))).cast("int") + 1
         return F.least(F.greatest(since, F.lit(1)), F.lit(months + 1)).alias("nth")
 
-    dates = bills.select("tenant_id", F.col("id").alias("sale_id"), "bill_date")
-    sold = bill_lines.join(dates, ["tenant_id", "sale_id"]).groupBy("tenant_id", "product_id", nth("bill_date")).agg(
-        F.sum(nz("quantity")).alias("back"))
+    # Sales up to the first month's end change no stock that is asked for.
+    dated = bills.select("tenant_id", F.col("id").alias("sale_id"), nth("bill_date")).where("nth > 1")
+    hundredths = (nz("quantity") * 100).cast("long")  # exact, and narrower than a decimal sum for each month
+    sold = bill_lines.where("product_id is not null").join(dated, ["tenant_id", "sale_id"]).groupBy(
+        "tenant_id", F.col("product_id").alias("id")).agg(
+        F.array(*[F.sum(F.when(F.col("nth") > month, hundredths)) for month in range(1, months + 1)]).alias("sold_since"))
     price = F.struct("purchase_date", "id", nz("purchase_price").cast("decimal(12,2)").alias("price"))
     bought = purchases.groupBy("tenant_id", "product_id", nth("purchase_date")).agg(
         F.sum(-nz("quantity")).alias("back"), F.max(F.when(F.col("quantity") > 0, price)).alias("last"))
-    moves = sold.unionByName(bought, allowMissingColumns=True).where(F.col("product_id").isNotNull()).groupBy(
+    moves = bought.where(F.col("product_id").isNotNull()).groupBy(
         "tenant_id", F.col("product_id").alias("id")).agg(F.collect_list(F.struct("nth", dec("back", 20).alias("back"), "last")).alias("moves"))
 
     def value(month: Column) -> Column:
         later = F.filter("moves", lambda m: m["nth"] > month)
-        stock = F.aggregate(later, dec(nz("opening_stock"), 20), lambda total, m: dec(total + m["back"], 20))
+        unbought = dec(nz("opening_stock") + nz(F.element_at("sold_since", month)) * F.lit("0.01").cast("decimal(3,2)"), 20)
+        stock = F.aggregate(later, unbought, lambda total, m: dec(total + m["back"], 20))
         last = F.array_max(F.transform(F.filter("moves", lambda m: m["nth"] <= month), lambda m: m["last"]))
-        return (F.coalesce(stock, nz("opening_stock")) * F.coalesce(last["price"], nz("purchase_price"))).cast("decimal(24,4)")
+        return (F.coalesce(stock, unbought) * F.coalesce(last["price"], nz("purchase_price"))).cast("decimal(24,4)")
 
     ends = F.transform(F.sequence(F.lit(1), F.lit(months)), lambda month: F.struct(month.alias("nth"), value(month).alias("value")))
-    values = (products.join(moves, ["tenant_id", "id"], "left").select("tenant_id", F.inline(ends)).groupBy("tenant_id", "nth")
-              .agg(F.sum("value").alias("value")))
+    values = (products.join(moves, ["tenant_id", "id"], "left").join(sold, ["tenant_id", "id"], "left")
+              .select("tenant_id", F.inline(ends)).groupBy("tenant_id", "nth").agg(F.sum("value").alias("value")))
     every = tenants.select(F.col("id").alias("tenant_id")).distinct().select("tenant_id", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("nth"))
     return every.join(values, ["tenant_id", "nth"], "left").select(
         "tenant_id", F.date_format(F.add_months(F.lit(first).cast("date"), F.col("nth") - 1), "yyyy-MM").alias("period"),
