@@ -47,40 +47,38 @@ def fifo_gross_profit(bill_lines: DataFrame, bills: DataFrame, purchases: DataFr
     ends lie units of one month and one purchase, so one window prices them all
     without joining sales with purchases. Sales are added up by month before,
     as their order within it changes no monthly cost: a product that sells all
-    day brings one row per month to its window. Units sold beyond all bought cost
-    the catalog's purchase price.
+    day brings one row per month to its window. Each month's revenue goes with
+    its sales, so that they are read and joined once. Units sold beyond all
+    bought cost the catalog's purchase price.
     """
-    dated = bills.groupBy("tenant_id", F.col("id").alias("sale_id")).agg(F.min(F.struct("bill_date", "bill_number")).alias("bill"))
-    sold = bill_lines.where("product_id is not null and quantity > 0").join(dated, ["tenant_id", "sale_id"]).select(
-        "tenant_id", "product_id", "quantity", F.date_format("bill.bill_date", "yyyy-MM").alias("period"), "total")
-    monthly = sold.groupBy("tenant_id", "product_id", "period").agg(F.sum("quantity").alias("quantity"))
+    undated = F.bool_or(F.col("bill_date").isNull())
+    dated = bills.groupBy("tenant_id", F.col("id").alias("sale_id")).agg(F.when(~undated, F.min("bill_date")).alias("bill_date"))
+    monthly = bill_lines.where("product_id is not null and quantity > 0").join(dated, ["tenant_id", "sale_id"]).groupBy(
+        "tenant_id", "product_id", F.trunc("bill_date", "month").alias("month")).agg(
+        total("quantity").alias("quantity"), total("total").alias("revenue"))
+    monthly = monthly.sortWithinPartitions("tenant_id")  # rows of a shop side by side take less space in the next shuffle
     bought = purchases.where("product_id is not null and quantity > 0")
     running = Window.partitionBy("tenant_id", "product_id").rowsBetween(Window.unboundedPreceding, 0)
 
     def end(*order: str) -> Column:
         return dec(F.sum("quantity").over(running.orderBy(*order)), 24).alias("end")
 
-    sale_ends = monthly.select("tenant_id", "product_id", end("period"),
-                            F.struct("period").alias("sale"), F.lit(None).cast("struct<price:decimal(12,2)>").alias("buy"))
-    buy_ends = bought.select("tenant_id", "product_id", end("purchase_date", "id"),
-                             F.lit(None).cast("struct<period:string>").alias("sale"),
-                             F.struct(dec(nz("purchase_price"), 12).alias("price")).alias("buy"))
+    # The last sale seen is in a struct, as its month may be null.
+    sale_ends = monthly.select("tenant_id", "product_id", end("month"), "revenue", F.struct("month").alias("sale"))
+    buy_ends = bought.select("tenant_id", "product_id", end("purchase_date", "id"), dec(nz("purchase_price"), 12).alias("price"))
     # From the last end backwards, the latest sale and purchase seen are those that the units below an end belong to.
     back = Window.partitionBy("tenant_id", "product_id").orderBy(F.col("end").desc())
     seen = back.rowsBetween(Window.unboundedPreceding, 0)
-    units = sale_ends.unionByName(buy_ends).select(
-        "tenant_id", "product_id", F.last("sale", True).over(seen).alias("sale"), F.last("buy", True).over(seen).alias("buy"),
-        (F.col("end") - F.coalesce(F.lead("end").over(back), F.lit(0))).alias("units")).where("sale is not null and units > 0")
+    units = sale_ends.unionByName(buy_ends, allowMissingColumns=True).select(
+        "tenant_id", "product_id", "revenue", F.last("sale", True).over(seen).alias("sale"), F.last("price", True).over(seen).alias("price"),
+        dec(F.col("end") - F.coalesce(F.lead("end").over(back), F.lit(0))).alias("units")).where("sale is not null")
     catalog = products.groupBy("tenant_id", F.col("id").alias("product_id")).agg(F.min("purchase_price").alias("catalog_price"))
-    uncovered = F.col("buy").isNull()
-    costs = units.groupBy("tenant_id", "product_id", "sale.period", "buy").agg(F.sum("units").alias("units")).join(
-        catalog, ["tenant_id", "product_id"], "left").groupBy("tenant_id", "period").agg(
-        F.sum(dec("units", 18) * F.when(uncovered, nz("catalog_price")).otherwise(F.col("buy.price"))).alias("cost"),
+    uncovered = F.col("price").isNull()
+    months = units.join(catalog, ["tenant_id", "product_id"], "left").groupBy("tenant_id", F.col("sale.month").alias("month")).agg(
+        total("revenue").alias("revenue"), F.sum(F.col("units") * F.coalesce("price", nz("catalog_price"))).alias("cost"),
         F.sum(F.when(uncovered, F.col("units")).otherwise(0)).alias("uncovered_qty"))
-    revenue = sold.groupBy("tenant_id", "period").agg(total("total").alias("revenue"))
-    return revenue.join(costs.withColumnRenamed("period", "p").withColumnRenamed("tenant_id", "t"),
-                        (F.col("tenant_id") == F.col("t")) & F.col("period").eqNullSafe(F.col("p"))).select(
-        "tenant_id", "period", "revenue", dec("cost", 22, 4).alias("cost"),
+    return months.select(
+        "tenant_id", F.date_format("month", "yyyy-MM").alias("period"), "revenue", dec("cost", 22, 4).alias("cost"),
         dec(F.col("revenue") - F.col("cost"), 22, 4).alias("gross_profit"), dec("uncovered_qty").alias("uncovered_qty"))
 
 

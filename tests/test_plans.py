@@ -3,7 +3,7 @@ filters and column pruning reaching the Parquet scan."""
 
 import pytest
 
-from bahikhata.plans import accounting, analytics, documents, imports, posting, quality, reports
+from bahikhata.plans import accounting, analytics, documents, imports, planning, posting, quality, reports
 
 JOBS = [reports.sales_report, reports.profit_loss, reports.usage_counts, reports.top_products,
         reports.activity_feed, analytics.frequent_product_pairs, analytics.reorder_sheet,
@@ -47,3 +47,7 @@ def test_month_end_stock_sends_sales_by_product_once(spark, small_dir):
         assert shuffles_of(accounting.month_end_stock_value(spark, small_dir), "sale_id") == [3]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_fifo_gross_profit_reads_sales_once(spark, small_dir):
+    assert len(shuffles_of(planning.fifo_gross_profit(spark, small_dir), "sale_id")) == 1
